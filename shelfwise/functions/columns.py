@@ -9,7 +9,7 @@ INF = float("inf")
 NEG_INF = float("-inf")
 
 # Any Unicode white space at either end (tabs, no-break spaces, ...).
-_EDGE_WS = r"(?U)^\s+|\s+$"
+_EDGE_WS = r"(?U)^\s+|\s+\z"
 # A business day is written exactly as four-digit year, month and day.
 _DAY_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
