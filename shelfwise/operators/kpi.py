@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import INF, finite, half_even
+from shelfwise.operators.ordering import global_position
 
 KEY = ["store_id", "product_id"]
 
@@ -213,24 +214,6 @@ def risk_matrix(risk: DataFrame) -> DataFrame:
     return global_position(risk.select(cols), order, "position").select("position", *cols)
 
 
-def global_position(df: DataFrame, order: list, name: str) -> DataFrame:
-    """1-based position of each row in ``order`` without a single-task window.
-
-    ``order`` must be a total order (unique combination). Rows are sorted
-    with a range-partitioned sort; the offset of each partition comes from a
-    small table of per-partition counts.
-    """
-    sorted_df = df.sort(*order).withColumn("_part", F.spark_partition_id())
-    local = Window.partitionBy("_part").orderBy(*order)
-    numbered = sorted_df.withColumn("_local", F.row_number().over(local))
-    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return numbered.join(F.broadcast(offsets.select("_part", "_offset")), "_part") \
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")) \
-        .drop("_part", "_local", "_offset")
-
-
 def store_scorecard(cleaned: DataFrame, daily: DataFrame) -> DataFrame:
     """Per store: sales, revenue, stock-out days and today's risk mix."""
     sales = with_revenue(cleaned).groupBy("store_id").agg(
