@@ -34,20 +34,28 @@ def drop_negative_rows(df: DataFrame) -> DataFrame:
     return df.filter((F.col("units_sold") >= 0) & (F.col("inventory_level") >= 0))
 
 
-def drop_repeated_lines(df: DataFrame, line_key: str = "ingest_seq") -> DataFrame:
-    """Keep one copy of each repeated feed line.
+def drop_repeated_lines(df: DataFrame) -> DataFrame:
+    """Keep one copy of each line that is identical in every column.
 
-    Lines sharing ``line_key`` are exact copies, so de-duplicating on that key
-    equals de-duplicating on every column while shuffling on one column; the
-    partial aggregate collapses a hot group of copies before the shuffle.
+    A distinct over all columns is a hash aggregate with no buffer: the
+    partial (map-side) step collapses a hot group of copies before the
+    shuffle, and no sort is needed.
     """
-    return df.dropDuplicates([line_key])
+    return df.dropDuplicates()
+
+
+def order_bounds(df: DataFrame, order_col: str = "ingest_seq") -> tuple:
+    """(min, max, rows) of ``order_col``: one pass over a single column."""
+    r = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
+    return r[0], r[1], r[2]
 
 
 def forward_fill(df: DataFrame, order_col: str = "ingest_seq",
                  columns: list[str] | None = None,
                  rows_per_range: int = 2_000_000,
-                 max_ranges: int = 20_000) -> DataFrame:
+                 max_ranges: int = 20_000,
+                 bounds: tuple | None = None,
+                 summary_source: DataFrame | None = None) -> DataFrame:
     """Fill each NULL with the nearest earlier non-NULL value in ``order_col`` order.
 
     The order runs over the whole table, not per series. It is distributed by
@@ -55,26 +63,31 @@ def forward_fill(df: DataFrame, order_col: str = "ingest_seq",
     window of its own, and the last value of every earlier range reaches the
     next through a per-range summary of at most ``max_ranges`` rows, which is
     broadcast. No task ever holds more than one range. ``order_col`` must be
-    unique; NULLs before the first present value stay NULL.
+    unique in ``df``; NULLs before the first present value stay NULL.
+
+    ``bounds`` (min, max, rows) only sizes the ranges and may come from a
+    superset of ``df``. ``summary_source`` may be ``df`` before repeated
+    lines were dropped: copies share their values, so the per-range last
+    values are the same and the summary skips the de-duplication shuffle.
     """
     columns = columns or [c for c in df.columns if c != order_col]
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["n"] == 0:
+    lo, hi, n = bounds or order_bounds(df, order_col)
+    if not n or lo is None:
         return df
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
     spark = df.sparkSession
     n_ranges = max(shuffle_partitions(spark), math.ceil(n / rows_per_range))
     n_ranges = max(1, min(n_ranges, max_ranges, hi - lo + 1))
     width = math.ceil((hi - lo + 1) / n_ranges)
 
-    rng = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("int")
-    ranged = df.withColumn("_range", rng)
+    def with_range(frame: DataFrame) -> DataFrame:
+        return frame.withColumn(
+            "_range", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("int"))
 
     # Last present value of each column in each range (partial aggregates).
-    tail = ranged.groupBy("_range").agg(*[
-        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order_col))).alias(c)
-        for c in columns])
+    tail = with_range(summary_source if summary_source is not None else df) \
+        .groupBy("_range").agg(*[
+            F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order_col))).alias(c)
+            for c in columns])
     # Carry: last present value over all earlier ranges. At most max_ranges rows.
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carry = tail.select("_range", *[
@@ -83,7 +96,7 @@ def forward_fill(df: DataFrame, order_col: str = "ingest_seq",
 
     within = Window.partitionBy("_range").orderBy(order_col) \
         .rowsBetween(Window.unboundedPreceding, 0)
-    filled = ranged.select(
+    filled = with_range(df).select(
         order_col, "_range",
         *[F.last(c, ignorenulls=True).over(within).alias(c) for c in columns])
     out = filled.join(F.broadcast(carry), "_range", "left")
@@ -95,10 +108,8 @@ def forward_fill(df: DataFrame, order_col: str = "ingest_seq",
 
 def clean_standard(raw: DataFrame) -> DataFrame:
     """Standard cleaning of the raw feed; one row per surviving feed line."""
-    df = parse_dates(strip_ids(raw))
-    df = drop_negative_rows(df)
-    df = drop_repeated_lines(df)
-    return forward_fill(df)
+    kept = drop_negative_rows(parse_dates(strip_ids(raw)))
+    return forward_fill(drop_repeated_lines(kept), bounds=order_bounds(raw), summary_source=kept)
 
 
 # ---------------------------------------------------------------- encoding
@@ -125,16 +136,22 @@ def code_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def apply_codes(df: DataFrame, dictionary: DataFrame, columns: list[str],
-                suffix: str = "_encoded") -> DataFrame:
+                suffix: str = "_encoded", broadcast_limit: int = 1_000_000) -> DataFrame:
     """Add ``<col>_encoded`` from a code dictionary; NULL or unseen values get -1.
 
-    Each join is an equi-join on the value; adaptive execution broadcasts a
-    dictionary that turns out small at run time and shuffles otherwise.
+    The dictionary (one row per distinct value) is cached and counted first.
+    Up to ``broadcast_limit`` entries it is broadcast, so the large table is
+    joined map-side without any shuffle; beyond that each join is a regular
+    shuffled equi-join.
     """
+    dictionary = dictionary.cache()
+    small = dictionary.count() <= broadcast_limit
     out = df
     for c in columns:
         d = dictionary.filter(F.col("column_name") == c) \
             .select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"{c}{suffix}"))
+        if small:
+            d = F.broadcast(d)
         out = out.join(d, out[c].cast("string") == d[f"_v_{c}"], "left") \
             .drop(f"_v_{c}") \
             .withColumn(f"{c}{suffix}", F.coalesce(F.col(f"{c}{suffix}"), F.lit(-1)))

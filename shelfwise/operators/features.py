@@ -128,9 +128,9 @@ def complete_rows(df: DataFrame, columns: list[str] = COMPLETE_COLUMNS) -> DataF
 def latest_per_series(df: DataFrame, order=("date", "ingest_seq")) -> DataFrame:
     """The most recent row of each series: greatest date, then greatest line.
 
-    Written as a grouped ``max_by`` over a struct, which aggregates partially
-    before the shuffle, so a huge series never gathers in one task.
+    The row with no successor in the series window is the latest. On a
+    feature table that window's partitioning and order already exist, so
+    this adds neither a shuffle nor a sort.
     """
-    cols = [c for c in df.columns if c not in KEY]
-    latest = F.max_by(F.struct(*cols), F.struct(*order))
-    return df.groupBy(*KEY).agg(latest.alias("_row")).select(*KEY, "_row.*")
+    nxt = F.lead(F.lit(1), 1).over(series_window(order))
+    return df.withColumn("_next", nxt).filter(F.col("_next").isNull()).drop("_next")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import parse_day, strip_ws
+from shelfwise.session import shared_root
 from shelfwise.sources.schema import schema_of
 
 KEY = ["store_id", "product_id"]
@@ -56,12 +57,19 @@ def date_gap_series(df: DataFrame, date_col: str = "date") -> DataFrame:
 
 
 def quality_report(spark: SparkSession, cleaned: DataFrame, multiplier: float = 1.5,
-                   json_path: str | None = None) -> DataFrame:
+                   json_path: str | None = None, materialize: bool = True) -> DataFrame:
     """One-row report: shape, missing, duplicates, negatives, IQR outliers, date gaps.
 
-    Each part is one aggregate job returning a handful of scalars; the row is
-    assembled from those scalars and optionally written as one JSON document.
+    The input is checkpointed once (unless it is already a stored table), and
+    the report takes four aggregate passes over it: column statistics, the
+    (store, product, date) key groups -- from which distinct stores and
+    products, key duplicates and date gaps all follow --, whole-row groups,
+    and the outlier counts against the fences. Only scalars reach the driver;
+    the row is assembled from them and optionally written as one JSON document.
     """
+    if materialize:
+        shared_root(spark)
+        cleaned = cleaned.checkpoint(eager=True)
     cols = cleaned.columns
     base = cleaned.agg(
         F.count(F.lit(1)).alias("rows"), F.min("date").alias("min_date"),
@@ -71,10 +79,20 @@ def quality_report(spark: SparkSession, cleaned: DataFrame, multiplier: float =
           if c in cols],
         *[F.percentile(F.col(c), [0.25, 0.75]).alias(f"q_{c}") for c in ("units_sold", "price")],
     ).first()
-    stores = cleaned.filter(F.col("store_id").isNotNull()).select("store_id").distinct().count()
-    products = cleaned.filter(F.col("product_id").isNotNull()).select("product_id").distinct().count()
+
+    keys = cleaned.groupBy(*KEY, "date").agg(F.count(F.lit(1)).alias("n"))
+    series = keys.filter(F.col("date").isNotNull()).groupBy(*KEY).agg(
+        (F.datediff(F.max("date"), F.min("date")) + 1 - F.count(F.lit(1))).alias("missing_days"))
+    key_stats = keys.agg(
+        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("key_dup"),
+        F.count_distinct("store_id").alias("stores"),
+        F.count_distinct("product_id").alias("products")).first()
+    gap_rows = series.filter(F.col("missing_days") > 0) \
+        .select(F.concat_ws("|", *KEY).alias("k"))
+    gap_stats = series.agg(F.count(F.lit(1)).alias("checked"),
+                           F.count_if(F.col("missing_days") > 0).alias("with_gaps")).first()
+    sample = [r[0] for r in gap_rows.orderBy("k").limit(5).collect()]
     exact_dup = surplus_rows(cleaned, cols).first()["surplus"]
-    key_dup = surplus_rows(cleaned, KEY + ["date"]).first()["surplus"]
 
     fences = {}
     for c in ("units_sold", "price"):
@@ -85,16 +103,10 @@ def quality_report(spark: SparkSession, cleaned: DataFrame, multiplier: float =
         if lo is not None else F.lit(0).alias(c)
         for c, (lo, hi) in fences.items()]).first()
 
-    gaps = date_gap_series(cleaned)
-    gap_stats = gaps.agg(F.count(F.lit(1)).alias("checked"),
-                         F.count_if(F.col("missing_days") > 0).alias("with_gaps")).first()
-    sample = [r[0] for r in gaps.filter(F.col("missing_days") > 0)
-              .select(F.concat_ws("|", *KEY).alias("k")).orderBy("k").limit(5).collect()]
-
     row = (
-        base["rows"], len(cols), base["min_date"], base["max_date"], stores, products,
-        {c: base[f"null_{c}"] for c in cols if base[f"null_{c}"]},
-        exact_dup, key_dup,
+        base["rows"], len(cols), base["min_date"], base["max_date"], key_stats["stores"],
+        key_stats["products"], {c: base[f"null_{c}"] for c in cols if base[f"null_{c}"]},
+        exact_dup, key_stats["key_dup"],
         {c: base[f"neg_{c}"] for c in NEGATIVE_CHECK_COLUMNS
          if c in cols and base[f"neg_{c}"]},
         fences["units_sold"][0], fences["units_sold"][1], out_counts["units_sold"],

@@ -20,7 +20,7 @@ from shelfwise.operators.investigation import investigate, investigation_trace
 from shelfwise.operators.risk import RISK_COLUMNS, add_risk_columns, attach_forecast
 from shelfwise.plans.sql_common import (CLEANED_CTE, LATEST_FORECAST_CTE, LATEST_RISK_CTE,
                                         RISK_CTE, rnd)
-from shelfwise.session import new_run_dir
+from shelfwise.session import new_run_dir, shared_root
 from shelfwise.sources.schema import CLEANED_DAILY, LATEST_FORECAST
 from shelfwise.sources.tables import read_input, read_stage, write_stage
 
@@ -41,8 +41,16 @@ def supplied_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_rows(spark: SparkSession, root: str, encode: bool = True) -> DataFrame:
-    """Feature rows with every cleaned column kept alongside."""
-    return add_features(cleaned_daily(spark, root), encode=encode)
+    """Feature rows with every cleaned column kept alongside.
+
+    With codes, the cleaned table is read twice (code dictionary, then the
+    features), so it is checkpointed once to the shared folder first.
+    """
+    cleaned = cleaned_daily(spark, root)
+    if encode:
+        shared_root(spark)
+        cleaned = cleaned.checkpoint(eager=True)
+    return add_features(cleaned, encode=encode)
 
 
 def risk_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -110,7 +118,7 @@ def daily_replenishment_run(spark: SparkSession, root: str, as_of: datetime = DE
     write_stage(risk, f"{out}/risk")
     write_stage(add_recommendations(spark.read.parquet(f"{out}/risk"), as_of)
                 .select(DAILY_RUN_COLUMNS), f"{out}/actions")
-    quality_report(spark, cleaned, json_path=f"{out}/quality_report")
+    quality_report(spark, cleaned, json_path=f"{out}/quality_report", materialize=False)
     return spark.read.parquet(f"{out}/actions")
 
 

@@ -74,3 +74,59 @@ def read_stage(spark: SparkSession, path: str, schema: T.StructType,
 def write_json_report(df: DataFrame, path: str) -> None:
     """Write a (one-row) report as a single JSON document."""
     df.coalesce(1).write.mode("overwrite").json(path)
+
+
+# Column headers of the raw feed export and the canonical names they map to,
+# in the export's order.
+RAW_HEADERS = {
+    "Date": "date",
+    "Store ID": "store_id",
+    "Product ID": "product_id",
+    "Category": "category",
+    "Region": "region",
+    "Inventory Level": "inventory_level",
+    "Units Sold": "units_sold",
+    "Units Ordered": "units_ordered",
+    "Demand Forecast": "dataset_demand_forecast",
+    "Price": "price",
+    "Discount": "discount",
+    "Weather Condition": "weather_condition",
+    "Holiday/Promotion": "holiday_or_promo_flag",
+    "Competitor Pricing": "competitor_price",
+    "Seasonality": "seasonality",
+}
+
+# Export text options: white space kept, NULL written as \N so that it stays
+# distinct from an empty text value.
+_CSV_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+             "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]", "nullValue": "\\N"}
+
+
+def canonical_names(df: DataFrame) -> DataFrame:
+    """Rename the raw export headers to canonical names; other columns pass through."""
+    return df.withColumnsRenamed({k: v for k, v in RAW_HEADERS.items() if k in df.columns})
+
+
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a headered raw CSV export of the feed, renamed and typed.
+
+    Every field is read as text (white space kept) and cast to the feed's
+    declared type; a value that does not parse becomes NULL. An absent path
+    raises FileNotFoundError.
+    """
+    if not _exists(spark, path):
+        raise FileNotFoundError(f"raw feed not found: {path}")
+    text = spark.read.options(header=True, inferSchema=False, **_CSV_TEXT).csv(path)
+    df = canonical_names(text)
+    schema = INPUT_SCHEMAS["store_daily"]
+    from shelfwise.sources.schema import require_columns
+    require_columns(df, schema.fieldNames(), "raw feed")
+    from pyspark.sql import functions as F
+    return df.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def write_raw_csv(df: DataFrame, path: str) -> None:
+    """Write the feed as a headered CSV export with the raw headers."""
+    raw_names = {v: k for k, v in RAW_HEADERS.items()}
+    df.withColumnsRenamed({c: raw_names[c] for c in df.columns if c in raw_names}) \
+        .write.mode("overwrite").options(header=True, emptyValue='""', **_CSV_TEXT).csv(path)
