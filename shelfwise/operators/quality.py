@@ -157,7 +157,7 @@ SUSPECT_RULES = [
 
 def suspect_rows(raw: DataFrame) -> DataFrame:
     """One row per (distinct line, broken plausibility rule) in a single scan."""
-    lines = raw.dropDuplicates(["ingest_seq"])
+    lines = raw.dropDuplicates()  # copies of a line are identical in every column
     found = F.array(*[
         F.when(test(F.col(col)), F.struct(F.lit(rule).alias("rule"),
                                           F.col(col).cast("double").alias("value")))
@@ -169,7 +169,7 @@ def suspect_rows(raw: DataFrame) -> DataFrame:
 def outlier_rows(raw: DataFrame, columns=("price", "units_sold", "dataset_demand_forecast"),
                  multiplier: float = 1.5) -> DataFrame:
     """Lines whose value lies strictly outside its column's IQR fences."""
-    lines = raw.dropDuplicates(["ingest_seq"])
+    lines = raw.dropDuplicates()  # copies of a line are identical in every column
     qs = quartiles(lines, list(columns))
     parts = []
     for c in columns:

@@ -17,15 +17,28 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Line keys by which a too-coarsely split input is spread over the cluster.
+SPREAD_KEYS = {"store_daily": "ingest_seq"}
+
+
 def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read input table ``name`` from folder ``root`` with its declared schema.
 
     The file's own schema is checked first, so an absent required column
-    fails with a ValueError instead of silently reading as NULL.
+    fails with a ValueError instead of silently reading as NULL. When the
+    feed's scan yields fewer splits than the cluster runs tasks at once (a
+    file of one row group, say), it is hash-spread on its line key so that
+    the first stage is not a single task; large inputs are left as scanned.
     """
     df = spark.read.parquet(table_path(root, name))
     schema = INPUT_SCHEMAS.get(name)
-    return conform(df, schema, name) if schema is not None else df
+    df = conform(df, schema, name) if schema is not None else df
+    key = SPREAD_KEYS.get(name)
+    if key is not None:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            df = df.repartition(slots, key)
+    return df
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
