@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions import half_even
 from shelfwise.operators.actions import (ACTION_COLUMNS, add_recommendations,
                                          buffered_action_plan, explanation)
 from shelfwise.operators.cleaning import clean_standard
@@ -18,8 +19,8 @@ from shelfwise.operators.features import FEATURE_COLUMNS, add_features, latest_p
 from shelfwise.operators.forecasts import latest_supplied_forecast, unmatched_forecast_counts
 from shelfwise.operators.investigation import investigate, investigation_trace
 from shelfwise.operators.risk import RISK_COLUMNS, add_risk_columns, attach_forecast
-from shelfwise.plans.sql_common import (CLEANED_CTE, LATEST_FORECAST_CTE, LATEST_RISK_CTE,
-                                        RISK_CTE, rnd)
+from shelfwise.plans.sql_common import (CLEANED_CTE, FEATURES_CTE, LATEST_FORECAST_CTE,
+                                        LATEST_RISK_CTE, RISK_CTE, rnd)
 from shelfwise.session import new_run_dir, shared_root
 from shelfwise.sources.schema import CLEANED_DAILY, LATEST_FORECAST
 from shelfwise.sources.tables import read_input, read_stage, write_stage
@@ -203,6 +204,26 @@ def investigate_keys(spark: SparkSession, root: str, as_of: datetime = DEFAULT_A
     return investigate(pairs, as_of).select(cols)
 
 
+def inventory_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Latest stock and 7-row mean sales (half-even, 2 dp) per series."""
+    latest = latest_per_series(feature_rows(spark, root, encode=False))
+    return latest.select(*KEY, F.col("date").alias("latest_date"),
+                         F.col("inventory_level").alias("current_inventory"),
+                         half_even("rolling_7_day_avg_sales", 2).alias("avg_daily_sales"))
+
+
+def forecast_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Stored forecast and model per series seen in the feed; 0 and 'not_available' if none."""
+    keys = cleaned_daily(spark, root).select(*KEY).distinct()
+    fc = supplied_forecast(spark, root).select(*KEY, F.col("forecast_7_day_demand").alias("_f"),
+                                               F.col("model_used").alias("_m"), F.lit(True).alias("_hit"))
+    joined = keys.join(fc, KEY, "left")
+    hit = F.col("_hit").isNotNull()
+    return joined.select(*KEY, F.when(hit, F.col("_f")).otherwise(F.lit(0.0)).alias("forecast_7_day_demand"),
+                         F.when(hit, F.col("_m")).otherwise(F.lit("not_available")).alias("model_used"),
+                         hit.alias("has_forecast"))
+
+
 def explanations(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """One readable sentence per series explaining today's recommendation."""
     daily = daily_replenishment(spark, root, as_of)
@@ -303,3 +324,15 @@ UNMATCHED_FORECAST_COUNT_SQL = "WITH " + RISK_CTE + (
     "THEN 1 END) AS series_without_forecast, count(CASE WHEN fk.store_id IS NOT NULL AND "
     "fs.store_id IS NULL THEN 1 END) AS forecasts_without_series "
     "FROM fs FULL OUTER JOIN fk ON fs.store_id = fk.store_id AND fs.product_id = fk.product_id")
+
+INVENTORY_SUMMARY_SQL = "WITH " + FEATURES_CTE + (
+    " SELECT store_id, product_id, date AS latest_date, inventory_level AS current_inventory, "
+    + rnd("rolling_7_day_avg_sales", 2) + " AS avg_daily_sales FROM features QUALIFY row_number() OVER "
+    "(PARTITION BY store_id, product_id ORDER BY date DESC, ingest_seq DESC) = 1")
+
+FORECAST_LOOKUP_SQL = "WITH " + CLEANED_CTE + ", " + LATEST_FORECAST_CTE + (
+    ", k AS (SELECT DISTINCT store_id, product_id FROM cleaned) SELECT k.store_id, k.product_id, "
+    "CASE WHEN l.store_id IS NULL THEN 0.0 ELSE l.forecast_7_day_demand END AS forecast_7_day_demand, "
+    "CASE WHEN l.store_id IS NULL THEN 'not_available' ELSE l.model_used END AS model_used, "
+    "l.store_id IS NOT NULL AS has_forecast FROM k LEFT JOIN latest_fc l ON k.store_id = l.store_id "
+    "AND k.product_id = l.product_id")

@@ -1,4 +1,5 @@
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -38,10 +39,10 @@ def _run(spark, out, start):
     batches = _lines()
     _write_batches(spark, src + "_all", batches)
     os.makedirs(src)
-    os.rename(f"{src}_all/batch_0", f"{src}/batch_0")
+    shutil.copytree(f"{src}_all/batch_0", f"{src}/batch_0")
     start(fs.read_feed_stream(spark, src + "/*", files_per_batch=1)).awaitTermination()
     for i in (1, 2):
-        os.rename(f"{src}_all/batch_{i}", f"{src}/batch_{i}")
+        shutil.copytree(f"{src}_all/batch_{i}", f"{src}/batch_{i}")
     start(fs.read_feed_stream(spark, src + "/*", files_per_batch=1)).awaitTermination()
     start(fs.read_feed_stream(spark, src + "/*", files_per_batch=1)).awaitTermination()
     return batches
