@@ -53,7 +53,7 @@ def order_bounds(df: DataFrame, order_col: str = "ingest_seq") -> tuple:
 def forward_fill(df: DataFrame, order_col: str = "ingest_seq",
                  columns: list[str] | None = None,
                  rows_per_range: int = 2_000_000,
-                 max_ranges: int = 20_000,
+                 max_ranges: int = 100_000,
                  bounds: tuple | None = None,
                  summary_source: DataFrame | None = None) -> DataFrame:
     """Fill each NULL with the nearest earlier non-NULL value in ``order_col`` order.
