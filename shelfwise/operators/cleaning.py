@@ -55,7 +55,8 @@ def forward_fill(df: DataFrame, order_col: str = "ingest_seq",
                  rows_per_range: int = 2_000_000,
                  max_ranges: int = 100_000,
                  bounds: tuple | None = None,
-                 summary_source: DataFrame | None = None) -> DataFrame:
+                 summary_source: DataFrame | None = None,
+                 partition_by: list[str] | None = None) -> DataFrame:
     """Fill each NULL with the nearest earlier non-NULL value in ``order_col`` order.
 
     The order runs over the whole table, not per series. It is distributed by
@@ -69,7 +70,16 @@ def forward_fill(df: DataFrame, order_col: str = "ingest_seq",
     superset of ``df``. ``summary_source`` may be ``df`` before repeated
     lines were dropped: copies share their values, so the per-range last
     values are the same and the summary skips the de-duplication shuffle.
+
+    With ``partition_by`` (e.g. store and product) values are carried only
+    within each group -- one product never inherits another's price -- and
+    the fill is a single window partitioned by that key.
     """
+    if partition_by:
+        columns = columns or [c for c in df.columns if c not in [order_col, *partition_by]]
+        w = Window.partitionBy(*partition_by).orderBy(order_col) \
+            .rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in columns})
     columns = columns or [c for c in df.columns if c != order_col]
     lo, hi, n = bounds or order_bounds(df, order_col)
     if not n or lo is None:
@@ -106,9 +116,15 @@ def forward_fill(df: DataFrame, order_col: str = "ingest_seq",
         for c in df.columns])
 
 
-def clean_standard(raw: DataFrame) -> DataFrame:
-    """Standard cleaning of the raw feed; one row per surviving feed line."""
+def clean_standard(raw: DataFrame, fill_within: list[str] | None = None) -> DataFrame:
+    """Standard cleaning of the raw feed; one row per surviving feed line.
+
+    The forward fill runs in feed order over the whole table by default;
+    ``fill_within=["store_id", "product_id"]`` confines it to each series.
+    """
     kept = drop_negative_rows(parse_dates(strip_ids(raw)))
+    if fill_within:
+        return forward_fill(drop_repeated_lines(kept), partition_by=fill_within)
     return forward_fill(drop_repeated_lines(kept), bounds=order_bounds(raw), summary_source=kept)
 
 

@@ -16,16 +16,26 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import half_even
 from shelfwise.operators.actions import explanation, recommended_action
-from shelfwise.operators.risk import DEFAULT_THRESHOLDS, days_of_cover, risk_bucket
+from shelfwise.operators.risk import DEFAULT_THRESHOLDS, days_of_cover, risk_bucket, threshold_columns
 
 KEY = ["store_id", "product_id"]
 NOT_AVAILABLE = "not_available"
 
 
-def investigate(pairs: DataFrame, as_of: datetime) -> DataFrame:
+def investigate(pairs: DataFrame, as_of: datetime, use_context: bool = False) -> DataFrame:
     """Investigate pairs carrying ``current_inventory``, ``mean_sales``,
-    ``forecast`` and ``model_used`` (NULL forecast = none available)."""
+    ``forecast`` and ``model_used`` (NULL forecast = none available).
+
+    With ``use_context`` the pairs' ``category`` picks the thresholds and
+    their ``holiday_or_promo_flag`` can turn a reorder into pre-stocking, so
+    the investigation agrees with the risk table.
+    """
     crit, warn, normal = (F.lit(v) for v in DEFAULT_THRESHOLDS)
+    promo = None
+    if use_context:
+        t = threshold_columns(F.col("category"))
+        crit, warn, normal = t["critical_below"], t["warning_below"], t["normal_up_to"]
+        promo = F.col("holiday_or_promo_flag")
     df = pairs.withColumns({
         "avg_daily_sales": half_even(F.coalesce(F.col("mean_sales"), F.lit(0.0)), 2),
         "model_used": F.when(F.col("forecast").isNull(), F.lit(NOT_AVAILABLE))
@@ -37,7 +47,7 @@ def investigate(pairs: DataFrame, as_of: datetime) -> DataFrame:
     df = df.withColumn("risk_bucket", risk_bucket(F.col("inventory_cover_days"), crit, warn, normal))
     df = df.withColumns({
         "stock_out_risk": F.col("forecast_7_day_demand") > F.col("current_inventory"),
-        "recommended_action": recommended_action(F.col("risk_bucket")),
+        "recommended_action": recommended_action(F.col("risk_bucket"), promo),
     })
     return df.withColumns({
         "summary": explanation(F.col("product_id"), F.col("store_id"),

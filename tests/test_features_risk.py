@@ -113,3 +113,35 @@ def test_recommendations_and_explanation(spark):
                                    F.col("risk_bucket"), F.lit("Reorder urgently"))).first()[0]
     for part in ("P1", "S1", "100.0", "unlimited", "Critical", "Reorder urgently"):
         assert part in text
+
+
+def test_series_confined_forward_fill(spark):
+    rows = [feed_row(1, "2024-01-01", product="P1", price=3.0), feed_row(2, "2024-01-01", product="P2", price=None),
+            feed_row(3, "2024-01-02", product="P1", price=None)]
+    got = {r["ingest_seq"]: r["price"] for r in
+           clean_standard(feed(spark, rows), fill_within=["store_id", "product_id"]).collect()}
+    assert got == {1: 3.0, 2: None, 3: 3.0}
+    assert {r["ingest_seq"]: r["price"] for r in clean_standard(feed(spark, rows)).collect()}[2] == 3.0
+
+
+def test_investigation_with_context(spark):
+    from datetime import datetime
+    from shelfwise.operators.investigation import investigate
+    pairs = spark.createDataFrame([("S1", "P1", 80, 10.0, 5.0, "m", "Furniture", 1)],
+                                  "store_id string, product_id string, current_inventory long, "
+                                  "mean_sales double, forecast double, model_used string, "
+                                  "category string, holiday_or_promo_flag int")
+    plain = investigate(pairs, datetime(2024, 1, 1)).first()
+    ctx = investigate(pairs, datetime(2024, 1, 1), use_context=True).first()
+    assert (plain["risk_bucket"], plain["recommended_action"]) == ("Normal", "No action")
+    assert (ctx["risk_bucket"], ctx["recommended_action"]) == ("Critical", "Pre-stock before promotion/holiday")
+
+
+def test_horizon_target(spark):
+    from shelfwise.operators import demand_model as dm
+    feats = add_features(ten_day_series(spark), encode=True).filter(F.col("product_id") == "P000001")
+    one = {r["ingest_seq"]: r["units_sold"] for r in dm.training_rows(feats).collect()}
+    three = {r["ingest_seq"]: r["units_sold"] for r in dm.training_rows(feats, horizon=3).collect()}
+    # Rows 1-7 lack a 7-row lag; rows 9 and 10 lack two rows ahead.
+    assert sorted(one) == [8, 9, 10] and one[8] == 25
+    assert three == {8: 25 + 22 + 19}
