@@ -23,7 +23,8 @@ from shelfwise.plans.sql_common import (CLEANED_CTE, FEATURES_CTE, LATEST_FORECA
                                         LATEST_RISK_CTE, RISK_CTE, rnd)
 from shelfwise.session import new_run_dir, shared_root
 from shelfwise.sources.schema import CLEANED_DAILY, LATEST_FORECAST
-from shelfwise.sources.tables import read_input, read_stage, write_stage
+from shelfwise.sources import stage_reuse
+from shelfwise.sources.tables import read_input, read_stage, table_path, write_stage
 
 KEY = ["store_id", "product_id"]
 # Batch time used when a caller gives none; ids and request times derive from it.
@@ -32,9 +33,23 @@ DEFAULT_AS_OF = datetime(2024, 1, 1, 0, 0, 0)
 
 # ------------------------------------------------------------ table readers
 
+# Version of the cleaning rules; part of the key of a reused cleaned stage.
+CLEANING_VERSION = "cleaned-1"
+
+
 def cleaned_daily(spark: SparkSession, root: str) -> DataFrame:
-    """The raw feed after standard cleaning."""
-    return clean_standard(read_input(spark, root, "store_daily"))
+    """The raw feed after standard cleaning.
+
+    With ``shelfwise.reuseStages`` enabled the cleaned table is stored once
+    per input version and read back by every later job.
+    """
+    def build() -> DataFrame:
+        return clean_standard(read_input(spark, root, "store_daily"))
+
+    if stage_reuse.enabled(spark):
+        return stage_reuse.reuse_or_build(spark, "cleaned", [table_path(root, "store_daily")],
+                                          CLEANING_VERSION, CLEANED_DAILY, build)
+    return build()
 
 
 def supplied_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -48,7 +63,7 @@ def feature_rows(spark: SparkSession, root: str, encode: bool = True) -> DataFra
     features), so it is checkpointed once to the shared folder first.
     """
     cleaned = cleaned_daily(spark, root)
-    if encode:
+    if encode and not stage_reuse.enabled(spark):
         shared_root(spark)
         cleaned = cleaned.checkpoint(eager=True)
     return add_features(cleaned, encode=encode)

@@ -1,0 +1,65 @@
+"""Reuse of derived stage tables across jobs.
+
+Many jobs start from the same derived table (the cleaned feed). With the
+session setting ``shelfwise.reuseStages=true`` such a table is written once
+under the shared checkpoint folder, keyed by the Spark application, a
+fingerprint of its inputs (file paths, sizes and modification times) and the
+derivation's version, and later jobs of the same application read it instead
+of deriving it again. A changed input gives a new fingerprint, so a stale
+stage is never read. Off by default.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from shelfwise.session import shared_root
+from shelfwise.sources.tables import _exists, read_stage, write_stage
+
+SETTING = "shelfwise.reuseStages"
+
+
+def enabled(spark: SparkSession) -> bool:
+    return spark.conf.get(SETTING, "false").lower() == "true"
+
+
+def _fingerprint(spark: SparkSession, paths: list[str], version: str) -> str:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha256(f"{spark.sparkContext.applicationId}|{version}".encode())
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        files = fs.listFiles(path, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        for e in sorted(entries):
+            digest.update(e.encode())
+    return digest.hexdigest()[:32]
+
+
+def reuse_or_build(spark: SparkSession, name: str, inputs: list[str], version: str,
+                   schema: T.StructType, build) -> DataFrame:
+    """Read stage ``name`` derived from ``inputs``; build and store it first if absent.
+
+    ``build()`` returns the DataFrame to store. The stage is written to a
+    fresh folder and renamed into place, so readers never see a partial one.
+    """
+    key = _fingerprint(spark, inputs, version)
+    path = f"{shared_root(spark)}/shelfwise/stages/{name}-{key}"
+    if not _exists(spark, f"{path}/_SUCCESS"):
+        tmp = f"{path}.tmp-{uuid.uuid4().hex}"
+        write_stage(build(), tmp)
+        jvm = spark.sparkContext._jvm
+        src, dst = jvm.org.apache.hadoop.fs.Path(tmp), jvm.org.apache.hadoop.fs.Path(path)
+        fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.rename(src, dst):
+            # Another job stored the same stage first; drop this run's own copy.
+            fs.delete(src, True)
+    return read_stage(spark, path, schema)
