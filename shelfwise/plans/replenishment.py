@@ -119,10 +119,9 @@ def daily_replenishment_run(spark: SparkSession, root: str, as_of: datetime = DE
     from shelfwise.operators.quality import quality_report
 
     out = (out_dir or new_run_dir(spark, "daily_replenishment_run")).rstrip("/")
-    raw = read_input(spark, root, "store_daily")
     runs = read_input(spark, root, "forecast_runs")
 
-    write_stage(clean_standard(raw), f"{out}/cleaned")
+    write_stage(cleaned_daily(spark, root), f"{out}/cleaned")
     cleaned = read_stage(spark, f"{out}/cleaned", CLEANED_DAILY)
     write_stage(add_features(cleaned), f"{out}/features")
     write_stage(latest_supplied_forecast(runs), f"{out}/forecast")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import parse_day, strip_ws
-from shelfwise.operators.upsert import latest_line_per_key, merge_batch
+from shelfwise.operators.upsert import merge_batch
 from shelfwise.sources.schema import STORE_DAILY
 from shelfwise.sources.tables import _exists
 
