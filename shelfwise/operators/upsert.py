@@ -47,10 +47,13 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table_path: str, staging_
     months = [r["month"] for r in batch.select("month").distinct().collect()]
     if not months:
         return
-    combined = batch
-    if _exists(spark, table_path):
-        current = spark.read.parquet(table_path).filter(F.col("month").isin(months))
-        combined = current.unionByName(batch)
+    if not _exists(spark, table_path):
+        # First merge: nothing to combine with, so the table is written directly.
+        latest_line_per_key(batch.drop("month")).withColumn("month", F.trunc("date", "month")) \
+            .write.partitionBy("month").parquet(table_path)
+        return
+    current = spark.read.parquet(table_path).filter(F.col("month").isin(months))
+    combined = current.unionByName(batch)
     merged = latest_line_per_key(combined.drop("month")).withColumn("month", F.trunc("date", "month"))
     merged.write.mode("overwrite").partitionBy("month").parquet(staging_path)
     staged = spark.read.parquet(staging_path)
