@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import parse_day, strip_ws
-from shelfwise.operators.upsert import merge_batch
+from shelfwise.operators.upsert import merge_batch, replace_partitions
 from shelfwise.sources.schema import STORE_DAILY
 from shelfwise.sources.tables import _exists
 
@@ -84,26 +84,33 @@ def stockout_alert_stream(spark: SparkSession, feed: DataFrame, sink_path: str,
 
 def _revenue_batch(spark: SparkSession, batch: DataFrame, lines_path: str, results_path: str,
                    staging_root: str, batch_id: int) -> None:
-    """Merge accepted lines by (store, product, date), then refresh revenue of touched months."""
+    """Merge accepted lines by (store, product, date), then refresh revenue of touched days.
+
+    Both tables are partitioned by month and written sorted by date, so the
+    recount reads only the touched months; the batch's days (at most one
+    row per calendar day) are broadcast to pick the lines to recount and the
+    results to keep.
+    """
     batch = batch.persist()
-    merge_batch(spark, batch, lines_path, f"{staging_root}/lines_{batch_id}")
-    months = [r[0] for r in batch.select(F.trunc("date", "month")).distinct().collect()]
-    batch.unpersist()
+    days = F.broadcast(batch.select("date").distinct())
+    months = merge_batch(spark, batch, lines_path, f"{staging_root}/lines_{batch_id}")
     if not months:
+        batch.unpersist()
         return
-    lines = spark.read.parquet(lines_path).filter(F.col("month").isin(months))
-    revenue = lines.groupBy("store_id", "date").agg(
+    lines = spark.read.parquet(lines_path).filter(F.col("month").isin(months)) \
+        .join(days, "date", "left_semi")
+    fresh = lines.groupBy("store_id", "date").agg(
         F.sum("units_sold").cast("long").alias("units"),
         F.sum(F.col("units_sold") * F.col("price")).alias("revenue")) \
         .withColumn("month", F.trunc("date", "month"))
+    if _exists(spark, results_path):
+        kept = spark.read.parquet(results_path).filter(F.col("month").isin(months)) \
+            .join(days, "date", "left_anti")
+        fresh = kept.unionByName(fresh)
     staged = f"{staging_root}/revenue_{batch_id}"
-    revenue.write.mode("overwrite").partitionBy("month").parquet(staged)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spark.read.parquet(staged).write.mode("overwrite").partitionBy("month").parquet(results_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    fresh.write.mode("overwrite").partitionBy("month").parquet(staged)
+    batch.unpersist()
+    replace_partitions(spark, spark.read.parquet(staged), results_path, "month")
 
 
 def daily_revenue_stream(spark: SparkSession, feed: DataFrame, lines_path: str, results_path: str,
@@ -143,13 +150,8 @@ def _snapshot_batch(spark: SparkSession, updates: DataFrame, snapshot_path: str,
         merged = current.join(updates.select("store_id", "product_id"), ["store_id", "product_id"],
                               "left_anti").unionByName(updates)
     staged = f"{staging_root}/snapshot_{batch_id}"
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(staged)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spark.read.parquet(staged).write.mode("overwrite").partitionBy("bucket").parquet(snapshot_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(staged)
+    replace_partitions(spark, spark.read.parquet(staged), snapshot_path, "bucket")
 
 
 def latest_snapshot_stream(spark: SparkSession, feed: DataFrame, snapshot_path: str,
