@@ -247,3 +247,44 @@ ASSORTMENT_COVERAGE_SQL = "WITH " + CLEANED_CTE + (
     "SELECT stores, products, stores * products AS expected_pairs, seen_pairs, "
     "stores * products - seen_pairs AS missing_pairs, CASE WHEN stores * products > 0 THEN "
     + rnd("seen_pairs / (stores * products)", 4) + " END AS coverage FROM s")
+
+
+_CLEANED_COLUMNS = ["ingest_seq", "received_at", "date", "store_id", "product_id", "category", "region",
+                    "inventory_level", "units_sold", "units_ordered", "dataset_demand_forecast", "price",
+                    "discount", "weather_condition", "holiday_or_promo_flag", "competitor_price", "seasonality"]
+
+
+def _map_sql(pairs: list[tuple[str, str]]) -> str:
+    """A MAP of the non-zero counts among (name, count expression) pairs."""
+    entries = ", ".join(f"{{'k': '{k}', 'v': {v}}}" for k, v in pairs)
+    return f"map_from_entries(list_filter([{entries}], lambda e: e.v > 0))"
+
+
+def _fences(c: str) -> str:
+    q1 = f"quantile_cont({c}, 0.25)"
+    q3 = f"quantile_cont({c}, 0.75)"
+    return f"{q1} - 1.5 * ({q3} - {q1}) AS {c}_lower, {q3} + 1.5 * ({q3} - {q1}) AS {c}_upper"
+
+
+DATA_QUALITY_REPORT_SQL = "WITH " + CLEANED_CTE + (
+    ", base AS (SELECT count(*) AS total_rows, min(date) AS min_date, max(date) AS max_date, "
+    "count(DISTINCT store_id) AS unique_stores, count(DISTINCT product_id) AS unique_products, "
+    + _map_sql([(c, f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT)") for c in _CLEANED_COLUMNS])
+    + " AS missing_values, "
+    + _map_sql([(c, f"CAST(count(*) FILTER (WHERE {c} < 0) AS BIGINT)") for c in qa.NEGATIVE_CHECK_COLUMNS])
+    + " AS negative_values, " + _fences("units_sold") + ", " + _fences("price") + " FROM cleaned), "
+    "keys AS (SELECT count(*) AS n FROM (SELECT DISTINCT store_id, product_id, date FROM cleaned)), "
+    "whole AS (SELECT count(*) AS n FROM (SELECT DISTINCT * FROM cleaned)), "
+    "series AS (SELECT store_id, product_id, date_diff('day', min(date), max(date)) + 1 - count(DISTINCT date) "
+    "AS missing FROM cleaned WHERE date IS NOT NULL GROUP BY store_id, product_id), "
+    "gaps AS (SELECT count(*) AS checked, count(*) FILTER (WHERE missing > 0) AS with_gaps, "
+    "coalesce(list_sort(list(store_id || '|' || product_id) FILTER (WHERE missing > 0))[1:5], []) AS sample "
+    "FROM series) "
+    "SELECT b.total_rows, 17 AS total_columns, b.min_date, b.max_date, b.unique_stores, b.unique_products, "
+    "b.missing_values, b.total_rows - w.n AS exact_duplicate_rows, b.total_rows - k.n AS key_duplicate_rows, "
+    "b.negative_values, b.units_sold_lower, b.units_sold_upper, "
+    "(SELECT count(*) FROM cleaned WHERE units_sold < b.units_sold_lower OR units_sold > b.units_sold_upper) "
+    "AS units_sold_outliers, b.price_lower, b.price_upper, "
+    "(SELECT count(*) FROM cleaned WHERE price < b.price_lower OR price > b.price_upper) AS price_outliers, "
+    "g.checked AS series_checked, g.with_gaps AS series_with_gaps, g.sample AS gap_sample "
+    "FROM base b, keys k, whole w, gaps g")
