@@ -350,3 +350,34 @@ FORECAST_LOOKUP_SQL = "WITH " + CLEANED_CTE + ", " + LATEST_FORECAST_CTE + (
     "CASE WHEN l.store_id IS NULL THEN 'not_available' ELSE l.model_used END AS model_used, "
     "l.store_id IS NOT NULL AS has_forecast FROM k LEFT JOIN latest_fc l ON k.store_id = l.store_id "
     "AND k.product_id = l.product_id")
+
+
+def _code_dictionary_sql(col: str) -> str:
+    return (f"d_{col} AS (SELECT v, CAST(row_number() OVER (ORDER BY v) - 1 AS INTEGER) AS code FROM "
+            f"(SELECT DISTINCT {col} AS v FROM fbase WHERE {col} IS NOT NULL))")
+
+
+_CODED = ["category", "region", "weather_condition", "seasonality"]
+
+FEATURE_ROWS_CTE = CLEANED_CTE + (
+    ", fbase AS (SELECT * FROM cleaned WHERE date IS NOT NULL), "
+    + ", ".join(_code_dictionary_sql(c) for c in _CODED) + ", "
+    "fwin AS (SELECT *, lag(units_sold, 1) OVER w AS lag_1_day_sales, lag(units_sold, 7) OVER w AS "
+    "lag_7_day_sales, avg(units_sold) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS "
+    "rolling_7_day_avg_sales, avg(units_sold) OVER (w ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS "
+    "rolling_14_day_avg_sales, avg(units_sold) OVER (w ROWS BETWEEN 27 PRECEDING AND CURRENT ROW) AS "
+    "rolling_28_day_avg_sales, avg(inventory_level) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS "
+    "rolling_7_day_inventory, lag(price) OVER w AS prev_price FROM fbase "
+    "WINDOW w AS (PARTITION BY store_id, product_id ORDER BY date, ingest_seq)), "
+    "frows AS (SELECT f.*, CAST(isodow(date) - 1 AS INTEGER) AS day_of_week, "
+    "CAST(weekofyear(date) AS INTEGER) AS week_of_year, CAST(month(date) AS INTEGER) AS month, "
+    "CAST(isodow(date) >= 6 AS INTEGER) AS is_weekend, "
+    "CASE WHEN prev_price IS NULL OR price IS NULL THEN 0.0 WHEN prev_price = 0 AND price = 0 THEN 0.0 "
+    "WHEN prev_price = 0 THEN CASE WHEN price > 0 THEN CAST('Infinity' AS DOUBLE) ELSE "
+    "CAST('-Infinity' AS DOUBLE) END ELSE 100.0 * (price - prev_price) / prev_price END AS price_change_pct, "
+    "CASE WHEN rolling_7_day_avg_sales = 0 THEN 0.0 ELSE "
+    + rnd("inventory_level / rolling_7_day_avg_sales", 2) + " END AS inventory_cover_days, "
+    + ", ".join(f"coalesce(d_{c}.code, -1) AS {c}_encoded" for c in _CODED)
+    + " FROM fwin f " + " ".join(f"LEFT JOIN d_{c} ON f.{c} = d_{c}.v" for c in _CODED) + ")")
+
+BUILD_FEATURES_SQL = "WITH " + FEATURE_ROWS_CTE + " SELECT " + ", ".join(FEATURE_COLUMNS) + " FROM frows"
