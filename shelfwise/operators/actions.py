@@ -96,10 +96,19 @@ def cover_text(cover: Column) -> Column:
         F.format_string("%.2f", cover))
 
 
+# Wording of the one-sentence explanation (product, store, forecast, cover,
+# bucket, action).
+EXPLANATION_TEMPLATE = ("Product %s at store %s has a forecast demand of %s units and %s days of "
+                        "stock cover, so it is rated %s; recommended action: %s.")
+
+
 def explanation(product: Column, store: Column, forecast: Column, cover: Column,
                 bucket: Column, action: Column) -> Column:
-    """One readable sentence naming product, store, forecast, cover, bucket and action."""
-    return F.format_string(
-        "Product %s at store %s has a forecast demand of %s units and %s days of "
-        "stock cover, so it is rated %s; recommended action: %s.",
-        product, store, F.format_string("%.1f", forecast), cover_text(cover), bucket, action)
+    """One readable sentence naming product, store, forecast, cover, bucket and action.
+
+    The forecast is rounded half-even to one decimal before it is formatted,
+    so the text never depends on how a formatter breaks ties.
+    """
+    return F.format_string(EXPLANATION_TEMPLATE, product, store,
+                           F.format_string("%.1f", half_even(forecast, 1)),
+                           cover_text(cover), bucket, action)

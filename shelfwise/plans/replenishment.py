@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import half_even
-from shelfwise.operators.actions import (ACTION_COLUMNS, add_recommendations,
+from shelfwise.operators.actions import (ACTION_COLUMNS, EXPLANATION_TEMPLATE, add_recommendations,
                                          buffered_action_plan, explanation)
 from shelfwise.operators.cleaning import clean_standard
 from shelfwise.operators.features import FEATURE_COLUMNS, add_features, latest_per_series
@@ -381,3 +381,37 @@ FEATURE_ROWS_CTE = CLEANED_CTE + (
     + " FROM fwin f " + " ".join(f"LEFT JOIN d_{c} ON f.{c} = d_{c}.v" for c in _CODED) + ")")
 
 BUILD_FEATURES_SQL = "WITH " + FEATURE_ROWS_CTE + " SELECT " + ", ".join(FEATURE_COLUMNS) + " FROM frows"
+
+
+def _summary_sql(product: str, store: str, forecast: str, cover: str, bucket: str, action: str) -> str:
+    cover_text = (f"CASE WHEN {cover} = CAST('Infinity' AS DOUBLE) THEN 'unlimited' "
+                  f"ELSE printf('%.2f', {cover}) END")
+    return (f"printf('{EXPLANATION_TEMPLATE}', {product}, {store}, printf('%.1f', "
+            + rnd(forecast, 1) + f"), {cover_text}, {bucket}, {action})")
+
+
+EXPLANATIONS_SQL = "WITH " + LATEST_RISK_CTE + (
+    ", acts AS (SELECT *, " + _action_sql(DEFAULT_AS_OF) + " FROM latest_risk) SELECT store_id, product_id, "
+    + _summary_sql("product_id", "store_id", "forecast_7_day_demand", "inventory_cover_days", "risk_bucket",
+                   "recommended_action") + " AS summary FROM acts")
+
+_INVESTIGATE_SUMMARY = _summary_sql("product_id", "store_id", "forecast_7_day_demand", "inventory_cover_days",
+                                    "risk_bucket", "recommended_action")
+
+INVESTIGATE_TOP_RISKS_SQL = INVESTIGATE_TOP_RISKS_SQL.replace(
+    "stock_out_risk, recommended_action, approval_status, ",
+    "stock_out_risk, recommended_action, " + _INVESTIGATE_SUMMARY + " AS summary, approval_status, ")
+
+INVESTIGATE_KEYS_SQL = "WITH " + FEATURES_CTE + ", " + LATEST_FORECAST_CTE + (
+    ", keys AS (SELECT DISTINCT regexp_replace(store_id, '^\\s+|\\s+$', '', 'g') AS store_id, "
+    "regexp_replace(product_id, '^\\s+|\\s+$', '', 'g') AS product_id FROM forecast_runs), "
+    "latest AS (SELECT store_id, product_id, inventory_level, rolling_7_day_avg_sales FROM features QUALIFY "
+    "row_number() OVER (PARTITION BY store_id, product_id ORDER BY date DESC, ingest_seq DESC) = 1), "
+    "pairs AS (SELECT k.store_id, k.product_id, l.store_id IS NOT NULL AS has_history, "
+    "coalesce(l.inventory_level, 0) AS current_inventory, coalesce(l.rolling_7_day_avg_sales, 0.0) AS mean_sales, "
+    "f.forecast_7_day_demand AS forecast, f.model_used FROM keys k LEFT JOIN latest l ON k.store_id = l.store_id "
+    "AND k.product_id = l.product_id LEFT JOIN latest_fc f ON k.store_id = f.store_id AND "
+    "k.product_id = f.product_id)" + _INVESTIGATE_TAIL
+    + " SELECT store_id, product_id, has_history, current_inventory, avg_daily_sales, forecast_7_day_demand, "
+    "model_used2 AS model_used, inventory_cover_days, risk_bucket, stock_out_risk, recommended_action, "
+    + _INVESTIGATE_SUMMARY + " AS summary, approval_status FROM inv")
