@@ -30,6 +30,8 @@ BEGINNINGS = (4, 5, 6)
 _BETWEEN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 #: A word marks toxic documents when its odds there are e**3 times those in clean ones.
 _LOG_ODDS = 3.0
+#: Text scored at once; each byte takes about a hundred in between.
+_PIECE_BYTES = 2 << 20
 #: Words of a lower probability don't count, however many a long text has.
 _STANDS_OUT = 0.2
 
@@ -144,7 +146,7 @@ def _fit_score(expected: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(b[0]), float(max(b[1], 0.0))
 
 
-def fit_toxicity(labelled: DataFrame, sample: int = 1000, chained: int = 60_000) -> Chain:
+def fit_toxicity(labelled: DataFrame, sample: int = 600, chained: int = 60_000) -> Chain:
     """Fit a chain to ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1).
 
     At most ``sample`` documents of each label, picked by a hash of their id,
@@ -214,7 +216,7 @@ def score_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in batches:
-            for piece in pieces(batch, "text"):
+            for piece in pieces(batch, "text", _PIECE_BYTES):
                 words, features = split(piece.column("text"))
                 each = marginals(own, words, features)[0]
                 odds = own.offset + own.slope * _sum_by_text(each, words)
