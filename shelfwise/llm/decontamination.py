@@ -121,4 +121,4 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 10,
     about = counts.join(found, "key", "left").select(
         "key", "n_words", F.coalesce("hits", F.array().cast("array<int>")).alias("hits"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
-    return docs.withColumn("key", key).join(about, "key").drop("key")
+    return docs.join(about, F.xxhash64(docs["doc_id"], docs["text"]) == about["key"]).drop(about["key"])
