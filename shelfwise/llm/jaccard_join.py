@@ -287,9 +287,9 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFra
     session = docs.sparkSession
     spark = session.sparkContext
     folder = new_run_dir(session, "similar_groups")
-    parts = 4 * shuffle_partitions(session)
+    parts = shuffle_partitions(session)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    shared = (docs.mapInArrow(_deal_shingles(size, 2 * shuffle_partitions(session)), _BUCKET_SCHEMA)
+    shared = (docs.mapInArrow(_deal_shingles(size, parts), _BUCKET_SCHEMA)
               .groupBy("bucket").applyInArrow(_count_shared(parts), _SHARED_SCHEMA))
     part = F.pmod(F.coalesce("doc_id", F.lit(-1)), F.lit(parts)).cast("int")
     (docs.groupBy(part.alias("part")).cogroup(shared.groupBy("part"))

@@ -181,10 +181,9 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
     from pyspark.sql.types import StructType
 
     session = docs.sparkSession
-    parts = 4 * shuffle_partitions(session)
-    buckets = 2 * shuffle_partitions(session)
+    parts = shuffle_partitions(session)
     found = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-             .mapInArrow(_deal_windows(size, buckets), _BUCKET_SCHEMA)
+             .mapInArrow(_deal_windows(size, parts), _BUCKET_SCHEMA)
              .groupBy("bucket").applyInArrow(_find_repeats(parts), _CUT_SCHEMA))
     own = ["n_words", "n_removed", "removed"]
     kept = [f for f in docs.schema if f.name not in own]
