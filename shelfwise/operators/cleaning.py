@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import parse_day, strip_ws
-from shelfwise.session import shuffle_partitions
+from shelfwise.session import new_run_dir, shuffle_partitions
 
 KEY = ["store_id", "product_id"]
 
@@ -44,30 +45,34 @@ def drop_repeated_lines(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def order_bounds(df: DataFrame, order_col: str = "ingest_seq") -> tuple:
-    """(min, max, rows) of ``order_col``: one pass over a single column."""
-    r = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
-    return r[0], r[1], r[2]
+def order_cuts(df: DataFrame, order_col: str = "ingest_seq", rows_per_range: int = 2_000_000) -> list[float]:
+    """Ascending values of ``order_col`` that cut it into ranges of similar row counts.
+
+    They are approximate quantiles, so a far-off value moves no cut. Two passes
+    over a single column.
+    """
+    ranges = max(shuffle_partitions(df.sparkSession), math.ceil(df.count() / rows_per_range))
+    at = [k / ranges for k in range(1, ranges)]
+    found = df.agg(F.percentile_approx(F.col(order_col).cast("double"), at, 20 * ranges)).first()[0] if at else None
+    return sorted(set(found or []))
 
 
 def forward_fill(df: DataFrame, order_col: str = "ingest_seq",
                  columns: list[str] | None = None,
                  rows_per_range: int = 2_000_000,
-                 max_ranges: int = 100_000,
-                 bounds: tuple | None = None,
+                 cuts: list[float] | None = None,
                  summary_source: DataFrame | None = None,
                  partition_by: list[str] | None = None) -> DataFrame:
     """Fill each NULL with the nearest earlier non-NULL value in ``order_col`` order.
 
     The order runs over the whole table, not per series. It is distributed by
-    cutting ``order_col`` into contiguous ranges: each range is filled by a
-    window of its own, and the last value of every earlier range reaches the
-    next through a per-range summary of at most ``max_ranges`` rows, which is
+    cutting ``order_col`` into contiguous ranges of similar row counts: each
+    range is filled by a window of its own, and the last value of every earlier
+    range reaches the next through a summary of one row per range, which is
     broadcast. No task ever holds more than one range. ``order_col`` must be
     unique in ``df``; NULLs before the first present value stay NULL.
 
-    ``bounds`` (min, max, rows) only sizes the ranges and may come from a
-    superset of ``df``. ``summary_source`` may be ``df`` before repeated
+    ``cuts`` (see ``order_cuts``) may come from a superset of ``df``. ``summary_source`` may be ``df`` before repeated
     lines were dropped: copies share their values, so the per-range last
     values are the same and the summary skips the de-duplication shuffle.
 
@@ -81,24 +86,18 @@ def forward_fill(df: DataFrame, order_col: str = "ingest_seq",
             .rowsBetween(Window.unboundedPreceding, 0)
         return df.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in columns})
     columns = columns or [c for c in df.columns if c != order_col]
-    lo, hi, n = bounds or order_bounds(df, order_col)
-    if not n or lo is None:
-        return df
-    spark = df.sparkSession
-    n_ranges = max(shuffle_partitions(spark), math.ceil(n / rows_per_range))
-    n_ranges = max(1, min(n_ranges, max_ranges, hi - lo + 1))
-    width = math.ceil((hi - lo + 1) / n_ranges)
+    cuts = order_cuts(df, order_col, rows_per_range) if cuts is None else cuts
+    ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_order", outputCol="_range")
 
     def with_range(frame: DataFrame) -> DataFrame:
-        return frame.withColumn(
-            "_range", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("int"))
+        return ranges.transform(frame.withColumn("_order", F.col(order_col).cast("double"))).drop("_order")
 
     # Last present value of each column in each range (partial aggregates).
     tail = with_range(summary_source if summary_source is not None else df) \
         .groupBy("_range").agg(*[
             F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order_col))).alias(c)
             for c in columns])
-    # Carry: last present value over all earlier ranges. At most max_ranges rows.
+    # Carry: last present value over all earlier ranges, one row for each.
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carry = tail.select("_range", *[
         F.last(c, ignorenulls=True).over(before).alias(f"_carry_{c}")
@@ -125,7 +124,7 @@ def clean_standard(raw: DataFrame, fill_within: list[str] | None = None) -> Data
     kept = drop_negative_rows(parse_dates(strip_ids(raw)))
     if fill_within:
         return forward_fill(drop_repeated_lines(kept), partition_by=fill_within)
-    return forward_fill(drop_repeated_lines(kept), bounds=order_bounds(raw), summary_source=kept)
+    return forward_fill(drop_repeated_lines(kept), cuts=order_cuts(raw), summary_source=kept)
 
 
 # ---------------------------------------------------------------- encoding
@@ -140,34 +139,35 @@ def code_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
     Built from the distinct non-NULL values only, so its size follows the
     number of distinct values, not the number of rows.
     """
-    parts = [df.select(F.lit(c).alias("column_name"),
-                       F.col(c).cast("string").alias("value"))
-             for c in columns]
-    values = parts[0]
-    for p in parts[1:]:
-        values = values.unionByName(p)
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                      for c in columns])
+    values = df.select(F.inline(cells))
     values = values.filter(F.col("value").isNotNull()).distinct()
     order = Window.partitionBy("column_name").orderBy("value")
     return values.withColumn("code", (F.row_number().over(order) - 1).cast("int"))
 
 
 def apply_codes(df: DataFrame, dictionary: DataFrame, columns: list[str],
-                suffix: str = "_encoded", broadcast_limit: int = 1_000_000) -> DataFrame:
+                suffix: str = "_encoded") -> DataFrame:
     """Add ``<col>_encoded`` from a code dictionary; NULL or unseen values get -1.
 
-    The dictionary (one row per distinct value) is cached and counted first.
-    Up to ``broadcast_limit`` entries it is broadcast, so the large table is
-    joined map-side without any shuffle; beyond that each join is a regular
-    shuffled equi-join.
+    A code column that ``df`` already has is kept. The dictionary is written
+    with one folder per column, so Spark knows each column's size and
+    broadcasts the short ones, however long another is.
     """
-    dictionary = dictionary.cache()
-    small = dictionary.count() <= broadcast_limit
+    columns = [c for c in columns if f"{c}{suffix}" not in df.columns]
+    if not columns:
+        return df
+    spark = df.sparkSession
+    folder = new_run_dir(spark, "codes")
+    # A row that matches nothing gives every column a folder.
+    marks = spark.createDataFrame([(c, None, -1) for c in columns], "column_name string, value string, code int")
+    dictionary.select("column_name", "value", "code").unionAll(marks) \
+        .write.partitionBy("column_name").parquet(f"{folder}/dictionary")
     out = df
     for c in columns:
-        d = dictionary.filter(F.col("column_name") == c) \
+        d = spark.read.schema("value string, code int").parquet(f"{folder}/dictionary/column_name={c}") \
             .select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"{c}{suffix}"))
-        if small:
-            d = F.broadcast(d)
         out = out.join(d, out[c].cast("string") == d[f"_v_{c}"], "left") \
             .drop(f"_v_{c}") \
             .withColumn(f"{c}{suffix}", F.coalesce(F.col(f"{c}{suffix}"), F.lit(-1)))

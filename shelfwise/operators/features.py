@@ -101,28 +101,33 @@ FEATURE_COLUMNS = [
 def add_features_complete(encoded: DataFrame) -> DataFrame:
     """Alternative feature table over the encoded feed.
 
-    Fractional price change, unrounded cover (0 when the mean is 0 or NULL),
-    and every row holding a NULL in an output column removed -- so each
-    series loses at least its first seven rows.
+    Fractional price change, unrounded cover (0 unless the mean is above 0).
     """
     df = encoded.filter(F.col("date").isNotNull())
     df = df.withColumns(calendar_columns()).withColumns(window_columns())
     mean7 = F.col("rolling_7_day_avg_sales")
     df = df.withColumns({
         "price_change": price_change_fraction(F.col("price"), F.col("_prev_price")),
-        "inventory_cover_days": F.when(mean7.isNull() | (mean7 == 0), F.lit(0.0))
-        .otherwise(F.col("inventory_level") / mean7),
+        "inventory_cover_days": F.when(mean7 > 0, F.col("inventory_level") / mean7)
+        .otherwise(F.lit(0.0)),
     }).drop("_prev_price")
     return df
 
 
-COMPLETE_COLUMNS = ["ingest_seq", "store_id", "product_id", "date", "lag_7_day_sales",
-                    "rolling_7_day_avg_sales", "price_change", "inventory_cover_days",
-                    "units_sold"]
+COMPLETE_FEATURES = [
+    "store_id_encoded", "product_id_encoded", "category_encoded", "region_encoded",
+    "weather_condition_encoded", "seasonality_encoded", "inventory_level", "units_ordered", "price",
+    "discount", "holiday_or_promo_flag", "competitor_price", "day_of_week", "week_of_year", "month",
+    "is_weekend", "lag_1_day_sales", "lag_7_day_sales", "rolling_7_day_avg_sales",
+    "rolling_14_day_avg_sales", "rolling_28_day_avg_sales", "rolling_7_day_inventory", "price_change",
+    "inventory_cover_days",
+]
+COMPLETE_COLUMNS = ["ingest_seq", "store_id", "product_id", "date", *COMPLETE_FEATURES, "units_sold"]
 
 
-def complete_rows(df: DataFrame, columns: list[str] = COMPLETE_COLUMNS) -> DataFrame:
-    return df.dropna(subset=columns)
+def complete_rows(df: DataFrame) -> DataFrame:
+    """Rows without a NULL in any column, so each series loses at least its first seven."""
+    return df.dropna()
 
 
 def latest_per_series(df: DataFrame, order=("date", "ingest_seq")) -> DataFrame:

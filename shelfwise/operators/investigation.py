@@ -63,7 +63,7 @@ TRACE_STEPS = ["get_inventory", "forecast_demand", "calculate_cover", "detect_ri
 
 
 def _json(**cols):
-    return F.to_json(F.struct(*[c.alias(k) for k, c in cols.items()]))
+    return F.to_json(F.struct(*[c.alias(k) for k, c in cols.items()]), {"ignoreNullFields": "false"})
 
 
 def investigation_trace(investigated: DataFrame, as_of: datetime, n: int) -> DataFrame:

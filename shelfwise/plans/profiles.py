@@ -8,7 +8,7 @@ from shelfwise.operators import profiling as pf
 from shelfwise.operators import quality as qa
 from shelfwise.plans.replenishment import cleaned_daily
 from shelfwise.plans.sql_common import CLEANED_CTE, PARSED_DAY_SQL, rnd
-from shelfwise.sources import stage_reuse
+from shelfwise.session import new_run_dir
 from shelfwise.sources.tables import read_input
 
 
@@ -77,8 +77,9 @@ def approx_sales_quantiles(spark, root):
 
 
 def data_quality_report(spark, root, json_path: str | None = None):
-    return qa.quality_report(spark, cleaned_daily(spark, root), json_path=json_path,
-                             materialize=not stage_reuse.enabled(spark))
+    """One-row quality report, also written as one JSON document."""
+    out = json_path or f"{new_run_dir(spark, 'quality_report')}/report"
+    return qa.quality_report(spark, cleaned_daily(spark, root), json_path=out)
 
 
 def invalid_date_count(spark, root):

@@ -23,8 +23,7 @@ from shelfwise.plans.sql_common import (CLEANED_CTE, FEATURES_CTE, LATEST_FORECA
                                         LATEST_RISK_CTE, RISK_CTE, rnd)
 from shelfwise.session import new_run_dir, shared_root
 from shelfwise.sources.schema import CLEANED_DAILY, LATEST_FORECAST
-from shelfwise.sources import stage_reuse
-from shelfwise.sources.tables import read_input, read_stage, table_path, write_stage
+from shelfwise.sources.tables import read_input, read_stage, write_stage
 
 KEY = ["store_id", "product_id"]
 # Batch time used when a caller gives none; ids and request times derive from it.
@@ -33,23 +32,9 @@ DEFAULT_AS_OF = datetime(2024, 1, 1, 0, 0, 0)
 
 # ------------------------------------------------------------ table readers
 
-# Version of the cleaning rules; part of the key of a reused cleaned stage.
-CLEANING_VERSION = "cleaned-1"
-
-
 def cleaned_daily(spark: SparkSession, root: str) -> DataFrame:
-    """The raw feed after standard cleaning.
-
-    With ``shelfwise.reuseStages`` enabled the cleaned table is stored once
-    per input version and read back by every later job.
-    """
-    def build() -> DataFrame:
-        return clean_standard(read_input(spark, root, "store_daily"))
-
-    if stage_reuse.enabled(spark):
-        return stage_reuse.reuse_or_build(spark, "cleaned", [table_path(root, "store_daily")],
-                                          CLEANING_VERSION, CLEANED_DAILY, build)
-    return build()
+    """The raw feed after standard cleaning."""
+    return clean_standard(read_input(spark, root, "store_daily"))
 
 
 def supplied_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +48,7 @@ def feature_rows(spark: SparkSession, root: str, encode: bool = True) -> DataFra
     features), so it is checkpointed once to the shared folder first.
     """
     cleaned = cleaned_daily(spark, root)
-    if encode and not stage_reuse.enabled(spark):
+    if encode:
         shared_root(spark)
         cleaned = cleaned.checkpoint(eager=True)
     return add_features(cleaned, encode=encode)
@@ -83,16 +68,31 @@ def latest_risk_rows(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------- jobs
 
-def build_features(spark: SparkSession, root: str) -> DataFrame:
-    return feature_rows(spark, root).select(FEATURE_COLUMNS)
+def _written(spark: SparkSession, df: DataFrame, job: str, out_path: str | None) -> DataFrame:
+    """Write a job's table, by default to a fresh folder, and read it back."""
+    out = out_path or f"{new_run_dir(spark, job)}/{job}"
+    write_stage(df, out)
+    return read_stage(spark, out, df.schema)
+
+
+def build_features(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Write the main feature table."""
+    return _written(spark, feature_rows(spark, root).select(FEATURE_COLUMNS), "features", out_path)
 
 
-def score_risk(spark: SparkSession, root: str) -> DataFrame:
-    return risk_rows(spark, root).select(RISK_COLUMNS)
+def score_risk(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the risk table, and beside it the number of rows and series without a forecast."""
+    out = out_dir or new_run_dir(spark, "risk")
+    write_stage(risk_rows(spark, root).select(RISK_COLUMNS), f"{out}/risk")
+    write_stage(unmatched_forecast_count(spark, root), f"{out}/unmatched")
+    return spark.read.parquet(f"{out}/risk")
 
 
-def recommend_actions(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return add_recommendations(risk_rows(spark, root), as_of).select(ACTION_COLUMNS)
+def recommend_actions(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
+                      out_path: str | None = None) -> DataFrame:
+    """Write the action table: each risk row with its recommended action."""
+    actions = add_recommendations(risk_rows(spark, root), as_of).select(ACTION_COLUMNS)
+    return _written(spark, actions, "actions", out_path)
 
 
 DAILY_RUN_COLUMNS = ["action_id", "store_id", "product_id", "date", "forecast_7_day_demand",
@@ -178,12 +178,13 @@ def investigate_top_risks(spark: SparkSession, root: str, n: int = 5,
                           trace_dir: str | None = None) -> DataFrame:
     """Flagship: the n series closest to running out, each investigated.
 
-    When ``trace_dir`` is given the step trace of every investigation is
-    written there as Parquet.
+    The step trace of every investigation is written to ``trace_dir``, by
+    default a fresh folder.
     """
-    inv = _investigated_top(spark, root, n, as_of)
-    if trace_dir:
-        write_stage(investigation_trace(inv, as_of, n), trace_dir)
+    out = new_run_dir(spark, "investigations")
+    write_stage(_investigated_top(spark, root, n, as_of), f"{out}/top")
+    inv = spark.read.parquet(f"{out}/top")
+    write_stage(investigation_trace(inv, as_of, n), trace_dir or f"{out}/trace")
     return inv.select("rank", *INVESTIGATION_COLUMNS, "requested_at")
 
 

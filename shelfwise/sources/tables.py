@@ -17,28 +17,21 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Line keys by which a too-coarsely split input is spread over the cluster.
-SPREAD_KEYS = {"store_daily": "ingest_seq"}
-
-
 def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read input table ``name`` from folder ``root`` with its declared schema.
 
     The file's own schema is checked first, so an absent required column
-    fails with a ValueError instead of silently reading as NULL. When the
-    feed's scan yields fewer splits than the cluster runs tasks at once (a
-    file of one row group, say), it is hash-spread on its line key so that
-    the first stage is not a single task; large inputs are left as scanned.
+    fails with a ValueError instead of silently reading as NULL.
     """
     df = spark.read.parquet(table_path(root, name))
     schema = INPUT_SCHEMAS.get(name)
-    df = conform(df, schema, name) if schema is not None else df
-    key = SPREAD_KEYS.get(name)
-    if key is not None:
-        slots = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots:
-            df = df.repartition(slots, key)
-    return df
+    return conform(df, schema, name) if schema is not None else df
+
+
+# CSV stages give back text exactly: white space, quotes, line breaks and empty texts.
+_CSV_STAGE = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"',
+              "nullValue": "\\N", "dateFormat": "yyyy-MM-dd",
+              "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -55,9 +48,7 @@ def write_stage(df: DataFrame, path: str, fmt: str = "parquet",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", True).option("dateFormat", "yyyy-MM-dd") \
-            .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS") \
-            .csv(path)
+        writer.options(quoteAll=True, emptyValue="", **_CSV_STAGE).csv(path)
     else:
         writer.format(fmt).save(path)
 
@@ -74,10 +65,7 @@ def read_stage(spark: SparkSession, path: str, schema: T.StructType,
             return spark.createDataFrame([], schema)
         raise FileNotFoundError(f"stage table not found: {path}")
     if fmt == "csv":
-        df = (spark.read.schema(schema).option("header", True)
-              .option("enforceSchema", False)
-              .option("dateFormat", "yyyy-MM-dd")
-              .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        df = (spark.read.schema(schema).options(multiLine=True, enforceSchema=False, emptyValue="", **_CSV_STAGE)
               .csv(path))
     else:
         df = spark.read.schema(schema).format(fmt).load(path)

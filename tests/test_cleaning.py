@@ -88,3 +88,24 @@ def test_clean_encoded_codes_and_logs(spark):
     assert rows[0]["units_sold_log"] == 0.0 and rows[1]["units_sold_log"] is None
     assert rows[1]["date"] is None
     assert dictionary.filter(F.col("column_name") == "store_id").count() == 3
+
+
+def test_one_far_off_line_number_leaves_ranges_even(spark):
+    from shelfwise.operators.cleaning import order_cuts
+
+    df = spark.range(1000).selectExpr("id as seq", "if(id % 10 = 0, id, null) as a") \
+        .unionAll(spark.createDataFrame([(10**12, None)], "seq long, a long"))
+    cuts = order_cuts(df, "seq", rows_per_range=125)
+    sizes = [sum(lo <= s < hi for s in range(1000)) for lo, hi in zip([-1, *cuts], [*cuts, 10**13])]
+    assert len(cuts) >= 7 and max(sizes) <= 2 * 1000 / len(sizes)
+    got = dict(forward_fill(df, "seq", ["a"], cuts=cuts).collect())
+    assert got == {s: s // 10 * 10 for s in range(1000)} | {10**12: 990}
+
+
+def test_existing_code_columns_are_kept(spark):
+    from shelfwise.operators.cleaning import label_encode
+
+    df = spark.createDataFrame([("b", 7, "x"), ("a", 8, None)], "category string, category_encoded int, region string")
+    coded, _ = label_encode(df, ["category", "region"])
+    assert sorted(tuple(r) for r in coded.select("category", "category_encoded", "region_encoded").collect()) == [
+        ("a", 8, -1), ("b", 7, 0)]

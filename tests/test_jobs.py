@@ -75,14 +75,3 @@ def test_flagship_and_trace_agree(spark, data_dir, out_dir):
         assert out["risk_bucket"] == r["risk_bucket"]
         assert json.loads(steps[5]["output"])["summary"] == r["summary"]
     assert all(c >= 0 for c in covers)
-
-
-def test_reused_cleaned_stage_matches_fresh_cleaning(spark, data_dir):
-    fresh = sorted(tuple(r) for r in replenishment.cleaned_daily(spark, data_dir).collect())
-    spark.conf.set("shelfwise.reuseStages", "true")
-    try:
-        first = sorted(tuple(r) for r in replenishment.cleaned_daily(spark, data_dir).collect())
-        second = sorted(tuple(r) for r in replenishment.cleaned_daily(spark, data_dir).collect())
-    finally:
-        spark.conf.set("shelfwise.reuseStages", "false")
-    assert fresh == first == second

@@ -32,3 +32,14 @@ def test_raw_csv_round_trip(spark, out_dir):
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in raw.collect())
     with pytest.raises(FileNotFoundError):
         read_raw_csv(spark, f"{out_dir}/absent")
+
+
+def test_csv_stage_gives_back_text_exactly(spark, out_dir):
+    from shelfwise.sources.schema import schema_of
+    from shelfwise.sources.tables import read_stage, write_stage
+
+    rows = [(1, "Electronics "), (2, 'two\nlines, "quoted"'), (3, ""), (4, None), (5, "back\\slash"), (6, " \t")]
+    schema = schema_of("id bigint, text string")
+    write_stage(spark.createDataFrame(rows, schema), f"{out_dir}/stage", "csv")
+    back = read_stage(spark, f"{out_dir}/stage", schema, "csv")
+    assert sorted(tuple(r) for r in back.collect()) == rows
