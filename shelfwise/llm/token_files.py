@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.text_windows import pieces
+from shelfwise.llm.text_windows import Words, hash_spans, pieces, text_buffers, words_of
 from shelfwise.llm.word_cache import WordCache
 from shelfwise.session import shuffle_partitions
 
@@ -62,10 +62,30 @@ class Encoder:
         changes = [x["type"] for x in (steps.get("normalizer") or {}).get("normalizers", [])]
         by_word = (splits[0].get("pattern") == {"Regex": _BY_WORD} and splits[0].get("behavior") == "Removed"
                    and changes == ["NFC", "Replace", "Lowercase"])
-        self.words = WordCache(self._word) if by_word else None
+        self.words = WordCache(self._word, self.split) if by_word else None
         self.letters = _byte_letters()
         self.after: dict[str, list[int]] = {"": []}
 
+    @staticmethod
+    def split(texts: pa.Array) -> Words:
+        """Words, and apart from them a full stop or comma at the end of one, with A-Z as a-z.
+
+        Words with ``<`` keep their case, as they may hold the name of a special token.
+        """
+        words = words_of(texts, lower=True)
+        data, offsets = text_buffers(texts)
+        last = data[words.ends - 1]
+        before = data[np.maximum(words.ends - 2, 0)] | 32
+        cut = ((last == 44) | (last == 46)) & (words.ends - words.starts > 1) & (before >= 97) & (before <= 122)
+        marks = words.ends[cut] - 1
+        starts = np.sort(np.concatenate((words.starts, marks)))
+        ends = np.sort(np.concatenate((words.ends, marks)))
+        hashes = hash_spans(data, starts, ends, lower=True)
+        if (data == 60).any():
+            seen = np.concatenate(([0], np.cumsum(data == 60)))
+            hashes = np.where(seen[ends] > seen[starts], hash_spans(data, starts, ends) + np.uint64(1), hashes)
+        return Words(hashes, np.searchsorted(starts, offsets), starts, ends)
+
     def _word(self, word: str) -> list[int]:
         plain = _PLAIN_WORD.fullmatch(word.lower())
         if not plain or not unicodedata.is_normalized("NFC", word):
@@ -76,6 +96,10 @@ class Encoder:
         core = "".join(self.letters[b] for b in core.encode())
         return [t.id for t in self.tokenizer.model.tokenize(core)] + self.after[marks]
 
+    def frequencies(self, texts: pa.Array) -> np.ndarray:
+        """How often each id occurs in the texts."""
+        return self.words.frequencies(texts) if self.words else np.bincount(self.ids(texts)[0])
+
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row, number of ids of each text); null texts are empty."""
         if self.words:
@@ -103,9 +127,9 @@ def _count_ids(definition: str, end_id: int):
         for batch in batches:
             counts[end_id] += batch.num_rows
             for piece in pieces(batch, "text"):
-                own = np.bincount(encoder.ids(piece.column("text"))[0], minlength=len(counts))
-                own[:len(counts)] += counts
-                counts = own
+                own = encoder.frequencies(piece.column("text"))
+                counts = np.pad(counts, (0, max(0, len(own) - len(counts))))
+                counts[:len(own)] += own
         ids = np.flatnonzero(counts)
         yield pa.record_batch({"id": ids, "n": counts[ids]})
     return count

@@ -16,7 +16,7 @@ import pyarrow as pa
 from shelfwise.llm.text_windows import Words, text_buffers, words_of
 
 #: Words remembered by a worker; beyond that it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 700_000
 _COUNT_BITS = 32
 
 
@@ -31,14 +31,12 @@ class WordCache:
         self.known: dict[int, int] = {}
         self.flat = array("I")
 
-    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """(ids of all texts in a row, number of ids of each text)."""
-        words = self.split(texts)
+    def _places(self, texts: pa.Array, words: Words, keys: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(first of its ids in ``flat``, number of ids) of each distinct word; ``at`` is one place of it."""
         if len(self.known) > REMEMBERED:
             self.forget()
         data, _ = text_buffers(texts)
         data = data.tobytes()
-        keys, at, spot = np.unique(words.hashes, return_index=True, return_inverse=True)
         places = np.empty(len(keys), np.int64)
         for i, key in enumerate(keys.tolist()):
             place = self.known.get(key)
@@ -47,9 +45,24 @@ class WordCache:
                 place = self.known[key] = len(self.flat) << _COUNT_BITS | len(own)
                 self.flat.extend(own)
             places[i] = place
-        counts = (places & ((1 << _COUNT_BITS) - 1))[spot]
+        return places >> _COUNT_BITS, places & ((1 << _COUNT_BITS) - 1)
+
+    def _gather(self, start: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         total = np.concatenate(([0], np.cumsum(counts)))
-        start = (places >> _COUNT_BITS)[spot]
-        flat = np.array(self.flat, np.uint32)
-        ids = flat[np.repeat(start - total[:-1], counts) + np.arange(total[-1])]
+        flat = np.frombuffer(self.flat, np.uint32) if len(self.flat) else np.empty(0, np.uint32)
+        return flat[np.repeat(start - total[:-1], counts) + np.arange(total[-1])], total
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all texts in a row, number of ids of each text)."""
+        words = self.split(texts)
+        keys, at, spot = np.unique(words.hashes, return_index=True, return_inverse=True)
+        start, counts = self._places(texts, words, keys, at)
+        ids, total = self._gather(start[spot], counts[spot])
         return ids, np.diff(total[words.first])
+
+    def frequencies(self, texts: pa.Array) -> np.ndarray:
+        """How often each id occurs in the texts."""
+        words = self.split(texts)
+        keys, at, times = np.unique(words.hashes, return_index=True, return_counts=True)
+        start, counts = self._places(texts, words, keys, at)
+        return np.bincount(self._gather(start, counts)[0], np.repeat(times, counts)).astype(np.int64)
