@@ -90,12 +90,8 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bo
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
-def words_of(texts: pa.Array, lower: bool = False, between: np.ndarray = _SPACE) -> Words:
-    """Hash every word of ``texts``; ``lower`` reads A-Z as a-z.
-
-    ``between`` tells for each byte value whether it stands between words.
-    """
-    data, offsets = text_buffers(texts)
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """(starts, ends) of the words in ``text_buffers``; ``between`` marks the bytes that part words."""
     solid = ~between[data]
     edge = np.zeros(len(data) + 1, bool)  # a text begins here
     edge[offsets] = True
@@ -103,6 +99,16 @@ def words_of(texts: pa.Array, lower: bool = False, between: np.ndarray = _SPACE)
     after = np.concatenate((solid[1:], [False])) if len(data) else solid
     starts = np.flatnonzero(solid & (~before | edge[:-1]))
     ends = np.flatnonzero(solid & (~after | edge[1:])) + 1
+    return starts, ends
+
+
+def words_of(texts: pa.Array, lower: bool = False, between: np.ndarray = _SPACE) -> Words:
+    """Hash every word of ``texts``; ``lower`` reads A-Z as a-z.
+
+    ``between`` tells for each byte value whether it stands between words.
+    """
+    data, offsets = text_buffers(texts)
+    starts, ends = word_spans(data, offsets, between)
     return Words(hash_spans(data, starts, ends, lower), np.searchsorted(starts, offsets), starts, ends)
 
 

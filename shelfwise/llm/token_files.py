@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.text_windows import Words, hash_spans, pieces, text_buffers, words_of
+from shelfwise.llm.text_windows import Words, hash_spans, pieces, text_buffers, word_spans
 from shelfwise.llm.word_cache import WordCache
 from shelfwise.session import shuffle_partitions
 
@@ -72,14 +72,13 @@ class Encoder:
 
         Words with ``<`` keep their case, as they may hold the name of a special token.
         """
-        words = words_of(texts, lower=True)
         data, offsets = text_buffers(texts)
-        last = data[words.ends - 1]
-        before = data[np.maximum(words.ends - 2, 0)] | 32
-        cut = ((last == 44) | (last == 46)) & (words.ends - words.starts > 1) & (before >= 97) & (before <= 122)
-        marks = words.ends[cut] - 1
-        starts = np.sort(np.concatenate((words.starts, marks)))
-        ends = np.sort(np.concatenate((words.ends, marks)))
+        starts, ends = word_spans(data, offsets)
+        last = data[ends - 1]
+        before = data[np.maximum(ends - 2, 0)] | 32
+        cut = ((last == 44) | (last == 46)) & (ends - starts > 1) & (before >= 97) & (before <= 122)
+        marks = ends[cut] - 1
+        starts, ends = (np.sort(np.concatenate((x, marks)), kind="stable") for x in (starts, ends))
         hashes = hash_spans(data, starts, ends, lower=True)
         if (data == 60).any():
             seen = np.concatenate(([0], np.cumsum(data == 60)))
