@@ -1,10 +1,9 @@
 """Merge re-sent corrections into a daily table keyed by store, product and date.
 
-The daily table is stored partitioned by month (or by day). A merge reads
-only the partitions a batch touches (partition pruning), keeps the highest
-feed line per key, and replaces just those partitions (dynamic partition
-overwrite). Because "highest
-line wins" is associative and idempotent, merging the feed at once or in any
+The daily table is stored partitioned by date. A merge reads only the days a
+batch touches (partition pruning), keeps the highest feed line per key, and
+replaces just those days (dynamic partition overwrite). Because "highest line
+wins" is associative and idempotent, merging the feed at once or in any
 sequence of batches gives the same table, and re-merging a batch changes
 nothing.
 """
@@ -42,52 +41,36 @@ def latest_line_per_key(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*DAILY_KEY).agg(pick.alias("_l")).select(*DAILY_KEY, "_l.*")
 
 
-def _partition_value(granularity: str):
-    return F.trunc("date", "month") if granularity == "month" else F.col("date")
+def merge_batch(spark: SparkSession, batch: DataFrame, table_path: str, staging_path: str) -> list:
+    """Upsert ``batch`` (already valid lines) into the table partitioned by date.
 
-
-def merge_batch(spark: SparkSession, batch: DataFrame, table_path: str, staging_path: str,
-                granularity: str = "month") -> list:
-    """Upsert ``batch`` (already valid lines) into the table partitioned by month or day.
-
-    Only the partitions the batch touches are read and replaced. Returns
-    those partition values (a list bounded by the days the batch covers).
+    Only the days that the batch touches are read and replaced; they are
+    returned. The merged days are staged first. A merge that was interrupted
+    can be repeated with the same ``staging_path``: a finished staging is used
+    again, so nothing is lost even if the table's days were half replaced.
     """
-    part = "month" if granularity == "month" else "day"
-    batch = batch.withColumn(part, _partition_value(granularity))
-    touched = [r[0] for r in batch.select(part).distinct().collect()]
-    if not touched:
-        return touched
+    days = [r[0] for r in batch.select("date").distinct().collect()]
+    if not days:
+        return days
     if not _exists(spark, table_path):
         # First merge: nothing to combine with, so the table is written directly.
-        first = latest_line_per_key(batch.drop(part)).withColumn(part, _partition_value(granularity))
-        first.sortWithinPartitions("date") \
-            .write.partitionBy(part).parquet(table_path)
-        return touched
-    current = spark.read.parquet(table_path).filter(F.col(part).isin(touched))
-    combined = current.unionByName(batch)
-    merged = latest_line_per_key(combined.drop(part)).withColumn(part, _partition_value(granularity))
-    merged.sortWithinPartitions("date") \
-        .write.mode("overwrite").partitionBy(part).parquet(staging_path)
-    replace_partitions(spark, spark.read.parquet(staging_path), table_path, part)
-    return touched
-
-
-def replace_partitions(spark: SparkSession, df: DataFrame, table_path: str, part: str) -> None:
-    """Overwrite only the partitions of ``table_path`` that ``df`` holds.
-
-    Rows are clustered by the partition column first, so each partition is
-    written as one file per write rather than one per task; within a file
-    rows keep the order they arrive in (callers sort by date, which keeps
-    Parquet row-group statistics tight for date filters).
-    """
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.sortWithinPartitions(*[c for c in ("date",) if c in df.columns]) \
-            .write.mode("overwrite").partitionBy(part).parquet(table_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        write_days(latest_line_per_key(batch), table_path)
+        return days
+    if not _exists(spark, f"{staging_path}/_SUCCESS"):
+        current = spark.read.schema(batch.schema).parquet(table_path).filter(F.col("date").isin(days))
+        write_days(latest_line_per_key(current.unionByName(batch)), staging_path)
+    replace_partitions(spark.read.schema(batch.schema).parquet(staging_path), table_path, "date")
+    return days
+
+
+def write_days(df: DataFrame, path: str) -> None:
+    """Write rows by date; small days get one file, large ones are split over tasks."""
+    df.hint("rebalance", F.col("date")).write.mode("overwrite").partitionBy("date").parquet(path)
+
+
+def replace_partitions(df: DataFrame, table_path: str, part: str) -> None:
+    """Overwrite only the partitions of ``table_path`` that ``df`` holds."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(table_path)
 
 
 def read_daily(spark: SparkSession, table_path: str) -> DataFrame:

@@ -16,15 +16,21 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import parse_day, strip_ws
 from shelfwise.operators.upsert import merge_batch, replace_partitions
-from shelfwise.sources.schema import STORE_DAILY
-from shelfwise.sources.tables import _exists
-
-CLEAN_STREAM_COLUMNS = ["ingest_seq", "date", "store_id", "product_id", "inventory_level",
-                        "units_sold", "price", "received_at"]
-ALERT_COLUMNS = ["ingest_seq", "store_id", "product_id", "date", "units_sold", "inventory_level",
-                 "shortfall", "received_at"]
-SNAPSHOT_COLUMNS = ["store_id", "product_id", "date", "ingest_seq", "inventory_level",
-                    "units_sold", "price"]
+from shelfwise.sources.schema import STORE_DAILY, schema_of
+from shelfwise.sources.tables import _exists, read_stage
+
+# Sinks are always read with these schemas: a first write that was interrupted
+# leaves a folder without data, from which no schema could be inferred.
+CLEAN_LINES = schema_of(
+    "ingest_seq bigint, date date, store_id string, product_id string, inventory_level bigint, "
+    "units_sold bigint, price double, received_at timestamp_ntz")
+ALERTS = schema_of(
+    "ingest_seq bigint, store_id string, product_id string, date date, units_sold bigint, "
+    "inventory_level bigint, shortfall bigint, received_at timestamp_ntz")
+REVENUE = schema_of("store_id string, date date, units bigint, revenue double")
+SNAPSHOT = schema_of(
+    "store_id string, product_id string, date date, ingest_seq bigint, inventory_level bigint, "
+    "units_sold bigint, price double")
 
 
 def read_feed_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -47,15 +53,16 @@ def valid_lines(feed: DataFrame) -> DataFrame:
 def append_new_lines(spark: SparkSession, batch: DataFrame, sink_path: str,
                      key: str = "ingest_seq") -> None:
     """Append the batch's lines whose ``key`` is not yet in the sink (one copy each)."""
-    rows = batch.dropDuplicates([key])
+    rows = batch.dropDuplicates([key]).persist()
     bounds = rows.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    if bounds["lo"] is None:
-        return
-    if _exists(spark, sink_path):
-        seen = spark.read.parquet(sink_path).select(key) \
-            .filter(F.col(key).between(bounds["lo"], bounds["hi"]))
-        rows = rows.join(seen, key, "left_anti")
-    rows.write.mode("append").parquet(sink_path)
+    if bounds["lo"] is not None:
+        new = rows
+        if _exists(spark, sink_path):
+            seen = spark.read.schema(batch.schema).parquet(sink_path).select(key) \
+                .filter(F.col(key).between(bounds["lo"], bounds["hi"]))
+            new = rows.join(seen, key, "left_anti")
+        new.write.mode("append").parquet(sink_path)
+    rows.unpersist()
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, name: str):
@@ -68,7 +75,7 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, nam
 def clean_feed_stream(spark: SparkSession, feed: DataFrame, sink_path: str, checkpoint: str,
                       available_now: bool = True):
     """Append valid, de-duplicated lines to the cleaned table; returns the StreamingQuery."""
-    lines = valid_lines(feed).select(CLEAN_STREAM_COLUMNS)
+    lines = valid_lines(feed).select(CLEAN_LINES.fieldNames())
     return _start(lines, lambda df, _id: append_new_lines(spark, df, sink_path), checkpoint,
                   available_now, "clean_feed")
 
@@ -77,51 +84,40 @@ def stockout_alert_stream(spark: SparkSession, feed: DataFrame, sink_path: str,
                           available_now: bool = True):
     """Append one alert per line whose sales exceeded opening stock."""
     alerts = valid_lines(feed).filter(F.col("units_sold") > F.col("inventory_level")) \
-        .withColumn("shortfall", F.col("units_sold") - F.col("inventory_level")).select(ALERT_COLUMNS)
+        .withColumn("shortfall", F.col("units_sold") - F.col("inventory_level")).select(ALERTS.fieldNames())
     return _start(alerts, lambda df, _id: append_new_lines(spark, df, sink_path), checkpoint,
                   available_now, "stockout_alerts")
 
 
 def _revenue_batch(spark: SparkSession, batch: DataFrame, lines_path: str, results_path: str,
-                   staging_root: str, batch_id: int) -> None:
-    """Merge accepted lines by (store, product, date), then refresh revenue of touched days.
+                   staging_path: str) -> None:
+    """Merge accepted lines by (store, product, date), then recount the touched days.
 
-    Both tables are partitioned by month and written sorted by date, so the
-    recount reads only the touched months; the batch's days (at most one
-    row per calendar day) are broadcast to pick the lines to recount and the
-    results to keep.
+    Both tables are partitioned by date, so only the days of the batch are
+    read and replaced, each of them whole.
     """
     batch = batch.persist()
-    days = F.broadcast(batch.select("date").distinct())
-    months = merge_batch(spark, batch, lines_path, f"{staging_root}/lines_{batch_id}")
-    if not months:
-        batch.unpersist()
+    days = merge_batch(spark, batch, lines_path, staging_path)
+    batch.unpersist()
+    if not days:
         return
-    lines = spark.read.parquet(lines_path).filter(F.col("month").isin(months)) \
-        .join(days, "date", "left_semi")
-    fresh = lines.groupBy("store_id", "date").agg(
+    lines = spark.read.schema(batch.schema).parquet(lines_path).filter(F.col("date").isin(days))
+    revenue = lines.groupBy("store_id", "date").agg(
         F.sum("units_sold").cast("long").alias("units"),
-        F.sum(F.col("units_sold") * F.col("price")).alias("revenue")) \
-        .withColumn("month", F.trunc("date", "month"))
-    if _exists(spark, results_path):
-        kept = spark.read.parquet(results_path).filter(F.col("month").isin(months)) \
-            .join(days, "date", "left_anti")
-        fresh = kept.unionByName(fresh)
-    staged = f"{staging_root}/revenue_{batch_id}"
-    fresh.write.mode("overwrite").partitionBy("month").parquet(staged)
-    batch.unpersist()
-    replace_partitions(spark, spark.read.parquet(staged), results_path, "month")
+        F.sum(F.col("units_sold") * F.col("price")).alias("revenue"))
+    replace_partitions(revenue.hint("rebalance", F.col("date")), results_path, "date")
 
 
 def daily_revenue_stream(spark: SparkSession, feed: DataFrame, lines_path: str, results_path: str,
-                         staging_root: str, checkpoint: str, late_days: int = 3,
+                         checkpoint: str, late_days: int = 3,
                          available_now: bool = True):
     """Units and revenue per store and day from lines received before day + ``late_days``.
 
     Lateness is judged on ``received_at`` against the business day, never on
     arrival order, so the result is the same for any batching. Corrections
     (a higher line number for the same store, product and day) replace the
-    earlier line before revenue is summed.
+    earlier line before revenue is summed. Merged days are staged below the
+    checkpoint, so a batch that is repeated after a stop finds its own.
     """
     accepted = valid_lines(feed).filter(
         F.col("price").isNotNull()
@@ -129,33 +125,36 @@ def daily_revenue_stream(spark: SparkSession, feed: DataFrame, lines_path: str,
     ).select("store_id", "product_id", "date", "ingest_seq", "received_at", "inventory_level",
              "units_sold", "units_ordered", "price", "holiday_or_promo_flag")
     return _start(accepted, lambda df, i: _revenue_batch(spark, df, lines_path, results_path,
-                                                         staging_root, i),
+                                                         f"{checkpoint}/staged/{i}"),
                   checkpoint, available_now, "daily_revenue")
 
 
 def read_revenue(spark: SparkSession, results_path: str) -> DataFrame:
-    return spark.read.parquet(results_path).select("store_id", "date", "units", "revenue")
+    return read_stage(spark, results_path, REVENUE, missing_ok=True)
 
 
 def _snapshot_batch(spark: SparkSession, updates: DataFrame, snapshot_path: str,
-                    staging_root: str, batch_id: int, buckets: int) -> None:
-    """Replace the snapshot rows of the updated series (bucketed by key hash)."""
+                    staging_path: str, buckets: int) -> None:
+    """Replace the snapshot rows of the updated series (bucketed by key hash).
+
+    As in ``merge_batch``, a finished staging is used again when the batch is repeated.
+    """
     updates = updates.withColumn("bucket", F.pmod(F.xxhash64("store_id", "product_id"), F.lit(buckets)))
     touched = [r[0] for r in updates.select("bucket").distinct().collect()]
     if not touched:
         return
-    merged = updates
-    if _exists(spark, snapshot_path):
-        current = spark.read.parquet(snapshot_path).filter(F.col("bucket").isin(touched))
-        merged = current.join(updates.select("store_id", "product_id"), ["store_id", "product_id"],
-                              "left_anti").unionByName(updates)
-    staged = f"{staging_root}/snapshot_{batch_id}"
-    merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(staged)
-    replace_partitions(spark, spark.read.parquet(staged), snapshot_path, "bucket")
+    if not _exists(spark, f"{staging_path}/_SUCCESS"):
+        merged = updates
+        if _exists(spark, snapshot_path):
+            current = spark.read.schema(updates.schema).parquet(snapshot_path).filter(F.col("bucket").isin(touched))
+            merged = current.join(updates.select("store_id", "product_id"), ["store_id", "product_id"],
+                                  "left_anti").unionByName(updates)
+        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging_path)
+    replace_partitions(spark.read.schema(updates.schema).parquet(staging_path), snapshot_path, "bucket")
 
 
 def latest_snapshot_stream(spark: SparkSession, feed: DataFrame, snapshot_path: str,
-                           staging_root: str, checkpoint: str, buckets: int = 64,
+                           checkpoint: str, buckets: int = 64,
                            available_now: bool = True):
     """Keep the newest line (date, then line number) per series in a snapshot table.
 
@@ -169,11 +168,11 @@ def latest_snapshot_stream(spark: SparkSession, feed: DataFrame, snapshot_path:
         F.max_by(F.struct("date", "ingest_seq", "inventory_level", "units_sold", "price"),
                  F.struct("date", "ingest_seq")).alias("s")).select("store_id", "product_id", "s.*")
     writer = best.writeStream.outputMode("update").foreachBatch(
-        lambda df, i: _snapshot_batch(spark, df, snapshot_path, staging_root, i, buckets)) \
+        lambda df, i: _snapshot_batch(spark, df, snapshot_path, f"{checkpoint}/staged/{i}", buckets)) \
         .option("checkpointLocation", checkpoint).queryName("latest_snapshot")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def read_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
-    return spark.read.parquet(snapshot_path).select(SNAPSHOT_COLUMNS)
+    return read_stage(spark, snapshot_path, SNAPSHOT, missing_ok=True)

@@ -1,3 +1,4 @@
+import os
 import random
 from datetime import datetime
 
@@ -44,3 +45,19 @@ def test_upsert_batches_equal_one_merge_and_rerun_is_noop(spark, out_dir):
     steps = sorted(tuple(r) for r in read_daily(spark, f"{out_dir}/steps").collect())
     assert steps == once
     assert isinstance(once[0][4], datetime)
+
+
+def test_one_correction_rewrites_only_its_day_and_an_interrupted_merge_repeats(spark, out_dir):
+    table = f"{out_dir}/daily"
+    lines = correction_lines(_corrections(spark))
+    merge_batch(spark, lines, table, f"{out_dir}/s0")
+    before = {d: sorted(os.listdir(f"{table}/{d}")) for d in os.listdir(table) if d.startswith("date=")}
+    fix = correction_lines(feed(spark, [feed_row(9, "2024-01-02", units=60)]))
+    merge_batch(spark, fix, table, f"{out_dir}/s1")
+    after = {d: sorted(os.listdir(f"{table}/{d}")) for d in os.listdir(table) if d.startswith("date=")}
+    assert [d for d in sorted(after) if after[d] != before[d]] == ["date=2024-01-02"]
+    merged = sorted(tuple(r) for r in read_daily(spark, table).collect())
+    # The merge stopped after it had dropped the old day: its staged rows bring the day back.
+    os.rename(f"{table}/date=2024-01-02", f"{out_dir}/lost")
+    merge_batch(spark, fix, table, f"{out_dir}/s1")
+    assert sorted(tuple(r) for r in read_daily(spark, table).collect()) == merged

@@ -4,6 +4,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from shelfwise.operators.upsert import correction_lines, latest_line_per_key
+from shelfwise.sources.tables import read_stage
 from shelfwise.streaming import feed_streams as fs
 from tests.helpers import feed, feed_row
 
@@ -60,14 +61,14 @@ def test_clean_and_alert_streams_survive_restart(spark, out_dir):
 
 def test_revenue_and_snapshot_streams(spark, out_dir):
     batches = _run(spark, out_dir, lambda f: fs.daily_revenue_stream(
-        spark, f, f"{out_dir}/lines", f"{out_dir}/rev", f"{out_dir}/stg", f"{out_dir}/ck"))
+        spark, f, f"{out_dir}/lines", f"{out_dir}/rev", f"{out_dir}/ck"))
     rev = {(r["store_id"], r["date"].isoformat()): (r["units"], r["revenue"])
            for r in fs.read_revenue(spark, f"{out_dir}/rev").collect()}
     # Line 3 corrects line 1; line 4 arrived 8 days late and is not accepted.
     assert rev == {("S00001", "2024-01-01"): (9, 9 * 9.99), ("S00001", "2023-12-31"): (9, 9 * 9.99)}
     out2 = out_dir + "/snap"
     _run(spark, out2, lambda f: fs.latest_snapshot_stream(
-        spark, f, f"{out2}/snap", f"{out2}/stg", f"{out2}/ck", buckets=4))
+        spark, f, f"{out2}/snap", f"{out2}/ck", buckets=4))
     snap = {(r["store_id"], r["product_id"]): r["ingest_seq"]
             for r in fs.read_snapshot(spark, f"{out2}/snap").collect()}
     assert snap == {("S00001", "P000001"): 4, ("S00001", "P2"): 2}
@@ -75,3 +76,22 @@ def test_revenue_and_snapshot_streams(spark, out_dir):
     raw = feed(spark, [r for b in batches for r in b])
     batch = latest_line_per_key(correction_lines(raw))
     assert batch.filter(F.col("date") == "2024-01-01").count() == 2
+
+
+def test_streams_start_over_an_interrupted_first_write(spark, out_dir):
+    for sink in ("clean", "alerts", "lines", "rev", "snap"):
+        os.makedirs(f"{out_dir}/{sink}/_temporary/0")
+    _write_batches(spark, f"{out_dir}/src", _lines())
+
+    def run(start, *paths):
+        start(spark, fs.read_feed_stream(spark, f"{out_dir}/src/*", files_per_batch=1),
+              *[f"{out_dir}/{p}" for p in paths]).awaitTermination()
+
+    run(fs.clean_feed_stream, "clean", "ck1")
+    run(fs.stockout_alert_stream, "alerts", "ck2")
+    run(fs.daily_revenue_stream, "lines", "rev", "ck3")
+    run(fs.latest_snapshot_stream, "snap", "ck4")
+    assert read_stage(spark, f"{out_dir}/clean", fs.CLEAN_LINES).count() == 5
+    assert read_stage(spark, f"{out_dir}/alerts", fs.ALERTS).count() == 2
+    assert sorted(r["units"] for r in fs.read_revenue(spark, f"{out_dir}/rev").collect()) == [9, 9]
+    assert fs.read_snapshot(spark, f"{out_dir}/snap").count() == 2
