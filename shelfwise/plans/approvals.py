@@ -1,27 +1,36 @@
-"""Approval jobs: record decisions in the ledger, read it back, approval rates."""
+"""Approval jobs: record decisions in the ledger, read it back, rates and outcomes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import ledger as lg
+from shelfwise.operators.outcomes import approval_outcomes as outcomes
+from shelfwise.plans.replenishment import cleaned_daily
+from shelfwise.plans.sql_common import CLEANED_CTE, rnd
 from shelfwise.session import new_run_dir
 from shelfwise.sources.tables import read_input, table_path, write_stage
 
 
-def record_approvals(spark: SparkSession, root: str, ledger_path: str | None = None) -> DataFrame:
+def record_approvals(spark: SparkSession, root: str, ledger_path: str | None = None,
+                     actions: DataFrame | None = None) -> DataFrame:
     """Apply the decisions table to the ledger and return the whole ledger afterwards.
 
-    Without ``ledger_path`` a fresh ledger is seeded from the stored ledger
+    With ``actions`` the new rows carry the action and quantity that were shown. Without ``ledger_path`` a fresh ledger is seeded from the stored ledger
     table; an existing ``ledger_path`` is appended to in place.
     """
     if ledger_path is None:
         ledger_path = new_run_dir(spark, "ledger") + "/approval_ledger"
         write_stage(read_input(spark, root, "approval_ledger"), ledger_path)
-    lg.append_decisions(spark, read_input(spark, root, "action_decisions"), ledger_path)
+    lg.append_decisions(spark, read_input(spark, root, "action_decisions"), ledger_path, actions)
     return lg.read_ledger(spark, ledger_path)
 
 
+def ledger_with_actions(spark: SparkSession, root: str, ledger_path: str | None = None) -> DataFrame:
+    """Record decisions together with the action and quantity that the approver was shown."""
+    return record_approvals(spark, root, ledger_path, spark.read.parquet(table_path(root, "shown_actions")))
+
+
 def approval_history(spark: SparkSession, root: str) -> DataFrame:
     """Every stored ledger row, or an empty nine-column table without a ledger."""
     return lg.read_ledger(spark, table_path(root, "approval_ledger"))
@@ -31,6 +40,11 @@ def approval_rates(spark: SparkSession, root: str) -> DataFrame:
     return lg.approval_rates(approval_history(spark, root))
 
 
+def approval_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Stock-out days of the series before and after each decision, per action and outcome."""
+    return outcomes(approval_history(spark, root), cleaned_daily(spark, root))
+
+
 # ---------------------------------------------------------------- DuckDB SQL
 
 APPROVAL_HISTORY_SQL = (
@@ -54,3 +68,23 @@ APPROVAL_RATES_SQL = (
     "count(DISTINCT action_id) AS actions, CAST(coalesce(sum(recommended_quantity) FILTER (WHERE approval_status = "
     "'approved'), 0) AS BIGINT) AS units_approved FROM (SELECT DISTINCT * FROM approval_ledger) "
     "GROUP BY approved_by, recommended_action")
+
+LEDGER_WITH_ACTIONS_SQL = RECORD_APPROVALS_SQL.replace(
+    "SELECT * FROM d WHERE", "SELECT d.* REPLACE (a.recommended_action AS recommended_action, a.recommended_quantity "
+    "AS recommended_quantity) FROM d LEFT JOIN shown_actions a ON a.action_id = d.action_id WHERE")
+
+APPROVAL_OUTCOMES_SQL = "WITH " + CLEANED_CTE + (
+    ", days AS (SELECT store_id, product_id, date, units_sold > inventory_level AS stockout FROM cleaned WHERE date "
+    "IS NOT NULL QUALIFY row_number() OVER (PARTITION BY store_id, product_id, date ORDER BY ingest_seq DESC) = 1), "
+    "decided AS (SELECT row_number() OVER () AS id, recommended_action, approval_status, "
+    "regexp_replace(store_id, '^\\s+|\\s+$', '', 'g') AS store_id, "
+    "regexp_replace(product_id, '^\\s+|\\s+$', '', 'g') AS product_id, CAST(approval_timestamp AS DATE) AS d "
+    "FROM (SELECT DISTINCT * FROM approval_ledger)), "
+    "seen AS (SELECT c.*, s.stockout, s.date < c.d AS before, s.date IS NOT NULL AS hit FROM decided c LEFT JOIN days s "
+    "ON c.store_id = s.store_id AND c.product_id = s.product_id AND abs(s.date - c.d) BETWEEN 1 AND 7), "
+    "n AS (SELECT recommended_action, approval_status, count(DISTINCT id) AS decisions, "
+    "count(*) FILTER (WHERE hit AND before) AS days_before, count(*) FILTER (WHERE stockout AND before) AS stockouts_before, "
+    "count(*) FILTER (WHERE hit AND NOT before) AS days_after, count(*) FILTER (WHERE stockout AND NOT before) AS "
+    "stockouts_after FROM seen GROUP BY ALL) SELECT recommended_action, approval_status, decisions, days_before, "
+    "stockouts_before, " + rnd("stockouts_before / nullif(days_before, 0)", 4) + " AS rate_before, days_after, "
+    "stockouts_after, " + rnd("stockouts_after / nullif(days_after, 0)", 4) + " AS rate_after FROM n")

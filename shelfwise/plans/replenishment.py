@@ -11,13 +11,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions import half_even
+from shelfwise.functions import INF, half_even, strip_ws
 from shelfwise.operators.actions import (ACTION_COLUMNS, EXPLANATION_TEMPLATE, add_recommendations,
-                                         buffered_action_plan, explanation)
+                                         buffered_action_plan, explanation, recommended_action)
 from shelfwise.operators.cleaning import clean_standard
 from shelfwise.operators.features import FEATURE_COLUMNS, add_features, latest_per_series
 from shelfwise.operators.forecasts import latest_supplied_forecast, unmatched_forecast_counts
-from shelfwise.operators.investigation import investigate, investigation_trace
+from shelfwise.operators.investigation import NOT_AVAILABLE, investigate, investigation_trace
 from shelfwise.operators.risk import RISK_COLUMNS, add_risk_columns, attach_forecast
 from shelfwise.plans.sql_common import (CLEANED_CTE, FEATURES_CTE, LATEST_FORECAST_CTE,
                                         LATEST_RISK_CTE, RISK_CTE, rnd)
@@ -202,7 +202,6 @@ def investigate_keys(spark: SparkSession, root: str, as_of: datetime = DEFAULT_A
     'not_available'.
     """
     runs = read_input(spark, root, "forecast_runs")
-    from shelfwise.functions import strip_ws
     keys = runs.select(strip_ws("store_id").alias("store_id"),
                        strip_ws("product_id").alias("product_id")).distinct()
     latest = latest_per_series(feature_rows(spark, root, encode=False)).select(
@@ -219,6 +218,38 @@ def investigate_keys(spark: SparkSession, root: str, as_of: datetime = DEFAULT_A
     return investigate(pairs, as_of).select(cols)
 
 
+def investigate_keys_in_context(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Investigate every pair named by the forecast runs as the risk table rates it.
+
+    Category thresholds and promotions count, so bucket and action agree with
+    the daily run. Pairs without feed rows have no stock, hence endless cover.
+    """
+    runs = read_input(spark, root, "forecast_runs")
+    keys = runs.select(strip_ws("store_id").alias("store_id"),
+                       strip_ws("product_id").alias("product_id")).distinct()
+    risk = latest_risk_rows(spark, root).select(
+        *KEY, F.lit(True).alias("has_history"), "category", "holiday_or_promo_flag", "inventory_level",
+        "rolling_7_day_avg_sales", "inventory_cover_days", "risk_bucket", "stock_out_risk")
+    forecast = latest_supplied_forecast(runs).select(*KEY, "forecast_7_day_demand", "model_used")
+    demand = F.coalesce(F.col("forecast_7_day_demand"), F.lit(0.0))
+    pairs = keys.join(risk, KEY, "left").join(forecast, KEY, "left").withColumns({
+        "has_history": F.coalesce("has_history", F.lit(False)),
+        "current_inventory": F.coalesce(F.col("inventory_level"), F.lit(0).cast("long")),
+        "avg_daily_sales": half_even(F.coalesce(F.col("rolling_7_day_avg_sales"), F.lit(0.0)), 2),
+        "model_used": F.when(F.col("forecast_7_day_demand").isNull(), F.lit(NOT_AVAILABLE))
+        .otherwise(F.col("model_used")),
+        "forecast_7_day_demand": demand,
+        "inventory_cover_days": F.coalesce(F.col("inventory_cover_days"), F.lit(INF)),
+        "risk_bucket": F.coalesce(F.col("risk_bucket"), F.lit("Overstock")),
+        "stock_out_risk": F.coalesce(F.col("stock_out_risk"), demand > 0),
+    }).withColumn("recommended_action", recommended_action(F.col("risk_bucket"), F.col("holiday_or_promo_flag")))
+    return pairs.select(
+        *KEY, "has_history", "category", "holiday_or_promo_flag", *INVESTIGATION_COLUMNS[2:-2],
+        explanation(*[F.col(c) for c in ("product_id", "store_id", "forecast_7_day_demand", "inventory_cover_days",
+                                         "risk_bucket", "recommended_action")]).alias("summary"),
+        F.lit("pending").alias("approval_status"))
+
+
 def inventory_summary(spark: SparkSession, root: str) -> DataFrame:
     """Latest stock and 7-row mean sales (half-even, 2 dp) per series."""
     latest = latest_per_series(feature_rows(spark, root, encode=False))
@@ -416,3 +447,20 @@ INVESTIGATE_KEYS_SQL = "WITH " + FEATURES_CTE + ", " + LATEST_FORECAST_CTE + (
     + " SELECT store_id, product_id, has_history, current_inventory, avg_daily_sales, forecast_7_day_demand, "
     "model_used2 AS model_used, inventory_cover_days, risk_bucket, stock_out_risk, recommended_action, "
     + _INVESTIGATE_SUMMARY + " AS summary, approval_status FROM inv")
+
+INVESTIGATE_KEYS_IN_CONTEXT_SQL = "WITH " + LATEST_RISK_CTE + (
+    ", keys AS (SELECT DISTINCT regexp_replace(store_id, '^\\s+|\\s+$', '', 'g') AS store_id, "
+    "regexp_replace(product_id, '^\\s+|\\s+$', '', 'g') AS product_id FROM forecast_runs), "
+    "known AS (SELECT *, " + _action_sql(DEFAULT_AS_OF) + " FROM latest_risk), "
+    "inv AS (SELECT k.store_id, k.product_id, r.store_id IS NOT NULL AS has_history, r.category, "
+    "r.holiday_or_promo_flag, coalesce(r.inventory_level, 0) AS current_inventory, "
+    + rnd("coalesce(r.rolling_7_day_avg_sales, 0)", 2) + " AS avg_daily_sales, "
+    "coalesce(f.forecast_7_day_demand, 0) AS forecast_7_day_demand, "
+    "CASE WHEN f.store_id IS NULL THEN 'not_available' ELSE f.model_used END AS model_used, "
+    "coalesce(r.inventory_cover_days, CAST('Infinity' AS DOUBLE)) AS inventory_cover_days, "
+    "coalesce(r.risk_bucket, 'Overstock') AS risk_bucket, "
+    "coalesce(r.stock_out_risk, coalesce(f.forecast_7_day_demand, 0) > 0) AS stock_out_risk, "
+    "coalesce(r.recommended_action, 'Review stock / consider markdown') AS recommended_action "
+    "FROM keys k LEFT JOIN known r ON k.store_id = r.store_id AND k.product_id = r.product_id "
+    "LEFT JOIN latest_fc f ON k.store_id = f.store_id AND k.product_id = f.product_id) "
+    "SELECT *, " + _INVESTIGATE_SUMMARY + " AS summary, 'pending' AS approval_status FROM inv")

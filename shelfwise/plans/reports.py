@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import kpi
+from shelfwise.operators.outcomes import forecast_run_accuracy as run_accuracy
 from shelfwise.plans.replenishment import (DEFAULT_AS_OF, cleaned_daily, daily_replenishment,
                                            latest_risk_rows, risk_rows, supplied_forecast)
 from shelfwise.plans.sql_common import (CLEANED_CTE, LATEST_FORECAST_CTE, LATEST_RISK_CTE,
                                         RISK_CTE, rnd)
+from shelfwise.sources.tables import read_input
 
 
 def sales_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -288,3 +290,26 @@ SUPPLIED_FORECAST_ACCURACY_SQL = _W + (
     "FROM cleaned WHERE dataset_demand_forecast IS NOT NULL GROUP BY ROLLUP (category)) "
     "SELECT level, category, rows, " + rnd("mae", 3) + " AS mae, " + rnd("rmse", 3) + " AS rmse, "
     + rnd("wmape", 4) + " AS wmape, 1 - " + rnd("wmape", 4) + " AS accuracy FROM g")
+
+
+def forecast_run_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How well each run's delivered forecasts matched the seven days that followed."""
+    return run_accuracy(read_input(spark, root, "forecast_runs"), cleaned_daily(spark, root))
+
+
+FORECAST_RUN_ACCURACY_SQL = "WITH " + CLEANED_CTE + (
+    ", days AS (SELECT store_id, product_id, date, units_sold FROM cleaned WHERE date IS NOT NULL QUALIFY "
+    "row_number() OVER (PARTITION BY store_id, product_id, date ORDER BY ingest_seq DESC) = 1), "
+    "named AS (SELECT * REPLACE (regexp_replace(store_id, '^\\s+|\\s+$', '', 'g') AS store_id, "
+    "regexp_replace(product_id, '^\\s+|\\s+$', '', 'g') AS product_id), CAST(run_at AS DATE) AS run_date "
+    "FROM forecast_runs WHERE forecast_7_day_demand IS NOT NULL), "
+    "fc AS (SELECT * FROM named QUALIFY row_number() OVER (PARTITION BY store_id, product_id, run_date "
+    "ORDER BY run_at DESC, forecast_id DESC) = 1), "
+    "w AS (SELECT f.forecast_id, f.run_date, f.model_used, f.forecast_7_day_demand AS fc, "
+    "CASE WHEN count(d.date) = 7 THEN sum(d.units_sold) END AS actual FROM fc f LEFT JOIN days d ON "
+    "f.store_id = d.store_id AND f.product_id = d.product_id AND d.date BETWEEN f.run_date AND f.run_date + 6 "
+    "GROUP BY ALL) SELECT run_date, model_used, count(*) AS forecasts, count(actual) AS scored, "
+    "coalesce(sum(fc) FILTER (WHERE actual IS NOT NULL), 0) AS forecast_units, "
+    "CAST(coalesce(sum(actual), 0) AS BIGINT) AS actual_units, "
+    + rnd("avg(abs(fc - actual))", 3) + " AS mae, " + rnd("sqrt(avg((fc - actual) * (fc - actual)))", 3) + " AS rmse, "
+    + rnd("sum(abs(fc - actual)) / greatest(sum(abs(actual)), 1e-8)", 4) + " AS wmape FROM w GROUP BY ALL")

@@ -8,9 +8,11 @@ declared schema, so types never depend on inference.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.sources.schema import INPUT_SCHEMAS, conform
+from shelfwise.operators.ordering import global_position
+from shelfwise.sources.schema import INPUT_SCHEMAS, conform, require_columns
 
 
 def table_path(root: str, name: str) -> str:
@@ -112,18 +114,23 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headered raw CSV export of the feed, renamed and typed.
 
     Every field is read as text (white space kept) and cast to the feed's
-    declared type; a value that does not parse becomes NULL. An absent path
-    raises FileNotFoundError.
+    declared type; a value that does not parse becomes NULL. An export without
+    line numbers gets them from the order of its lines (files by path), and one
+    without receipt times gets NULL there. An absent path raises
+    FileNotFoundError.
     """
     if not _exists(spark, path):
         raise FileNotFoundError(f"raw feed not found: {path}")
-    text = spark.read.options(header=True, inferSchema=False, **_CSV_TEXT).csv(path)
-    df = canonical_names(text)
-    schema = INPUT_SCHEMAS["store_daily"]
-    from shelfwise.sources.schema import require_columns
-    require_columns(df, schema.fieldNames(), "raw feed")
-    from pyspark.sql import functions as F
-    return df.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    df = canonical_names(spark.read.options(header=True, inferSchema=False, **_CSV_TEXT).csv(path))
+    require_columns(df, RAW_HEADERS.values(), "raw feed")
+    if "received_at" not in df.columns:
+        df = df.withColumn("received_at", F.lit(None).cast("string"))
+    if "ingest_seq" not in df.columns:
+        df = df.select("*", F.col("_metadata.file_path").alias("_file"),
+                       F.col("_metadata.file_block_start").alias("_block"),
+                       F.monotonically_increasing_id().alias("_line"))
+        df = global_position(df, ["_file", "_block", "_line"], "ingest_seq")
+    return df.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in INPUT_SCHEMAS["store_daily"]])
 
 
 def write_raw_csv(df: DataFrame, path: str) -> None:

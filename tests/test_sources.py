@@ -3,6 +3,7 @@ from datetime import datetime
 
 import pytest
 
+from shelfwise.operators.cleaning import clean_standard
 from shelfwise.operators.retrieval import scan_markdown
 from shelfwise.sources.tables import RAW_HEADERS, read_raw_csv, write_raw_csv
 from tests.helpers import feed, feed_row
@@ -34,6 +35,19 @@ def test_raw_csv_round_trip(spark, out_dir):
         read_raw_csv(spark, f"{out_dir}/absent")
 
 
+def test_raw_export_without_line_numbers_is_numbered_in_file_order(spark, out_dir):
+    rows = [feed_row(i, f"2024-01-{i:02d}", units=i) for i in range(1, 21)]
+    export = feed(spark, rows).drop("ingest_seq", "received_at")
+    write_raw_csv(export.coalesce(1), f"{out_dir}/csv")
+    back = read_raw_csv(spark, f"{out_dir}/csv")
+    assert back.columns == feed(spark, rows).columns
+    assert sorted((r["ingest_seq"], r["units_sold"]) for r in back.collect()) == [(i, i) for i in range(1, 21)]
+    assert clean_standard(back).count() == 20
+    with pytest.raises(ValueError, match="price"):
+        write_raw_csv(export.drop("price"), f"{out_dir}/short")
+        read_raw_csv(spark, f"{out_dir}/short")
+
+
 def test_csv_stage_gives_back_text_exactly(spark, out_dir):
     from shelfwise.sources.schema import schema_of
     from shelfwise.sources.tables import read_stage, write_stage
