@@ -87,7 +87,7 @@ def forward_fill(df: DataFrame, order_col: str = "ingest_seq",
         return df.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in columns})
     columns = columns or [c for c in df.columns if c != order_col]
     cuts = order_cuts(df, order_col, rows_per_range) if cuts is None else cuts
-    ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_order", outputCol="_range")
+    ranges = Bucketizer(splits=[-math.inf, *(cuts or [0.0]), math.inf], inputCol="_order", outputCol="_range")
 
     def with_range(frame: DataFrame) -> DataFrame:
         return ranges.transform(frame.withColumn("_order", F.col(order_col).cast("double"))).drop("_order")
@@ -115,16 +115,23 @@ def forward_fill(df: DataFrame, order_col: str = "ingest_seq",
         for c in df.columns])
 
 
-def clean_standard(raw: DataFrame, fill_within: list[str] | None = None) -> DataFrame:
+def clean_standard(raw: DataFrame, fill_within: list[str] | None = None,
+                   previous: DataFrame | None = None) -> DataFrame:
     """Standard cleaning of the raw feed; one row per surviving feed line.
 
     The forward fill runs in feed order over the whole table by default;
     ``fill_within=["store_id", "product_id"]`` confines it to each series.
+    When ``raw`` continues a feed that was cleaned up to some line, ``previous``
+    holds that cleaned line; its values fill NULLs too, and it isn't returned.
     """
     kept = drop_negative_rows(parse_dates(strip_ids(raw)))
     if fill_within:
         return forward_fill(drop_repeated_lines(kept), partition_by=fill_within)
-    return forward_fill(drop_repeated_lines(kept), cuts=order_cuts(raw), summary_source=kept)
+    if previous is None:
+        return forward_fill(drop_repeated_lines(kept), cuts=order_cuts(raw), summary_source=kept)
+    kept = kept.unionByName(previous)
+    filled = forward_fill(drop_repeated_lines(kept), cuts=order_cuts(raw), summary_source=kept)
+    return filled.join(previous.select("ingest_seq"), "ingest_seq", "left_anti").select(raw.columns)
 
 
 # ---------------------------------------------------------------- encoding

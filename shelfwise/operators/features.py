@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import INF, NEG_INF, half_even
 from shelfwise.operators.cleaning import label_encode
+from shelfwise.operators.ordering import global_position
 from shelfwise.sources.schema import require_columns
 
 KEY = ["store_id", "product_id"]
@@ -19,8 +20,30 @@ FEATURE_CODE_COLUMNS = ["category", "region", "weather_condition", "seasonality"
 REQUIRED = ["date", "store_id", "product_id", "units_sold", "inventory_level", "price"]
 
 
-def series_window(order=("date", "ingest_seq")) -> Window:
-    return Window.partitionBy(*KEY).orderBy(*order)
+#: Rows before its own that the features of a row can look back on.
+LOOK_BACK = 28
+
+
+def series_window(order=("date", "ingest_seq"), within=()) -> Window:
+    return Window.partitionBy(*KEY, *within).orderBy(*order)
+
+
+def series_blocks(df: DataFrame, rows: int) -> DataFrame:
+    """Cut the table, in order of series and time, into blocks of ``rows`` rows.
+
+    Adds ``_block``. The rows before a block that its features look back on are
+    copied into it and marked by ``_copied``. A window within series and block
+    then gives the values of one over the whole series, and a series of any
+    length is spread over many tasks.
+    """
+    if rows < LOOK_BACK:
+        raise ValueError(f"a block needs at least {LOOK_BACK} rows")
+    df = global_position(df, [*KEY, "date", "ingest_seq"], "_position")
+    block = F.floor(F.col("_position") / rows)
+    own = F.struct(block.alias("_block"), F.lit(False).alias("_copied"))
+    ahead = F.struct((block + 1).alias("_block"), F.lit(True).alias("_copied"))
+    places = F.when(F.col("_position") % rows >= rows - LOOK_BACK, F.array(own, ahead)).otherwise(F.array(own))
+    return df.select("*", F.inline(places)).drop("_position")
 
 
 def calendar_columns(date_col: str = "date") -> dict[str, Column]:
@@ -52,8 +75,8 @@ def price_change_fraction(price: Column, prev: Column) -> Column:
             .otherwise((price - prev) / prev))
 
 
-def window_columns(include_current: bool = True) -> dict[str, Column]:
-    w = series_window()
+def window_columns(include_current: bool = True, within=()) -> dict[str, Column]:
+    w = series_window(within=within)
     return {
         "lag_1_day_sales": F.lag("units_sold", 1).over(w),
         "lag_7_day_sales": F.lag("units_sold", 7).over(w),
@@ -66,17 +89,23 @@ def window_columns(include_current: bool = True) -> dict[str, Column]:
 
 
 def add_features(cleaned: DataFrame, encode: bool = True,
-                 include_current: bool = True) -> DataFrame:
+                 include_current: bool = True, block_rows: int | None = None) -> DataFrame:
     """Main feature table over cleaned daily rows (rows with a NULL date dropped).
 
     Adds calendar columns, sales lags, rolling means of sales and stock,
     ``price_change_pct`` and ``inventory_cover_days`` (stock over the 7-row
     mean, half-even to 2 dp, 0 when the mean is 0), plus category, region,
-    weather and season codes when ``encode`` is set.
+    weather and season codes when ``encode`` is set. With ``block_rows``, long
+    series are cut (see ``series_blocks``); the values stay the same.
     """
     require_columns(cleaned, REQUIRED, "feature input")
     df = cleaned.filter(F.col("date").isNotNull())
-    df = df.withColumns(calendar_columns()).withColumns(window_columns(include_current))
+    if block_rows:
+        df = series_blocks(df, block_rows).withColumns(window_columns(include_current, ["_block"]))
+        df = df.filter(~F.col("_copied")).drop("_block", "_copied")
+    else:
+        df = df.withColumns(window_columns(include_current))
+    df = df.withColumns(calendar_columns())
     mean7 = F.col("rolling_7_day_avg_sales")
     df = df.withColumns({
         "price_change_pct": price_change_percent(F.col("price"), F.col("_prev_price")),

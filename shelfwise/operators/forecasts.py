@@ -10,18 +10,22 @@ from shelfwise.functions import strip_ws
 KEY = ["store_id", "product_id"]
 
 
-def latest_supplied_forecast(runs: DataFrame) -> DataFrame:
-    """Current forecast per series: latest run_at, then the larger forecast_id.
+def latest_run_per_series(runs: DataFrame) -> DataFrame:
+    """The delivered row that holds each series' forecast: latest run_at, then the larger forecast_id.
 
     Rows without a forecast value are ignored; ids are stripped, case kept.
     A grouped ``max_by`` keeps the plan to one partial-then-final aggregate.
     """
     df = runs.filter(F.col("forecast_7_day_demand").isNotNull()).withColumns(
         {"store_id": strip_ws("store_id"), "product_id": strip_ws("product_id")})
-    pick = F.max_by(F.struct("forecast_7_day_demand", "model_used", "run_at"),
+    pick = F.max_by(F.struct("forecast_id", "forecast_7_day_demand", "model_used", "run_at"),
                     F.struct("run_at", "forecast_id"))
-    return df.groupBy(*KEY).agg(pick.alias("_f")).select(
-        *KEY, "_f.forecast_7_day_demand", "_f.model_used", "_f.run_at")
+    return df.groupBy(*KEY).agg(pick.alias("_f")).select(*KEY, "_f.*")
+
+
+def latest_supplied_forecast(runs: DataFrame) -> DataFrame:
+    """Current forecast per series."""
+    return latest_run_per_series(runs).select(*KEY, "forecast_7_day_demand", "model_used", "run_at")
 
 
 def unmatched_forecast_counts(features: DataFrame, forecast: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions import half_even
+from shelfwise.functions import INF, half_even
 from shelfwise.operators.actions import explanation, recommended_action
 from shelfwise.operators.risk import DEFAULT_THRESHOLDS, days_of_cover, risk_bucket, threshold_columns
 
@@ -110,3 +110,65 @@ def investigation_trace(investigated: DataFrame, as_of: datetime, n: int) -> Dat
     return out.withColumn("logged_at", F.lit(as_of).cast("timestamp_ntz")).select(
         "store_id", "product_id", F.col("step_no").cast("int"), "step", "input", "output",
         "logged_at")
+
+
+def _number_text(number: Column) -> Column:
+    """Plain decimal with two places, rounded half-even; NULL stays NULL."""
+    return F.when(F.abs(number) == F.lit(INF), F.lit("Infinity")).otherwise(
+        F.format_string("%.2f", half_even(number, 2) + F.lit(0.0)))
+
+
+def _json_text(value: Column) -> Column:
+    """JSON of one value that is no DOUBLE."""
+    return F.regexp_extract(F.to_json(F.array(value)), r"(?s)^\[(.*)\]$", 1)
+
+
+def comparable_trace(investigated: DataFrame, as_of: datetime, n: int) -> DataFrame:
+    """The records of ``investigation_trace`` with a fixed JSON layout.
+
+    Fields have a set order, NULLs are written, DOUBLEs have two places (an
+    endless cover is the text "Infinity"), and no white space stands outside
+    strings. Two traces can thus be compared text by text.
+    """
+    c = F.col
+    forecast, cover = _number_text(c("forecast_7_day_demand")), _number_text(c("inventory_cover_days"))
+    summary = F.concat("product_id", F.lit(" in "), "store_id", F.lit(": forecast "), forecast, F.lit(", cover "),
+                       cover, F.lit(" days, "), "risk_bucket", F.lit(", "), "recommended_action", F.lit("."))
+    texts = {name: _json_text(c(name)) for name in (
+        "store_id", "product_id", "current_inventory", "model_used", "risk_bucket", "stock_out_risk",
+        "recommended_action", "approval_status")}
+    texts |= {
+        "avg_daily_sales": _number_text(c("avg_daily_sales")),
+        "forecast_7_day_demand": forecast,
+        "inventory_cover_days": F.when(cover == "Infinity", F.lit('"Infinity"')).otherwise(cover),
+        "summary": _json_text(summary),
+        "requested_at": _json_text(F.date_format("requested_at", "yyyy-MM-dd'T'HH:mm:ss")),
+    }
+
+    def record(*names: str) -> Column:
+        fields = [F.concat(F.lit(f'"{name}":'), F.coalesce(texts[name], F.lit("null"))) for name in names]
+        return F.concat(F.lit("{"), F.concat_ws(",", *fields), F.lit("}"))
+
+    pair, stock, risk = ("store_id", "product_id"), ("current_inventory", "avg_daily_sales"), ("risk_bucket",
+                                                                                              "stock_out_risk")
+    fields = [
+        (pair, stock),
+        (pair, ("forecast_7_day_demand", "model_used")),
+        (stock, ("inventory_cover_days",)),
+        (("inventory_cover_days", "forecast_7_day_demand", "current_inventory"), risk),
+        (risk, ("recommended_action",)),
+        ((*pair, "forecast_7_day_demand", "inventory_cover_days", "risk_bucket", "recommended_action"), ("summary",)),
+        (("summary",), ("approval_status", "requested_at")),
+    ]
+    records = F.array(*[
+        F.struct(F.lit(k).alias("step_no"), F.lit(step).alias("step"), record(*given).alias("input"),
+                 record(*found).alias("output"))
+        for k, (step, (given, found)) in enumerate(zip(TRACE_STEPS, fields), start=1)])
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "product_id")))
+    scan = investigated.agg(ranked.alias("top")).select(
+        F.lit(None).cast("string").alias("store_id"), F.lit(None).cast("string").alias("product_id"),
+        F.lit(0).alias("step_no"), F.lit("find_top_risk_products").alias("step"),
+        F.lit(f'{{"n":{n}}}').alias("input"),
+        F.to_json(F.struct(F.size("top").alias("found"), c("top.product_id").alias("products"))).alias("output"))
+    return scan.unionByName(investigated.select(*pair, F.inline(records))) \
+        .withColumn("logged_at", F.lit(as_of).cast("timestamp_ntz"))

@@ -17,7 +17,7 @@ from shelfwise.operators.actions import (ACTION_COLUMNS, EXPLANATION_TEMPLATE, a
 from shelfwise.operators.cleaning import clean_standard
 from shelfwise.operators.features import FEATURE_COLUMNS, add_features, latest_per_series
 from shelfwise.operators.forecasts import latest_supplied_forecast, unmatched_forecast_counts
-from shelfwise.operators.investigation import NOT_AVAILABLE, investigate, investigation_trace
+from shelfwise.operators.investigation import NOT_AVAILABLE, comparable_trace, investigate, investigation_trace
 from shelfwise.operators.risk import RISK_COLUMNS, add_risk_columns, attach_forecast
 from shelfwise.plans.sql_common import (CLEANED_CTE, FEATURES_CTE, LATEST_FORECAST_CTE,
                                         LATEST_RISK_CTE, RISK_CTE, rnd)
@@ -80,6 +80,17 @@ def build_features(spark: SparkSession, root: str, out_path: str | None = None)
     return _written(spark, feature_rows(spark, root).select(FEATURE_COLUMNS), "features", out_path)
 
 
+def build_resent_features(spark: SparkSession, root: str, out_path: str | None = None,
+                          block_rows: int = 100_000) -> DataFrame:
+    """Write the main feature table of the feed whose corrections make single series very long.
+
+    Series are cut into blocks, so none has to fit into one task.
+    """
+    cleaned = clean_standard(read_input(spark, root, "resent_daily"))
+    features = add_features(cleaned, block_rows=block_rows).select(FEATURE_COLUMNS)
+    return _written(spark, features, "resent_features", out_path)
+
+
 def score_risk(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the risk table, and beside it the number of rows and series without a forecast."""
     out = out_dir or new_run_dir(spark, "risk")
@@ -194,6 +205,13 @@ def decision_trace(spark: SparkSession, root: str, n: int = 5,
     return investigation_trace(_investigated_top(spark, root, n, as_of), as_of, n)
 
 
+def comparable_decision_trace(spark: SparkSession, root: str, n: int = 5, as_of: datetime = DEFAULT_AS_OF,
+                              out_path: str | None = None) -> DataFrame:
+    """Write the flagship's audit table with JSON texts that are equal whenever their values are."""
+    top = _written(spark, _investigated_top(spark, root, n, as_of), "investigated", None)
+    return _written(spark, comparable_trace(top, as_of, n), "trace", out_path)
+
+
 def investigate_keys(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Investigate every distinct pair named by the forecast runs.
 
@@ -413,6 +431,7 @@ FEATURE_ROWS_CTE = CLEANED_CTE + (
     + " FROM fwin f " + " ".join(f"LEFT JOIN d_{c} ON f.{c} = d_{c}.v" for c in _CODED) + ")")
 
 BUILD_FEATURES_SQL = "WITH " + FEATURE_ROWS_CTE + " SELECT " + ", ".join(FEATURE_COLUMNS) + " FROM frows"
+BUILD_RESENT_FEATURES_SQL = BUILD_FEATURES_SQL.replace("store_daily", "resent_daily")
 
 
 def _summary_sql(product: str, store: str, forecast: str, cover: str, bucket: str, action: str) -> str:

@@ -70,6 +70,7 @@ DOC_QUESTIONS = schema_of(
 
 INPUT_SCHEMAS = {
     "store_daily": STORE_DAILY,
+    "resent_daily": STORE_DAILY,
     "forecast_runs": FORECAST_RUNS,
     "action_decisions": ACTION_DECISIONS,
     "approval_ledger": APPROVAL_LEDGER,

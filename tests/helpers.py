@@ -24,7 +24,7 @@ def feed(spark, rows):
 
 def duckdb_rows(sql, data_dir, tables=("store_daily", "forecast_runs", "action_decisions",
                                        "approval_ledger", "policy_docs", "chunk_vectors",
-                                       "doc_questions", "shown_actions")):
+                                       "doc_questions", "shown_actions", "resent_daily")):
     con = duckdb.connect()
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")

@@ -137,11 +137,20 @@ def test_investigation_with_context(spark):
     assert (ctx["risk_bucket"], ctx["recommended_action"]) == ("Critical", "Pre-stock before promotion/holiday")
 
 
-def test_horizon_target(spark):
+def test_following_sales_leave_out_the_row_itself(spark):
     from shelfwise.operators import demand_model as dm
     feats = add_features(ten_day_series(spark), encode=True).filter(F.col("product_id") == "P000001")
     one = {r["ingest_seq"]: r["units_sold"] for r in dm.training_rows(feats).collect()}
-    three = {r["ingest_seq"]: r["units_sold"] for r in dm.training_rows(feats, horizon=3).collect()}
+    ahead = dm.training_rows(dm.following_sales(feats, 2), keep=("known_on",)).collect()
     # Rows 1-7 lack a 7-row lag; rows 9 and 10 lack two rows ahead.
     assert sorted(one) == [8, 9, 10] and one[8] == 25
-    assert three == {8: 25 + 22 + 19}
+    assert [(r["ingest_seq"], r["units_sold"]) for r in ahead] == [(8, 22 + 19)]
+    assert ahead[0]["known_on"] == feats.filter("ingest_seq = 10").first()["date"]
+
+
+def test_features_of_cut_series_equal_those_of_whole_ones(spark):
+    rows = [feed_row(i, f"2023-0{1 + i % 6}-{10 + i % 13}", product=f"P{i % 40 // 39}", units=i * 7 % 31, price=5.0 + i % 3)
+            for i in range(400)]
+    cleaned = clean_standard(feed(spark, rows))
+    whole, cut = add_features(cleaned), add_features(cleaned, block_rows=30)
+    assert sorted(map(tuple, cut.select(whole.columns).collect())) == sorted(map(tuple, whole.collect()))

@@ -2,12 +2,14 @@
 
 import json
 import math
+from datetime import datetime
 
 import pytest
 from shelfwise.functions import strip_ws
 
+from shelfwise.operators.investigation import comparable_trace, investigate
 from shelfwise.operators.ledger import read_ledger
-from shelfwise.plans import approvals, feed, replenishment
+from shelfwise.plans import approvals, feed, forecasting, replenishment
 from shelfwise.sources.schema import CLEANED_DAILY
 from shelfwise.sources.tables import read_input, read_stage, write_stage
 
@@ -75,3 +77,28 @@ def test_flagship_and_trace_agree(spark, data_dir, out_dir):
         assert out["risk_bucket"] == r["risk_bucket"]
         assert json.loads(steps[5]["output"])["summary"] == r["summary"]
     assert all(c >= 0 for c in covers)
+
+
+def test_comparable_trace_has_one_fixed_text(spark):
+    top = spark.createDataFrame([(1, 'S"1', "Pé/1", 0, 0.0, 2.675, None)], "rank int, store_id string, product_id string, "
+                                "current_inventory long, mean_sales double, forecast double, model_used string")
+    trace = comparable_trace(investigate(top, datetime(2024, 1, 1)), datetime(2024, 1, 1), 5).orderBy("step_no").collect()
+    assert (trace[0]["input"], trace[0]["output"]) == ('{"n":5}', '{"found":1,"products":["Pé/1"]}')
+    assert trace[2]["input"] == '{"store_id":"S\\"1","product_id":"Pé/1"}'
+    assert trace[2]["output"] == '{"forecast_7_day_demand":2.68,"model_used":null}'
+    assert trace[3]["output"] == '{"inventory_cover_days":"Infinity"}'
+    assert trace[6]["output"].startswith('{"summary":"Pé/1 in S\\"1: forecast 2.68, cover Infinity days, Overstock, ')
+    assert trace[7]["output"] == '{"approval_status":"pending","requested_at":"2024-01-01T00:00:00"}'
+
+
+def test_weekly_forecast_and_backtest(spark, data_dir, out_dir):
+    forecast = forecasting.forecast_next_week(spark, data_dir, out_dir, num_trees=3, max_depth=4)
+    rows = forecast.collect()
+    most = spark.read.parquet(f"{out_dir}/training_rows").agg({"units_sold": "max"}).first()[0]
+    assert rows and all(0 <= r["forecast_7_day_demand"] <= most for r in rows)
+    assert spark.read.parquet(f"{out_dir}/metrics").count() == 3
+    quarters = forecasting.backtest_next_week(spark, data_dir, num_trees=3, max_depth=4).collect()
+    assert len(quarters) > 4
+    assert all(r["train_rows"] > 0 and r["test_rows"] > 0 and r["mae"] <= r["rmse"] for r in quarters)
+    known = [r["train_rows"] for r in quarters]
+    assert known == sorted(known)
