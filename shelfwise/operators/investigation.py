@@ -2,9 +2,9 @@
 
 A set-oriented version of a per-pair investigation: every requested pair is
 one row, so investigating n pairs is one projection over a join, whatever n.
-The investigation deliberately ignores category and promotions and works from
-the rounded mean, as the investigation it mirrors does; its bucket can
-therefore differ from the risk table's bucket for the same pair.
+Unless asked to, the investigation ignores category and promotions and works from
+the rounded mean; its bucket can therefore differ from the risk table's for the
+same pair.
 """
 
 from __future__ import annotations
