@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,42 +32,97 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q s samp small span "
     "strike strong sub sup time tt u var wbr img".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_ASIDE = frozenset("nav footer aside form menu dialog button fieldset".split())
+#: Elements that start another one's end: (ended, not beyond these).
+_CELLS = ("table", "td", "th", "caption", "button")
+_ENDS = dict.fromkeys(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form "
+    "h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split(),
+    [(("p",), _CELLS)])
+_ENDS |= {"li": [(("li",), ("ul", "ol", "menu", "dir", *_CELLS)), *_ENDS["li"]]}
+_ENDS |= dict.fromkeys(("dt", "dd"), [(("dt", "dd"), ("dl", *_CELLS)), *_ENDS["dt"]])
+_ENDS |= {"td": [(("td", "th"), ("table",))], "th": [(("td", "th"), ("table",))], "tr": [(("tr",), ("table",))]}
+_ENDS |= dict.fromkeys(("thead", "tbody", "tfoot"), [(("thead", "tbody", "tfoot"), ("table",))])
+_TABLE = frozenset("table thead tbody tfoot tr td th caption".split())
+_ASIDE = frozenset("nav footer aside menu dialog button".split())
 _NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-#: Words in a class, id or role that mark parts beside the article.
+#: Words in a class, id or role that mark parts beside the article, however long they are.
+_ANSWERS = frozenset(
+    "comment comments consent cookie cookies disqus login newsletter popup replies signup subscribe "
+    "subscription".split())
+#: Words that mark such parts, but also stand at wrappers of the whole page.
 _BESIDE = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice "
-    "notices pagination pager popup promo promotion related replies search share sharing sidebar signup social "
-    "sponsor sponsored subscribe subscription toolbar widget widgets".split())
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs complementary contentinfo footer "
+    "menu modal nav navbar navigation notice notices pagination pager promo promotion related search share sharing "
+    "sidebar social sponsor sponsored toolbar widget widgets".split())
 _HEADS = frozenset("header masthead topbar".split())
+#: What follows these in a name tells of the element's surroundings or topic, as in has-sidebar.
+_ABOUT = frozenset("has with without no not tag category".split())
+#: Characters that a wrapper without a main heading holds at least; labels of a lone form are shorter.
+_WRAPPED = 80
 
 
 def _names(attributes: str) -> set[str]:
-    return {w for m in _NAMED.finditer(attributes)
-            for w in re.split(r"[^a-z0-9]+", re.sub("(?<=[a-z])(?=[A-Z])", "-", m[1] or m[2] or m[3] or "").lower())}
+    found: set[str] = set()
+    for m in _NAMED.finditer(attributes):
+        for name in (m[1] or m[2] or m[3] or "").split():
+            for word in re.split(r"[^a-z0-9]+", re.sub("(?<=[a-z])(?=[A-Z])", "-", name).lower()):
+                if word in _ABOUT:
+                    break
+                found.add(word)
+    return found
 
 
-def page_lines(page: str) -> list[tuple[str, int]]:
-    """(text, length that counts) of each block of a page; a gap of empty lines stands for each part beside it."""
-    lines: list[tuple[str, int]] = []
+class Line(NamedTuple):
+    """A block's text, the length that counts, and the number of the outermost <article> or <main> around it, or 0."""
+
+    text: str
+    length: int
+    article: int
+
+
+class Part(NamedTuple):
+    """Lines of an element that seems to stand beside the article; ``sure`` if its length can't tell otherwise."""
+
+    start: int
+    stop: int
+    sure: bool
+
+
+def _read(page: str) -> tuple[list[Line], list[Part], list[int]]:
+    """(lines, parts beside the article in order of their start, lines at which a main heading or <main> starts)."""
+    lines: list[Line] = []
+    parts: list[Part] = []
+    heads: list[int] = []
     text: list[str] = []
-    linked, in_link, articles = 0, 0, 0
-    beside, depth = "", 0
-    inside: list[tuple[str, int]] = []
+    linked, in_link, articles, article = 0, 0, 0, 0
+    # Open elements as (name, whether a block, number of its part or -1), and where each name and each block is.
+    stack: list[tuple[str, bool, int]] = []
+    places: defaultdict[str, list[int]] = defaultdict(lambda: [-1])
+    blocks = [-1]
 
     def end_line() -> None:
         nonlocal linked
         line = " ".join("".join(text).split())
         if line:
             only_links = linked >= len(line.replace(" ", "")) and not articles
-            (inside if articles else lines).append((line, 0 if only_links else len(line)))
+            lines.append(Line(line, 0 if only_links else len(line), article if articles else 0))
         text.clear()
         linked = 0
 
+    def close(place: int) -> None:
+        nonlocal articles
+        while len(stack) > place:
+            name, block, part = stack.pop()
+            places[name].pop()
+            if block:
+                blocks.pop()
+            if part >= 0:
+                parts[part] = parts[part]._replace(stop=len(lines))
+            articles -= name in ("article", "main")
+
     at = 0
     for m in _MARKUP.finditer(page):
-        if m.start() > at and not beside:
+        if m.start() > at:
             part = html.unescape(page[at:m.start()])
             text.append(part)
             linked += len("".join(part.split())) if in_link else 0
@@ -72,39 +130,97 @@ def page_lines(page: str) -> list[tuple[str, int]]:
         name = (m[3] or "").lower()
         if not name:
             continue
-        closing = bool(m[2])
-        if beside:
-            if name == beside and name not in _VOID:
-                depth += -1 if closing else 1
-                if not depth:
-                    beside = ""
-            continue
         if name == "br":
             text.append(" ")
             continue
         if name not in _INLINE:
             end_line()
-        if closing:
+        if m[2]:
             in_link -= name == "a" and in_link > 0
-            articles -= name in ("article", "main") and articles > 0
+            place = places[name][-1]
+            if place < 0:
+                continue
+            if name in _INLINE:
+                beyond = blocks[-1]
+            elif name in _TABLE or place == len(stack) - 1:
+                beyond = -1
+            else:
+                beyond = max([places[x][-1] for x in _CELLS])
+            if place >= beyond:
+                if stack[place][1]:
+                    end_line()
+                close(place)
             continue
+        for ended, within in _ENDS.get(name, ()):
+            place = max([places[x][-1] for x in ended])
+            if place >= 0 and place > max([places[x][-1] for x in within]):
+                close(place)
         if name in _VOID:
             continue
         names = _names(m[4]) if m[4] else set()
-        if name in ("article", "main") and not names & _BESIDE:
-            articles += 1
-        elif name not in ("html", "body") and (name in _ASIDE or names & _BESIDE or not articles and (
-                name in ("header", "head") or names & _HEADS)):
+        sure = name in _ASIDE or bool(names & _ANSWERS)
+        beside = name not in ("html", "body") and (
+            sure or name in ("form", "fieldset") or bool(names & _BESIDE)
+            or not articles and (name == "header" or bool(names & _HEADS)))
+        if beside:
             end_line()
-            beside, depth = name, 1
-            if not articles:
-                lines += [("", 0)] * WINDOW
-        elif name == "a":
-            in_link += 1
-    if not beside:
-        text.append(html.unescape(page[at:]))
+            parts.append(Part(len(lines), -1, sure))
+        if name in ("h1", "main"):
+            heads.append(len(lines))
+        if name in ("article", "main"):
+            article += not articles
+            articles += 1
+        in_link += name == "a"
+        block = beside or name not in _INLINE
+        places[name].append(len(stack))
+        if block:
+            blocks.append(len(stack))
+        stack.append((name, block, len(parts) - 1 if beside else -1))
+    text.append(html.unescape(page[at:]))
     end_line()
-    return inside or lines
+    close(0)
+    return lines, parts, heads
+
+
+def _beside(lines: list[Line], parts: list[Part], heads: list[int]) -> np.ndarray:
+    """Whether each line lies in a part beside the article; wrappers that hold most of the text are none."""
+    out = np.zeros(len(lines), bool)
+    headed = [bisect_left(heads, p.start) < bisect_left(heads, p.stop) for p in parts]
+    done = 0
+    unsure = []
+    for part, head in zip(parts, headed):
+        if part.start >= done and part.sure and not head:
+            out[part.start:part.stop] = True
+            done = part.stop
+        elif part.start >= done:
+            unsure.append((part, head))
+    sums = np.concatenate(([0], np.cumsum(np.where(out, 0, [n.length for n in lines]))))
+    done = 0
+    for part, head in unsure:
+        own = sums[part.stop] - sums[part.start]
+        others = sums[-1] - own
+        if part.start >= done and not (own > others if head else own > max(3 * others, _WRAPPED)):
+            out[part.start:part.stop] = True
+            done = part.stop
+    return out
+
+
+def page_lines(page: str) -> list[tuple[str, int]]:
+    """(text, length that counts) of each block of a page; a gap of empty lines stands for each part beside it."""
+    lines, parts, heads = _read(page)
+    found: list[tuple[str, int]] = []
+    inside: list[tuple[str, int]] = []
+    gap = False
+    for line, beside in zip(lines, _beside(lines, parts, heads).tolist()):
+        if beside:
+            gap = True
+        elif line.article:
+            inside.append(line[:2])
+        else:
+            found += [("", 0)] * (WINDOW * gap)
+            found.append(line[:2])
+            gap = False
+    return inside or found
 
 
 def main_text(page: str | None) -> str:

@@ -45,6 +45,26 @@ def test_main_text_leaves_out_what_stands_beside_the_article(spark):
     assert rows_of(extract_main_text(table), "page_id", "text") == [(1, text), (2, ""), (3, ""), (4, "")]
 
 
+# A sentence made up for the test pages.
+SAID = "The river rose all night while the town slept on, and nobody heard the bells."
+
+
+def test_main_text_keeps_wrappers_named_after_their_surroundings():
+    for tag in ('div class="content has-sidebar"', 'main class="with-sidebar"', 'div class="sidebar-left"',
+                'article class="post tag-cookies"', "form id=search"):
+        page = f"<nav>Menu</nav><{tag}><h2>Flood</h2><p>{SAID}</p><div class=ad>Buy</div></{tag.split()[0]}><footer>Me</footer>"
+        assert main_text(page) == f"Flood {SAID}", tag
+    comments = f"<section id=comments>{f'<p>{SAID}</p>' * 9}</section>"
+    assert main_text(f"<div><h1>Flood</h1><p>Short.</p></div>{comments}") == "Flood Short."
+    assert main_text(f"<div class=cookie-consent>{SAID}</div>") == ""
+
+
+def test_main_text_ends_elements_without_end_tags():
+    assert main_text(f'<article><p class="ad">Buy<p>{SAID}</article>') == SAID
+    assert main_text(f"<article><ul><li class=share>Share<li>{SAID}</ul></article>") == SAID
+    assert main_text(f"<article><div><div class=promo>Buy</div><p class=ad>Buy</div>{SAID}</article>") == SAID
+
+
 def test_every_speaker_becomes_the_assistant_once(spark):
     # Dialogue invented for the test.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob", None), (1, 3, "ann", "Bye"),
