@@ -5,6 +5,7 @@ adverts, forms, comments and the like, and lines that are nothing but links,
 count as empty. Text lengths are summed over a sliding window of lines: where
 the sum surges from zero a stretch of text begins, where it dives back to zero
 it ends. The stretch with the most text is the article, kept line by line.
+Parts left out from the midst of a container's text don't end a stretch.
 """
 
 from __future__ import annotations
@@ -54,6 +55,7 @@ _BESIDE = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs complementary contentinfo footer "
     "menu modal nav navbar navigation notice notices pagination pager promo promotion related search share sharing "
     "sidebar social sponsor sponsored toolbar widget widgets".split())
+_DIGITS = re.compile(r"\d+")
 _HEADS = frozenset("header masthead topbar".split())
 #: What follows these in a name tells of the element's surroundings or topic, as in has-sidebar.
 _ABOUT = frozenset("has with without no not tag category".split())
@@ -72,12 +74,26 @@ def _names(attributes: str) -> set[str]:
     return found
 
 
+#: Elements that are text of the container around them.
+_FLOW = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure".split())
+
+
+class Block(NamedTuple):
+    """An element that isn't inline; ``kind`` is its tag without digits, so that numbered pieces are alike."""
+
+    name: str
+    kind: str
+    depth: int
+    around: Block | None
+
+
 class Line(NamedTuple):
-    """A block's text, the length that counts, and the number of the outermost <article> or <main> around it, or 0."""
+    """Text of ``block``, the length that counts, and the number of the outermost <article> or <main> around, or 0."""
 
     text: str
     length: int
     article: int
+    block: Block | None
 
 
 class Part(NamedTuple):
@@ -95,8 +111,8 @@ def _read(page: str) -> tuple[list[Line], list[Part], list[int]]:
     heads: list[int] = []
     text: list[str] = []
     linked, in_link, articles, article = 0, 0, 0, 0
-    # Open elements as (name, whether a block, number of its part or -1), and where each name and each block is.
-    stack: list[tuple[str, bool, int]] = []
+    # Open elements as (name, its block or None, number of its part or -1), and where each name and each block is.
+    stack: list[tuple[str, Block | None, int]] = []
     places: defaultdict[str, list[int]] = defaultdict(lambda: [-1])
     blocks = [-1]
 
@@ -105,7 +121,8 @@ def _read(page: str) -> tuple[list[Line], list[Part], list[int]]:
         line = " ".join("".join(text).split())
         if line:
             only_links = linked >= len(line.replace(" ", "")) and not articles
-            lines.append(Line(line, 0 if only_links else len(line), article if articles else 0))
+            lines.append(Line(line, 0 if only_links else len(line), article if articles else 0,
+                              stack[blocks[-1]][1] if stack and blocks[-1] >= 0 else None))
         text.clear()
         linked = 0
 
@@ -171,9 +188,11 @@ def _read(page: str) -> tuple[list[Line], list[Part], list[int]]:
             article += not articles
             articles += 1
         in_link += name == "a"
-        block = beside or name not in _INLINE
+        block = None
         places[name].append(len(stack))
-        if block:
+        if beside or name not in _INLINE:
+            around = stack[blocks[-1]][1] if blocks[-1] >= 0 else None
+            block = Block(name, name + _DIGITS.sub("", m[4]) if m[4] else name, around.depth + 1 if around else 0, around)
             blocks.append(len(stack))
         stack.append((name, block, len(parts) - 1 if beside else -1))
     text.append(html.unescape(page[at:]))
@@ -205,21 +224,51 @@ def _beside(lines: list[Line], parts: list[Part], heads: list[int]) -> np.ndarra
     return out
 
 
+def _goes_on(before: Block | None, after: Block | None) -> bool:
+    """Whether lines of these blocks are text of one container, whatever stands between them."""
+    one, two = before, after
+    below_one = below_two = None
+    while one is not two:
+        if two is None or one is not None and one.depth >= two.depth:
+            below_one, one = one, one.around
+        else:
+            below_two, two = two, two.around
+    if below_one and below_two and below_one.kind == below_two.kind:
+        return True
+    # Lines of the container itself, or of blocks in it that hold nothing but text.
+    flows = [below is None or below.name in _FLOW for below in (below_one, below_two)]
+    plain = [flow or below is own for flow, below, own in zip(flows, (below_one, below_two), (before, after))]
+    return all(plain) or any(flows) and one is not None and one.name not in ("html", "body")
+
+
 def page_lines(page: str) -> list[tuple[str, int]]:
-    """(text, length that counts) of each block of a page; a gap of empty lines stands for each part beside it."""
+    """(text, length that counts) of each block of a page.
+
+    A gap of empty lines stands for parts beside the article, unless text of
+    the same container goes on after them. Lists of links between such text
+    are left out, unless they stand between paragraphs.
+    """
     lines, parts, heads = _read(page)
     found: list[tuple[str, int]] = []
     inside: list[tuple[str, int]] = []
+    last: Line | None = None
+    links: list[Line] = []
     gap = False
     for line, beside in zip(lines, _beside(lines, parts, heads).tolist()):
         if beside:
             gap = True
         elif line.article:
             inside.append(line[:2])
+        elif not line.length:
+            links.append(line)
         else:
-            found += [("", 0)] * (WINDOW * gap)
+            if last and (gap or links) and _goes_on(last.block, line.block):
+                if len(links) < WINDOW or all(b and b.name in _FLOW for b in (last.block, line.block)):
+                    found += [(n.text, len(n.text)) for n in links]
+            else:
+                found += [(n.text, 0) for n in links] + [("", 0)] * (WINDOW * gap)
             found.append(line[:2])
-            gap = False
+            last, links, gap = line, [], False
     return inside or found
 
 

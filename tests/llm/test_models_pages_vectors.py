@@ -65,6 +65,19 @@ def test_main_text_ends_elements_without_end_tags():
     assert main_text(f"<article><div><div class=promo>Buy</div><p class=ad>Buy</div>{SAID}</article>") == SAID
 
 
+def test_main_text_goes_on_after_parts_in_its_midst():
+    advert, links = "<div class=ad><p>Buy</p></div>", "<ul>" + "<li><a href=x>More</a>" * 4 + "</ul>"
+    for piece in ("<p>{}</p>", "<div>{}</div>", "<section id=s7><h2>{}</h2><p>.</p></section>"):
+        pieces = [piece.format(f"{k} {SAID}") for k in range(4)]
+        story = main_text(f"<div>{''.join(pieces)}</div>")
+        assert story.count(SAID) == 4
+        page = f"<body><p class=menu>Menu</p><div id=story>{advert.join(pieces)}</div><footer>Me</footer></body>"
+        assert main_text(page) == story, piece
+    assert main_text(f"<div><p>{SAID}</p>{links}<p>{SAID}</p></div>") == f"{SAID} More More More More {SAID}"
+    # Text of another container stays apart.
+    assert main_text(f"<div id=top>Ours</div><nav>Menu</nav><div id=story><p>{SAID}</p><p>.</p></div>") == f"{SAID} ."
+
+
 def test_every_speaker_becomes_the_assistant_once(spark):
     # Dialogue invented for the test.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob", None), (1, 3, "ann", "Bye"),
