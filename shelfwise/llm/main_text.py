@@ -6,6 +6,9 @@ count as empty. Text lengths are summed over a sliding window of lines: where
 the sum surges from zero a stretch of text begins, where it dives back to zero
 it ends. The stretch with the most text is the article, kept line by line.
 Parts left out from the midst of a container's text don't end a stretch.
+
+Text in <article> and <main> is a stretch of its own, whose length counts
+several times, so that a teaser in an <article> doesn't stand for the story.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from pyspark.sql.types import StructType
 
 #: Lines in the sliding window; so many empty ones in a row end a stretch.
 WINDOW = 3
+#: How many times the length of an <article> or <main> counts.
+ARTICLE_WEIGHT = 3
 _RAW = "script style noscript template textarea svg iframe title head object canvas select option".split()
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|\]\]>|<[!?][^>]*(?:>|\Z)"
@@ -241,8 +246,10 @@ def _goes_on(before: Block | None, after: Block | None) -> bool:
     return all(plain) or any(flows) and one is not None and one.name not in ("html", "body")
 
 
-def page_lines(page: str) -> list[tuple[str, int]]:
-    """(text, length that counts) of each block of a page.
+def page_lines(page: str) -> tuple[list[tuple[str, int]], list[tuple[str, int]], int]:
+    """(lines outside <article> and <main>, lines inside, length of the longest of these elements).
+
+    A line is the text of a block and the length that counts.
 
     A gap of empty lines stands for parts beside the article, unless text of
     the same container goes on after them. Lists of links between such text
@@ -251,6 +258,7 @@ def page_lines(page: str) -> list[tuple[str, int]]:
     lines, parts, heads = _read(page)
     found: list[tuple[str, int]] = []
     inside: list[tuple[str, int]] = []
+    articles: defaultdict[int, int] = defaultdict(int)
     last: Line | None = None
     links: list[Line] = []
     gap = False
@@ -259,6 +267,7 @@ def page_lines(page: str) -> list[tuple[str, int]]:
             gap = True
         elif line.article:
             inside.append(line[:2])
+            articles[line.article] += line.length
         elif not line.length:
             links.append(line)
         else:
@@ -269,23 +278,29 @@ def page_lines(page: str) -> list[tuple[str, int]]:
                 found += [(n.text, 0) for n in links] + [("", 0)] * (WINDOW * gap)
             found.append(line[:2])
             last, links, gap = line, [], False
-    return inside or found
+    return found, inside, max(articles.values(), default=0)
 
 
-def main_text(page: str | None) -> str:
-    """Lines of the page's main stretch of text, joined by a space; empty for null."""
-    lines = page_lines(page or "")
+def _longest_stretch(lines: list[tuple[str, int]]) -> tuple[int, str]:
+    """(length, text) of the stretch with the most text."""
     if not lines:
-        return ""
+        return 0, ""
     lengths = np.array([n for _, n in lines])
     ahead = np.convolve(lengths, np.ones(WINDOW, int))[WINDOW - 1:]
     behind = np.convolve(lengths, np.ones(WINDOW, int))[:len(lengths)]
     # A line lies in a stretch if text follows and text came within the window.
     edges = np.flatnonzero(np.diff((ahead > 0) & (behind > 0), prepend=False, append=False)).reshape(-1, 2)
     if not len(edges):
-        return ""
+        return 0, ""
     surge, dive = max(edges, key=lambda e: lengths[e[0]:e[1]].sum())
-    return " ".join(t for t, _ in lines[surge:dive] if t)
+    return int(lengths[surge:dive].sum()), " ".join(t for t, _ in lines[surge:dive] if t)
+
+
+def main_text(page: str | None) -> str:
+    """Lines of the page's main stretch of text, joined by a space; empty for null."""
+    lines, inside, longest = page_lines(page or "")
+    length, text = _longest_stretch(lines)
+    return text if length > ARTICLE_WEIGHT * longest else " ".join(t for t, _ in inside)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

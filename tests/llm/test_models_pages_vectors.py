@@ -78,6 +78,14 @@ def test_main_text_goes_on_after_parts_in_its_midst():
     assert main_text(f"<div id=top>Ours</div><nav>Menu</nav><div id=story><p>{SAID}</p><p>.</p></div>") == f"{SAID} ."
 
 
+def test_main_text_prefers_a_long_story_to_teasers_in_articles():
+    story, card = f"<div><p>{SAID}</p><p>{SAID}</p></div>", "<article><a href=x>Storm</a></article>"
+    assert main_text(story + card) == main_text(card * 40 + story) == f"{SAID} {SAID}"
+    assert main_text(story.replace("</p><p>", f"</p>{card}<p>")) == f"{SAID} {SAID}"
+    # All articles of a page of articles, and no text beside them.
+    assert main_text(f"<p>Our river news</p>{f'<article>{SAID}</article>' * 3}<p>All rights reserved</p>") == " ".join([SAID] * 3)
+
+
 def test_every_speaker_becomes_the_assistant_once(spark):
     # Dialogue invented for the test.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob", None), (1, 3, "ann", "Bye"),
