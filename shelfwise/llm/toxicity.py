@@ -109,6 +109,45 @@ def _marking_features(words: Words, features: np.ndarray, toxic: np.ndarray) ->
     return keys[(odds >= _LOG_ODDS) & (in_toxic >= max(2, 0.02 * toxic.sum()))]
 
 
+def _near_marks(words: Words, marked: np.ndarray, texts: np.ndarray, most: int) -> np.ndarray:
+    """Positions of about ``most`` words of ``texts``: short texts whole, of long ones the words next to marking ones.
+
+    Each text has the same share, and what short ones leave of theirs goes to
+    the others. The first place of each marking word of a text is always among them.
+    """
+    if not len(texts):
+        return np.empty(0, np.int64)
+    counts = np.diff(words.first)[texts]
+    ordered = np.sort(counts)
+    # Words taken in all if no text gives more than the k-th shortest has.
+    taken = np.cumsum(ordered) + ordered * np.arange(len(ordered) - 1, -1, -1)
+    whole = int(np.searchsorted(taken, most, "right"))
+    share = int(ordered[-1]) if whole == len(ordered) else int(most - ordered[:whole].sum()) // (len(ordered) - whole)
+    found = []
+    for start, count in zip(words.first[texts].tolist(), counts.tolist()):
+        if count <= share:
+            found.append(np.arange(start, start + count))
+            continue
+        marks = np.flatnonzero(marked[start:start + count])
+        marks = np.sort(marks[np.unique(words.hashes[start + marks], return_index=True)[1]])
+        places = np.arange(count)
+        if len(marks):
+            after = np.searchsorted(marks, places)
+            distance = np.minimum(np.abs(places - marks[np.maximum(after - 1, 0)]),
+                                  np.abs(places - marks[np.minimum(after, len(marks) - 1)]))
+            places = np.argsort(distance, kind="stable")
+        found.append(start + places[:max(share, len(marks))])
+    return np.concatenate(found)
+
+
+def _stretches(words: Words, places: np.ndarray) -> Words:
+    """The words at ``places``, in order; each run of neighbours within a text is a text of its own."""
+    owner = words.text_of()[places]
+    new = np.flatnonzero((np.diff(places) > 1) | (np.diff(owner) > 0)) + 1
+    return words._replace(hashes=words.hashes[places], starts=words.starts[places], ends=words.ends[places],
+                          first=np.concatenate(([0], new, [len(places)])))
+
+
 def _fit_words(words: Words, features: np.ndarray, labels: np.ndarray, rounds: int = 40) -> Chain:
     """Maximum likelihood of the word labels, by gradient steps of adapted size, with a weak prior."""
     inner = np.ones(len(labels), bool)
@@ -150,7 +189,8 @@ def fit_toxicity(labelled: DataFrame, sample: int = 600, chained: int = 60_000)
     """Fit a chain to ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1).
 
     At most ``sample`` documents of each label, picked by a hash of their id,
-    are used; the chain itself is fitted to about ``chained`` words of each.
+    are used; the chain itself is fitted to about ``chained`` words of each label,
+    from every one of these documents, next to the words that mark toxic ones.
     Null labels and texts are left out. Without both labels, every text gets
     the same low score.
     """
@@ -165,13 +205,13 @@ def fit_toxicity(labelled: DataFrame, sample: int = 600, chained: int = 60_000)
     texts = table.column("text").combine_chunks()
     words, features = split(texts)
     marks = _marking_features(words, features, toxic)
-    counts = np.diff(words.first)
-    few = np.concatenate([own[np.cumsum(counts[own]) <= max(chained, counts[own[:1]].sum())]
-                          for own in (np.flatnonzero(toxic), np.flatnonzero(~toxic))])
-    words, features = split(texts.take(pa.array(few)))
-    if len(marks) and len(words.hashes):
-        labels = np.isin(features, marks).any(0) & toxic[few][words.text_of()]
-        chain = _fit_words(words, features, labels.astype(np.int64))
+    marked = np.isin(features, marks).any(0)
+    if marked.any():
+        labels = marked & toxic[words.text_of()]
+        near = np.concatenate([_near_marks(words, marked, own, chained)
+                               for own in (np.flatnonzero(toxic), np.flatnonzero(~toxic))])
+        near.sort()
+        chain = _fit_words(_stretches(words, near), features[:, near], labels[near].astype(np.int64))
     expected = np.concatenate([_expected(chain, *split(p.column("text"))) for p in pieces(table, "text")])
     offset, slope = _fit_score(expected, toxic.astype(float))
     return chain._replace(offset=offset, slope=slope)

@@ -2,6 +2,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from shelfwise.llm.cap_filters import near_duplicate_vectors
 from shelfwise.llm.main_text import extract_main_text, main_text
@@ -120,18 +121,24 @@ def test_pieces_equal_the_library_and_restore_the_text(spark):
     assert decoded.count() == len(DOCS)
 
 
-def test_toxicity_of_held_out_documents(spark):
-    # Made-up words; "grumf" and "zonk" with any ending are the insults.
+# Made-up words; "grumf" and "zonk" with any ending are the insults.
+PLAIN = [f"{a}{b}{c}" for a in "bdfkl" for b in "aeiou" for c in ("rta", "nso", "mpi", "lve")]
+
+
+def _insults():
     random = np.random.default_rng(3)
-    plain = [f"{a}{b}{c}" for a in "bdfkl" for b in "aeiou" for c in ("rta", "nso", "mpi", "lve")]
     rows = []
     for i in range(600):
-        words = list(random.choice(plain, random.integers(20, 90)))
+        words = list(random.choice(PLAIN, random.integers(20, 90)))
         if i % 4 == 0:
             for _ in range(3):
                 words.insert(random.integers(len(words)), random.choice(["grumf", "zonk"]) + random.choice(["a", "os", "ing"]))
         rows.append((i, " ".join(words), int(i % 4 == 0)))
-    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    return rows
+
+
+def test_toxicity_of_held_out_documents(spark):
+    table = spark.createDataFrame(_insults(), "doc_id long, text string, toxic int")
     chain = fit_toxicity(table.where("doc_id < 400"))
     scored = score_toxicity(table.where("doc_id >= 400"), chain).collect()
     assert sum((r.score >= 0.7) == bool(r.toxic) for r in scored) >= 0.97 * len(scored)
@@ -139,6 +146,18 @@ def test_toxicity_of_held_out_documents(spark):
     assert all("grumf" in found.text[s.start:s.stop] or "zonk" in found.text[s.start:s.stop] for s in found.passages)
 
 
+def test_toxicity_learns_from_every_text_beside_a_very_long_one(spark):
+    table = spark.createDataFrame(_insults(), "doc_id long, text string, toxic int")
+    # The text that comes first of its label, with one of the insults at its end.
+    first = table.where("doc_id < 400 and toxic = 1").orderBy(F.xxhash64("doc_id")).first().doc_id
+    long = " ".join(np.random.default_rng(4).choice(PLAIN, 70_000)) + " grumfos"
+    table = table.withColumn("text", F.when(F.col("doc_id") == first, long).otherwise(F.col("text")))
+    scored = score_toxicity(table.where("doc_id >= 400"), fit_toxicity(table.where("doc_id < 400"))).collect()
+    assert sum((r.score >= 0.7) == bool(r.toxic) for r in scored) >= 0.97 * len(scored)
+    marked = " ".join(r.text[s.start:s.stop] for r in scored for s in r.passages)
+    assert "grumf" in marked and "zonk" in marked
+
+
 def test_toxicity_without_labels_scores_every_text_low(spark):
     docs = docs_table(spark)
     scored = score_toxicity(docs, fit_toxicity(docs.selectExpr("doc_id", "text", "cast(null as int) as toxic"))).collect()
