@@ -170,7 +170,7 @@ def _compare(cosine: float, plans: dict[int, Plan]):
     return compare
 
 
-def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.99) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.9999) -> DataFrame:
     """(vec_id, n_links, component_id) for each row of ``vectors`` (``vec_id`` integer, ``embedding``).
 
     Two rows are linked when the cosine of their vectors, in double precision,

@@ -28,7 +28,7 @@ def test_near_duplicate_vectors_match_brute_force(spark):
     expected = list(zip(ids, linked.sum(1).tolist(), component)) + [(i, 0, i) for i in range(500, 505)] + [
         (505, 1, 505), (506, 1, 505)]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
-    got = near_duplicate_vectors(table, recall=0.9999)
+    got = near_duplicate_vectors(table)
     assert rows_of(got, "vec_id", "n_links", "component_id") == sorted(expected, key=repr)
 
 
