@@ -11,8 +11,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.block_names import equal_texts
 from shelfwise.llm.cap_filters import near_duplicate_vectors
+from shelfwise.llm.collocations import collocations
 from shelfwise.llm.decontamination import find_benchmark_passages
+from shelfwise.llm.infilling import infill_texts, restored_text
 from shelfwise.llm.jaccard_join import similar_groups
 from shelfwise.llm.kd_shards import assign_shards
 from shelfwise.llm.main_text import extract_main_text
@@ -127,3 +130,22 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     scored = score_toxicity(docs, toxicity_chain(docs, read_table(spark, root, "labels")))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"), "passages")
+
+
+def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that are equal but for white space, and which of them stays."""
+    return equal_texts(read_table(spark, root, "documents"))
+
+
+def frequent_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 closest-knit phrases of each language."""
+    return collocations(read_table(spark, root, "documents"), least=30, top=2000)
+
+
+def infilling_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Documents cut at two line ends for learning to fill in the middle, as digests."""
+    made = infill_texts(read_table(spark, root, "documents").select("doc_id", "text"))
+    digest = lambda text: F.sha2(F.encode(text, "UTF-8"), 256)
+    return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       digest(F.col("text")).alias("output_sha256"),
+                       digest(restored_text(F.col("text"), F.col("form"))).alias("restored_sha256"))
