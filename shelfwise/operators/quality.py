@@ -1,8 +1,7 @@
 """Data-quality checks over the daily feed and the cleaned table.
 
 Checks only report; nothing is blocked. Aggregates are written so each is one
-partial-then-final aggregation; exact quartiles use Spark's ``percentile``,
-whose state grows with the number of distinct values, not with rows.
+partial-then-final aggregation; exact quartiles come from ``ranks``.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import parse_day, strip_ws
+from shelfwise.operators.ranks import exact_quantiles
 from shelfwise.session import shared_root
 from shelfwise.sources.schema import schema_of
 
@@ -29,9 +29,8 @@ REPORT_SCHEMA = schema_of(
 
 
 def quartiles(df: DataFrame, columns: list[str]) -> dict[str, tuple]:
-    """Exact q1, median, q3 (linear interpolation) per column, as scalars."""
-    row = df.agg(*[F.percentile(F.col(c), [0.25, 0.5, 0.75]).alias(c) for c in columns]).first()
-    return {c: tuple(row[c]) if row[c] is not None else (None, None, None) for c in columns}
+    """Exact q1, median, q3 (linear interpolation) per column; None where it has no values or doesn't exist."""
+    return {c: tuple(q) for c, q in exact_quantiles(df, columns, [0.25, 0.5, 0.75]).items()}
 
 
 def iqr_fences(q1, q3, multiplier: float = 1.5):
@@ -41,6 +40,21 @@ def iqr_fences(q1, q3, multiplier: float = 1.5):
     return q1 - multiplier * iqr, q3 + multiplier * iqr
 
 
+def outlier_check(df: DataFrame, columns: list[str], multiplier: float = 1.5) -> DataFrame:
+    """(column_name, lower, upper, outlier_count, note): the IQR fences of each column and the values beyond them.
+
+    A column that the table lacks has no fences, 0 outliers and a note; one without values has no fences and 0 outliers.
+    """
+    columns = list(dict.fromkeys(columns))
+    fences = {c: iqr_fences(q1, q3, multiplier) for c, (q1, _, q3) in quartiles(df, columns).items()}
+    beyond = [F.count_if((F.col(c).cast("double") < lo) | (F.col(c).cast("double") > hi)).alias(c)
+              for c, (lo, hi) in fences.items() if lo is not None]
+    counts = df.agg(*beyond).first().asDict() if beyond else {}
+    rows = [(c, *fences[c], counts.get(c, 0), None if c in df.columns else "column not found") for c in columns]
+    return df.sparkSession.createDataFrame(
+        rows, "column_name string, lower double, upper double, outlier_count long, note string")
+
+
 def surplus_rows(df: DataFrame, columns: list[str]) -> DataFrame:
     """Rows beyond the first of each group of equal ``columns`` (NULLs equal)."""
     return df.groupBy(*columns).count().agg(
@@ -77,7 +91,6 @@ def quality_report(spark: SparkSession, cleaned: DataFrame, multiplier: float =
         *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in cols],
         *[F.count_if(F.col(c) < 0).alias(f"neg_{c}") for c in NEGATIVE_CHECK_COLUMNS
           if c in cols],
-        *[F.percentile(F.col(c), [0.25, 0.75]).alias(f"q_{c}") for c in ("units_sold", "price")],
     ).first()
 
     keys = cleaned.groupBy(*KEY, "date").agg(F.count(F.lit(1)).alias("n"))
@@ -94,10 +107,7 @@ def quality_report(spark: SparkSession, cleaned: DataFrame, multiplier: float =
     sample = [r[0] for r in gap_rows.orderBy("k").limit(5).collect()]
     exact_dup = surplus_rows(cleaned, cols).first()["surplus"]
 
-    fences = {}
-    for c in ("units_sold", "price"):
-        q = base[f"q_{c}"]
-        fences[c] = iqr_fences(q[0], q[1], multiplier) if q else (None, None)
+    fences = {c: iqr_fences(q1, q3, multiplier) for c, (q1, _, q3) in quartiles(cleaned, ["units_sold", "price"]).items()}
     out_counts = cleaned.agg(*[
         F.count_if((F.col(c) < F.lit(lo)) | (F.col(c) > F.lit(hi))).alias(c)
         if lo is not None else F.lit(0).alias(c)

@@ -98,6 +98,11 @@ def outlier_rows(spark, root):
     return qa.outlier_rows(_raw(spark, root))
 
 
+def outlier_check(spark, root, columns=(*pf.NUMERIC_MEASURES, "profit_margin"), multiplier: float = 1.5):
+    """Outliers of each column of the cleaned feed; asking for a column it lacks is no error."""
+    return qa.outlier_check(cleaned_daily(spark, root), list(columns), multiplier)
+
+
 def gap_rows(spark, root):
     return qa.gap_rows(cleaned_daily(spark, root))
 
@@ -233,6 +238,14 @@ def _outlier_part(c: str) -> str:
 OUTLIER_ROWS_SQL = "WITH lines AS (SELECT DISTINCT * FROM store_daily) " + _union(
     [_outlier_part(c) for c in ("price", "units_sold", "dataset_demand_forecast")])
 
+OUTLIER_CHECK_SQL = "WITH " + CLEANED_CTE + ", " + ", ".join(
+    f"q_{c} AS (SELECT quantile_cont(CAST({c} AS DOUBLE), 0.25) AS a, quantile_cont(CAST({c} AS DOUBLE), 0.75) AS b FROM cleaned)"
+    for c in pf.NUMERIC_MEASURES) + " " + _union(
+    [f"SELECT '{c}' AS column_name, min(a - 1.5 * (b - a)) AS lower, min(b + 1.5 * (b - a)) AS upper, "
+     f"count(*) FILTER ({c} < a - 1.5 * (b - a) OR {c} > b + 1.5 * (b - a)) AS outlier_count, CAST(NULL AS VARCHAR) AS note "
+     f"FROM cleaned, q_{c}" for c in pf.NUMERIC_MEASURES]
+    + ["SELECT 'profit_margin', NULL, NULL, 0, 'column not found'"])
+
 GAP_ROWS_SQL = "WITH " + CLEANED_CTE + (
     ", g AS (SELECT ingest_seq, store_id, product_id, date, lag(date) OVER (PARTITION BY store_id, product_id "
     "ORDER BY date, ingest_seq) AS prev_date FROM cleaned WHERE date IS NOT NULL) "
