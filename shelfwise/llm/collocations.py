@@ -33,7 +33,9 @@ _GAP = _BREAK | np.isin(np.arange(256), [32, 9])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 #: Text of one chunk, and text whose entries meet in one task.
-_CHUNK_BYTES, _BUCKET_BYTES = 4 << 20, 24 << 20
+_CHUNK_BYTES, _BUCKET_BYTES = 2 << 20, 8 << 20
+#: Bits of a fingerprint that are sent; phrases that share them are parted by their text.
+_PAIR_MARK, _PHRASE_MARK = 40, 48
 #: Bits that mark frequent pairs, and those in one row of the table.
 PAIR_BITS, _SLICE_BITS = 1 << 27, 1 << 20
 
@@ -76,9 +78,9 @@ def _write_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                        "words": pa.array([data.tobytes()], pa.binary())})
 
 
-def _fingerprints(data: np.ndarray, spans: tuple[np.ndarray, np.ndarray], lang: str) -> np.ndarray:
+def _fingerprints(data: np.ndarray, spans: tuple[np.ndarray, np.ndarray], lang: str, bits: int) -> np.ndarray:
     own = np.frombuffer(lang.encode() + b"\n", np.uint8)
-    return mix(hash_spans(data, *spans) + hash_spans(own, np.array([0]), np.array([len(own)])))
+    return mix(hash_spans(data, *spans) + hash_spans(own, np.array([0]), np.array([len(own)]))) >> U64(64 - bits)
 
 
 def _runs(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -88,8 +90,9 @@ def _runs(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             yield int(bucket[run[0]]), run
 
 
-def _bucket(marks: np.ndarray, buckets: int) -> np.ndarray:
-    return ((marks >> U64(32)) % U64(buckets)).astype(np.int32)
+def _bucket(marks: np.ndarray, bits: int, buckets: int) -> np.ndarray:
+    """Buckets are ranges of marks, so that neighbours in one are close and pack well."""
+    return ((marks >> U64(bits - 32)) * U64(buckets) >> U64(32)).astype(np.int32)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str, np.ndarray]]:
@@ -105,8 +108,8 @@ def _deal_pairs(buckets: int):
         for _, lang, data in _chunks(batches):
             starts, ends = phrases_of(data, 2)[1]
             whole = ends >= 0
-            marks, counts = np.unique(_fingerprints(data, (starts[whole], ends[whole]), lang), return_counts=True)
-            runs = list(_runs(_bucket(marks, buckets)))
+            marks, counts = np.unique(_fingerprints(data, (starts[whole], ends[whole]), lang, _PAIR_MARK), return_counts=True)
+            runs = list(_runs(_bucket(marks, _PAIR_MARK, buckets)))
             yield pa.record_batch({"bucket": pa.array([b for b, _ in runs], pa.int32()),
                                    "marks": pa.array([pack_steps(marks[r]) for _, r in runs], pa.binary()),
                                    "counts": pa.array([pack(counts[r].astype(np.uint32)) for _, r in runs], pa.binary())})
@@ -149,7 +152,7 @@ def _deal_phrases(buckets: int, pairs):
             spans = phrases_of(data)
             starts, ends = spans[1]
             own = np.flatnonzero(ends >= 0)
-            place = _fingerprints(data, (starts[own], ends[own]), lang) % U64(PAIR_BITS)
+            place = _fingerprints(data, (starts[own], ends[own]), lang, _PAIR_MARK) % U64(PAIR_BITS)
             good = np.zeros(len(starts), bool)
             good[own] = (bits[place >> U64(3)] >> (7 - (place & U64(7))).astype(np.uint8)) & 1
             kept = [spans[0]]
@@ -160,9 +163,10 @@ def _deal_phrases(buckets: int, pairs):
                     fit = fit & good[k:k + len(fit)]
                 kept.append((starts[fit], ends[fit]))
             starts, ends = (np.concatenate(x) for x in zip(*kept))
-            marks, first, counts = np.unique(_fingerprints(data, (starts, ends), lang), return_index=True, return_counts=True)
+            marks, first, counts = np.unique(_fingerprints(data, (starts, ends), lang, _PHRASE_MARK),
+                                             return_index=True, return_counts=True)
             starts, ends = starts[first].astype(np.uint32), ends[first].astype(np.uint32)
-            runs = list(_runs(_bucket(marks, buckets)))
+            runs = list(_runs(_bucket(marks, _PHRASE_MARK, buckets)))
             binary = lambda f: pa.array([f(r) for _, r in runs], pa.binary())
             yield pa.record_batch({
                 "bucket": pa.array([b for b, _ in runs], pa.int32()), "marks": binary(lambda r: pack_steps(marks[r])),
