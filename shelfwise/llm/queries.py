@@ -23,7 +23,7 @@ from shelfwise.llm.perspectives import rotate_perspectives
 from shelfwise.llm.piece_transducer import decode_pieces, encode_pieces
 from shelfwise.llm.substring_dedup import remove_repeated_passages
 from shelfwise.llm.token_files import read_token_files, write_token_files
-from shelfwise.llm.toxicity import Chain, fit_toxicity, score_toxicity
+from shelfwise.llm.toxicity import Chain, fit_toxicity, labelled_sample, score_toxicity
 from shelfwise.session import new_run_dir
 from shelfwise.sources.tables import table_path
 
@@ -121,7 +121,7 @@ def held_out(doc_id: Column) -> Column:
 def toxicity_chain(docs: DataFrame, labels: DataFrame) -> Chain:
     """A toxicity model of the labels that aren't held out."""
     known = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return fit_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
+    return fit_toxicity(labelled_sample(docs, known))
 
 
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:

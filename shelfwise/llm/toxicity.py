@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from shelfwise.llm.jaccard_join import shingle_sets
 from shelfwise.llm.text_windows import U64, Words, hash_spans, mix, pieces, text_buffers, words_of
+from shelfwise.session import shared_root
 
 #: Weights of words and of their beginnings, by their hash.
 FEATURES = 1 << 18
@@ -189,8 +190,9 @@ def fit_toxicity(labelled: DataFrame, sample: int = 600, chained: int = 60_000)
     """Fit a chain to ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1).
 
     At most ``sample`` documents of each label, picked by a hash of their id,
-    are used; the chain itself is fitted to about ``chained`` words of each label,
-    from every one of these documents, next to the words that mark toxic ones.
+    are used, but for those that look like copies of an earlier one; the chain
+    itself is fitted to about ``chained`` words of each label, from every one of
+    the documents used, next to the words that mark toxic ones.
     Null labels and texts are left out. Without both labels, every text gets
     the same low score.
     """
@@ -217,6 +219,18 @@ def fit_toxicity(labelled: DataFrame, sample: int = 600, chained: int = 60_000)
     return chain._replace(offset=offset, slope=slope)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, sample: int = 600) -> DataFrame:
+    """(doc_id, text, toxic) of the documents that ``fit_toxicity`` would pick, without moving the others' texts.
+
+    ``labels`` has one row (``doc_id``, ``toxic``) for each labelled document.
+    """
+    shared_root(docs.sparkSession)
+    known = docs.where("text is not null").select("doc_id").join(labels.where("toxic in (0, 1)"), "doc_id")
+    picked = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for k in (0, 1)]
+    chosen = picked[0].unionAll(picked[1]).select("doc_id", "toxic").distinct()  # twice ``sample`` rows at most
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").checkpoint()
+
+
 def _without_copies(texts: pa.Array) -> np.ndarray:
     """False for texts that share the least or the greatest shingle with an earlier one."""
     hashes, first = shingle_sets(texts, 5)
@@ -245,6 +259,7 @@ def score_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
     Only ``text`` is read, as a whole; null is scored as an empty text.
     ``passages`` are the offending stretches as character positions, stop
     excluded. Other columns stay; those named as the added ones are replaced.
+    Texts of any length are scored whole; repeated rows stay and get equal scores.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
