@@ -11,7 +11,8 @@ ascending order and consists of
 
 ``ranks.ids`` holds the id of each rank (uint32). All numbers are little-endian.
 Files are written and read through the file systems that pyarrow knows (local,
-S3, GCS, HDFS); a repeated task writes the same files again.
+S3, GCS, HDFS); a repeated task writes the same files again. Each text is encoded
+once: its ids wait in a folder of their own until the ranks are known.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,9 +30,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.text_windows import Words, hash_spans, pieces, text_buffers, word_spans
+from shelfwise.llm.text_windows import Words, hash_spans, pack, pieces, text_buffers, unpack, word_spans
 from shelfwise.llm.word_cache import WordCache
-from shelfwise.session import shuffle_partitions
+from shelfwise.session import new_run_dir, shuffle_partitions
 
 #: Split pattern of tokenizers that drop white space and encode each word apart.
 _BY_WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -95,10 +97,6 @@ class Encoder:
         core = "".join(self.letters[b] for b in core.encode())
         return [t.id for t in self.tokenizer.model.tokenize(core)] + self.after[marks]
 
-    def frequencies(self, texts: pa.Array) -> np.ndarray:
-        """How often each id occurs in the texts."""
-        return self.words.frequencies(texts) if self.words else np.bincount(self.ids(texts)[0])
-
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row, number of ids of each text); null texts are empty."""
         if self.words:
@@ -120,18 +118,27 @@ def _with_end(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndar
     return np.insert(ids, np.cumsum(counts), end_id).astype(np.uint32), counts + 1
 
 
-def _count_ids(definition: str, end_id: int):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, counts = _encoder(definition), np.zeros(end_id + 1, np.int64)
-        for batch in batches:
-            counts[end_id] += batch.num_rows
-            for piece in pieces(batch, "text"):
-                own = encoder.frequencies(piece.column("text"))
-                counts = np.pad(counts, (0, max(0, len(own) - len(counts))))
-                counts[:len(own)] += own
-        ids = np.flatnonzero(counts)
-        yield pa.record_batch({"id": ids, "n": counts[ids]})
-    return count
+def _encode_part(definition: str, end_id: int, folder: str):
+    """Ids of one part's documents, as they are, and how often each occurs."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, times = _encoder(definition), np.zeros(end_id + 1, np.int64)
+        store, root = fs.FileSystem.from_uri(folder)
+        part, docs = TaskContext.get().partitionId(), 0
+        with (store.open_output_stream(f"{root}/{part}.ids", compression="zstd") as out,
+              store.open_output_stream(f"{root}/{part}.docs") as index):
+            for piece in (p for b in batches for p in pieces(b, "text")):
+                ids, counts = _with_end(*encoder.ids(piece.column("text")), end_id)
+                own = np.bincount(ids, minlength=len(times))
+                own[:len(times)] += times
+                times, docs = own, docs + len(counts)
+                out.write(pack(ids))
+                doc_ids = piece.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
+                index.write(np.stack([doc_ids, counts], 1).astype("<i8").tobytes())
+                index.write(np.array([-1, -1], "<i8").tobytes())  # the end of a piece
+        ids = np.flatnonzero(times)
+        same = lambda value: np.full(len(ids), value, np.int64)
+        yield pa.record_batch({"part": same(part), "n_docs": same(docs), "n_tokens": same(times.sum()), "id": ids, "n": times[ids]})
+    return encode
 
 
 def encode_ranks(ranks: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes, np.ndarray]:
@@ -162,24 +169,25 @@ def decode_ranks(control: bytes, data: bytes, counts: np.ndarray) -> np.ndarray:
     return value & _MASKS[lengths]
 
 
-def _write_part(definition: str, end_id: int, folder: str, ranks):
+def _rank_parts(encoded: str, folder: str, ranks):
+    """Write the files of whole parts from their ids."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, rank = _encoder(definition), ranks.value
-        store, root = fs.FileSystem.from_uri(folder)
-        part, docs, total = TaskContext.get().partitionId(), 0, 0
-        names = [f"{root}/part-{part}.{x}" for x in ("control", "data", "index")]
-        control, data, index = map(store.open_output_stream, names)
-        with control, data, index:
-            for batch in batches:
-                for piece in pieces(batch, "text"):
-                    ids, counts = _with_end(*encoder.ids(piece.column("text")), end_id)
-                    lengths, values, sizes = encode_ranks(rank[ids], counts)
+        (store, root), (_, raw) = fs.FileSystem.from_uri(folder), fs.FileSystem.from_uri(encoded)
+        for part in (p for b in batches for p in b.column("part").to_pylist()):
+            with store.open_input_file(f"{raw}/{part}.docs") as f:
+                docs = np.frombuffer(f.read(), "<i8").reshape(-1, 2)
+            names = [f"{root}/part-{part}.{x}" for x in ("control", "data", "index")]
+            control, data, index = map(store.open_output_stream, names)
+            with control, data, index, store.open_input_stream(f"{raw}/{part}.ids", compression="zstd") as ids:
+                at = 0
+                for end in np.flatnonzero(docs[:, 1] < 0).tolist():
+                    own, counts = docs[at:end].T
+                    lengths, values, sizes = encode_ranks(ranks.value[unpack(ids.read(4 * int(counts.sum())), np.uint32)], counts)
                     control.write(lengths)
                     data.write(values)
-                    own = piece.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
                     index.write(np.stack([own, counts, sizes], 1).astype("<i8").tobytes())
-                    docs, total = docs + len(counts), total + len(ids)
-        yield pa.record_batch({"part": [part], "n_docs": [docs], "n_tokens": [total]})
+                    at = end + 1
+            yield pa.record_batch({"part": [part]})
     return write
 
 
@@ -193,22 +201,30 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
     """
     session = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    store, root = fs.FileSystem.from_uri(folder)
+    encoded = f"{folder}/encoded-{uuid.uuid4().hex}"
+    store.create_dir(fs.FileSystem.from_uri(encoded)[1])
+    stage = f"{new_run_dir(session, 'token_counts')}/parts"
+    (docs.repartitionByRange(shuffle_partitions(session), "doc_id").sortWithinPartitions("doc_id", "text")
+     .mapInArrow(_encode_part(definition, end_id, encoded), "part long, n_docs long, n_tokens long, id long, n long")
+     .write.parquet(stage))
+    parts = session.read.parquet(stage)
     # One row for each id of the vocabulary that occurs.
-    counts = (docs.select("text").mapInArrow(_count_ids(definition, end_id), "id long, n long")
-              .groupBy("id").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "id").toPandas())
+    counts = parts.groupBy("id").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "id").toPandas()
     by_rank = counts["id"].to_numpy(np.uint32)
     if not len(by_rank):
         by_rank = np.array([end_id], np.uint32)
     rank = np.zeros(int(by_rank.max()) + 1, np.uint32)
     rank[by_rank] = np.arange(len(by_rank))
-    store, root = fs.FileSystem.from_uri(folder)
-    store.create_dir(root)
     with store.open_output_stream(f"{root}/ranks.ids") as out:
         out.write(by_rank.astype("<u4").tobytes())
+    # One row for each file.
+    parts = session.createDataFrame(parts.select("part", "n_docs", "n_tokens").distinct().collect(), "part long, n_docs long, n_tokens long")
     ranks = session.sparkContext.broadcast(rank)
-    written = (docs.repartitionByRange(shuffle_partitions(session), "doc_id").sortWithinPartitions("doc_id", "text")
-               .mapInArrow(_write_part(definition, end_id, folder, ranks), "part long, n_docs long, n_tokens long"))
-    return session.createDataFrame(written.collect(), "part long, n_docs long, n_tokens long")
+    (parts.select("part").repartition(shuffle_partitions(session), "part")
+     .mapInArrow(_rank_parts(encoded, folder, ranks), "part long").count())
+    store.delete_dir(fs.FileSystem.from_uri(encoded)[1])
+    return parts
 
 
 def _read_parts(folder: str, before: dict[int, int]):
