@@ -29,7 +29,7 @@ from shelfwise.llm.word_cache import WordCache
 
 MARK = "▁"
 #: Pairs of pieces whose weight is remembered.
-_REMEMBERED_PAIRS = 1_000_000
+_REMEMBERED_PAIRS = 100_000
 _compiled: dict[bytes, "PieceTransducer"] = {}
 
 
@@ -58,7 +58,7 @@ class PieceTransducer:
         lengths = np.array([len(b) for b in self.bytes_of])
         self.lengths, self.at = lengths, np.cumsum(lengths) - lengths
         self.flat = np.frombuffer(b"".join(self.bytes_of), np.uint8)
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}
         inside = {c for t in self.of_text for c in t}
         self.alone = np.array([b < 32 and chr(b) not in inside for b in range(256)])
         if any(MARK in t.lstrip(MARK) for t in self.of_text):
@@ -94,12 +94,13 @@ class PieceTransducer:
         """Weight of the arc ``piece`` after the arc ``before`` (-1: none or a byte)."""
         if not self.merging:
             return -self.scores[piece]
-        fits = self.fits.get((before, piece))
+        pair = before * len(self.texts) + piece
+        fits = self.fits.get(pair)
         if fits is None:
             if len(self.fits) > _REMEMBERED_PAIRS:
                 self.fits.clear()
             a, b = self.texts[before] if before >= 0 else "", self.texts[piece]
-            fits = self.fits[before, piece] = self.merged(a + b) == [x for x in (a, b) if x]
+            fits = self.fits[pair] = self.merged(a + b) == [x for x in (a, b) if x]
         return 0.0 if fits else inf
 
     def shortest_path(self, text: str) -> list[int]:
@@ -161,7 +162,10 @@ def _added(df: DataFrame, ddl: str) -> StructType:
 
 
 def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
-    """``docs`` with ``piece_ids`` (array of int), the ids of ``text``; null texts have none."""
+    """``docs`` with ``piece_ids`` (array of int), the ids of ``text``; null and empty texts have none.
+
+    Texts of any length are encoded whole; repeated rows stay and get equal ids.
+    """
     from pyspark.sql.pandas.types import to_arrow_schema
 
     schema = _added(docs, "piece_ids array<int>")

@@ -16,7 +16,7 @@ import pyarrow as pa
 
 U64 = np.uint64
 #: Text bytes worked on at once; a longer document is taken alone.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _WINDOW_BASE = U64(0xD6E8FEB86659FD93)
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -50,11 +50,14 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _power_table(base: int, n: int) -> np.ndarray:
+    """``base`` to the powers 0 to ``n``, or more; only the table for usual pieces is remembered."""
     known = _powers.get(base)
     if known is None or len(known) < n:
-        steps = np.full(max(n, PIECE_BYTES + 1), base, np.uint64)
-        steps[0] = 1
-        known = _powers[base] = np.cumprod(steps, dtype=np.uint64)
+        known = np.full(max(n, PIECE_BYTES + 1), base, np.uint64)
+        known[0] = 1
+        np.cumprod(known, out=known)
+        if n <= PIECE_BYTES + 1:
+            _powers[base] = known
     return known
 
 
@@ -85,7 +88,8 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bo
     """Hash of each stretch ``data[starts[i]:ends[i]]``."""
     n = len(data)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((_LOWER if lower else _LETTER)[data] * _power_table(_BASE, n)[:n], out=sums[1:])
+    np.multiply((_LOWER if lower else _LETTER)[data], _power_table(_BASE, n)[:n], out=sums[1:])
+    np.cumsum(sums, out=sums)
     inverse = _power_table(pow(_BASE, -1, 1 << 64), n)
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 

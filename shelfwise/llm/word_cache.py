@@ -15,8 +15,8 @@ import pyarrow as pa
 
 from shelfwise.llm.text_windows import Words, text_buffers, words_of
 
-#: Words remembered by a worker; beyond that it starts anew.
-REMEMBERED = 700_000
+#: Words remembered by a worker, about 30 bytes each; beyond that it starts anew.
+REMEMBERED = 400_000
 _COUNT_BITS = 32
 
 
@@ -28,41 +28,34 @@ class WordCache:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.keys, self.places = np.empty(0, np.uint64), np.empty(0, np.int64)
         self.flat = array("I")
 
-    def _places(self, texts: pa.Array, words: Words, keys: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(first of its ids in ``flat``, number of ids) of each distinct word; ``at`` is one place of it."""
-        if len(self.known) > REMEMBERED:
+    def _places(self, texts: pa.Array, words: Words, keys: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """First of its ids in ``flat`` and number of ids, in one number, of each distinct word; ``at`` is one place of it."""
+        if len(self.keys) > REMEMBERED:
             self.forget()
-        data, _ = text_buffers(texts)
-        data = data.tobytes()
-        places = np.empty(len(keys), np.int64)
-        for i, key in enumerate(keys.tolist()):
-            place = self.known.get(key)
-            if place is None:
-                own = self.encode(data[words.starts[at[i]]:words.ends[at[i]]].decode())
-                place = self.known[key] = len(self.flat) << _COUNT_BITS | len(own)
+        spot = np.searchsorted(self.keys, keys)
+        new = np.ones(len(keys), bool)
+        inside = spot < len(self.keys)
+        new[inside] = self.keys[spot[inside]] != keys[inside]
+        new = np.flatnonzero(new)
+        if len(new):
+            data, found = text_buffers(texts)[0], np.empty(len(new), np.int64)
+            for i, (start, end) in enumerate(zip(words.starts[at[new]].tolist(), words.ends[at[new]].tolist())):
+                own = self.encode(data[start:end].tobytes().decode())
+                found[i] = len(self.flat) << _COUNT_BITS | len(own)
                 self.flat.extend(own)
-            places[i] = place
-        return places >> _COUNT_BITS, places & ((1 << _COUNT_BITS) - 1)
-
-    def _gather(self, start: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        total = np.concatenate(([0], np.cumsum(counts)))
-        flat = np.frombuffer(self.flat, np.uint32) if len(self.flat) else np.empty(0, np.uint32)
-        return flat[np.repeat(start - total[:-1], counts) + np.arange(total[-1])], total
+            self.places = np.insert(self.places, spot[new], found)
+            self.keys = np.insert(self.keys, spot[new], keys[new])
+        return self.places[np.searchsorted(self.keys, keys)]
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row, number of ids of each text)."""
         words = self.split(texts)
         keys, at, spot = np.unique(words.hashes, return_index=True, return_inverse=True)
-        start, counts = self._places(texts, words, keys, at)
-        ids, total = self._gather(start[spot], counts[spot])
-        return ids, np.diff(total[words.first])
-
-    def frequencies(self, texts: pa.Array) -> np.ndarray:
-        """How often each id occurs in the texts."""
-        words = self.split(texts)
-        keys, at, times = np.unique(words.hashes, return_index=True, return_counts=True)
-        start, counts = self._places(texts, words, keys, at)
-        return np.bincount(self._gather(start, counts)[0], np.repeat(times, counts)).astype(np.int64)
+        places = self._places(texts, words, keys, at)[spot]
+        start, counts = places >> _COUNT_BITS, places & ((1 << _COUNT_BITS) - 1)
+        total = np.concatenate(([0], np.cumsum(counts)))
+        flat = np.frombuffer(self.flat, np.uint32) if len(self.flat) else np.empty(0, np.uint32)
+        return flat[np.repeat(start - total[:-1], counts) + np.arange(total[-1])], np.diff(total[words.first])
