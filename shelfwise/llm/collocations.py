@@ -163,8 +163,8 @@ def _deal_phrases(buckets: int, pairs):
                     fit = fit & good[k:k + len(fit)]
                 kept.append((starts[fit], ends[fit]))
             starts, ends = (np.concatenate(x) for x in zip(*kept))
-            marks, first, counts = np.unique(_fingerprints(data, (starts, ends), lang, _PHRASE_MARK),
-                                             return_index=True, return_counts=True)
+            marks, first, counts = np.unique(_fingerprints(data, (starts, ends), lang, 64), return_index=True, return_counts=True)
+            marks >>= U64(64 - _PHRASE_MARK)  # still one entry for each whole fingerprint
             starts, ends = starts[first].astype(np.uint32), ends[first].astype(np.uint32)
             runs = list(_runs(_bucket(marks, _PHRASE_MARK, buckets)))
             binary = lambda f: pa.array([f(r) for _, r in runs], pa.binary())
