@@ -138,18 +138,20 @@ def _met_before(filters: list[np.ndarray], this: int) -> np.ndarray:
     return shared @ shared.T > 0
 
 
-def _compare(cosine: float, plans: dict[int, Plan]):
-    """Links among the vectors of each filter in a block, each pair counted in its first common filter."""
+def compare_within_filters(cosine: float, plans: dict[int, Plan]):
+    """Links among the vectors of one length in each filter of a block, each pair counted in its first common filter."""
     def compare(table: pa.Table) -> pa.Table:
         number, part = (table.column(c).to_numpy() for c in ("filter", "part"))
         nodes, copies = (table.column(c).to_numpy() for c in ("node", "copies"))
         vectors = [v.values.to_numpy(zero_copy_only=False) for v in table.column("vector")]
-        order = np.argsort(number, kind="stable")
+        lengths = np.array([len(v) for v in vectors])
+        order = np.lexsort((lengths, number))
+        ends = np.flatnonzero((np.diff(number[order]) != 0) | (np.diff(lengths[order]) != 0)) + 1
         out: list[np.ndarray] = []
         across = table.column("block")[0].as_py()
         across = across["i"] != across["j"]
-        for rows in np.split(order, np.flatnonzero(np.diff(number[order])) + 1):
-            if len(rows) < 2 or len({len(vectors[r]) for r in rows}) > 1:
+        for rows in np.split(order, ends):
+            if len(rows) < 2:
                 continue
             unit = _unit([vectors[r] for r in rows])
             linked = unit @ unit.T >= cosine
@@ -209,7 +211,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, recall: floa
     found = (spots.join(full, "filter", "left")
              .withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int"))
              .select("node", "filter", "part", F.explode(block).alias("block")).join(distinct, "node")
-             .groupBy("block").applyInArrow(_compare(cosine, plans), "a long, b long, links long"))
+             .groupBy("block").applyInArrow(compare_within_filters(cosine, plans), "a long, b long, links long"))
     found.write.parquet(f"{folder}/links")
     found = session.read.parquet(f"{folder}/links")
 

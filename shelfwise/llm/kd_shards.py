@@ -3,10 +3,15 @@
 The documents of a node are split at a weighted median (by bytes) along the
 dimension in which they spread widest, until each leaf is a shard. Medians come
 from counts of bytes by key prefix, so neither documents nor keys are gathered.
+
+Large groups of equal texts are given to shards first, and the tree fills up what
+they leave, so that such a group stays together wherever it fits into a shard.
 """
 
 from __future__ import annotations
 
+from heapq import heapify, heapreplace
+from itertools import accumulate
 from math import ceil
 from typing import NamedTuple
 
@@ -19,6 +24,10 @@ from shelfwise.session import new_run_dir, shuffle_partitions
 _PLACE_BITS, _HASH_BITS, _STEP_BITS = 12, 20, 16
 
 
+#: Groups of equal texts with more than this share of a shard are placed before the tree grows.
+_LARGE_SHARE = 0.01
+
+
 class Split(NamedTuple):
     """Documents with a key below ``cut`` in dimension ``key`` go left, the others right."""
 
@@ -49,6 +58,17 @@ def _keys(docs: DataFrame, dimensions: list[str]) -> DataFrame:
     return docs.withColumns(keys)
 
 
+def place_groups(sizes: list[int], shards: int) -> list[int]:
+    """A shard for each group, the largest first, always the one with the fewest bytes so far."""
+    loads = [(0, k) for k in range(shards)]
+    heapify(loads)
+    homes = [0] * len(sizes)
+    for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
+        load, homes[i] = loads[0]
+        heapreplace(loads, (load + sizes[i], homes[i]))
+    return homes
+
+
 def _cut(rows: DataFrame, wanted: dict[int, tuple[str, float]]) -> dict[int, int]:
     """For each node, the key at which the bytes below it come nearest to a target.
 
@@ -85,9 +105,9 @@ def assign_shards(docs: DataFrame, dimensions: list[str], shards: int | None = N
     ``docs`` has ``doc_id``, ``text`` and the numeric ``dimensions``. ``size``
     is the text's UTF-8 bytes (null: none) plus 8. The number of shards is
     given, or follows from ``target_bytes``. ``slot`` numbers the documents of
-    a shard from 0 without gaps. Sizes are as equal as whole documents allow.
-    Rows with equal texts stay together if their ``dimensions`` are equal and
-    they hold no more than a hundredth of a shard.
+    a shard from 0 without gaps. Rows with equal texts share a shard, unless
+    they hold more bytes than an average one or, in small groups, differ in their
+    ``dimensions``. Sizes are as equal as these groups and whole documents allow.
     """
     session = docs.sparkSession
     folder = new_run_dir(session, "shards")
@@ -99,11 +119,24 @@ def assign_shards(docs: DataFrame, dimensions: list[str], shards: int | None = N
     rows = session.read.parquet(f"{folder}/metadata")
     total = rows.agg(F.sum("size")).first()[0] or 0
     shards = shards or max(1, ceil(total / target_bytes))
+    group = ["text_crc32", "size"]
     # At most a hundred groups for each shard.
-    large = (rows.groupBy("text_crc32", "size").agg(F.sum("size").alias("bytes"))
-             .where(F.col("bytes") > total / shards / 100).select("text_crc32", "size", F.lit(True).alias("large")))
-    _keys(rows.join(F.broadcast(large), ["text_crc32", "size"], "left"), places).write.parquet(f"{folder}/keys")
+    large = (rows.groupBy(*group).agg(F.sum("size").alias("bytes"))
+             .where(F.col("bytes") > total / shards * _LARGE_SHARE).orderBy(F.desc("bytes"), *group).collect())
+    # Those too large for a shard have no home: the tree parts their rows.
+    parted = [g for g in large if g["bytes"] > total / shards]
+    whole = large[len(parted):]
+    homes = place_groups([g["bytes"] for g in whole], shards)
+    known = session.createDataFrame(
+        [(g["text_crc32"], g["size"], home) for g, home in zip(large, [None] * len(parted) + homes)],
+        "text_crc32 long, size long, home int").withColumn("large", F.lit(True))
+    _keys(rows.join(F.broadcast(known), group, "left"), places).write.parquet(f"{folder}/keys")
     rows = session.read.parquet(f"{folder}/keys")
+    # What each shard has left for the tree, summed up.
+    room = [total / shards] * shards
+    for g, home in zip(whole, homes):
+        room[home] = max(room[home] - g["bytes"], 0.0)
+    room = list(accumulate(room, initial=0.0))
 
     # Nodes are named by their first shard; each holds a run of shards.
     nodes, splits = {0: shards}, {}
@@ -115,12 +148,13 @@ def assign_shards(docs: DataFrame, dimensions: list[str], shards: int | None = N
         return Split(key, cut, tree(first, count // 2), tree(first + count // 2, count - count // 2))
 
     while any(count > 1 for count in nodes.values()):
-        now = rows.withColumn("node", shard_of(tree(0, shards)))
+        now = rows.where("home is null").withColumn("node", shard_of(tree(0, shards)))
         keys = [f"key_{i}" for i in range(len(places))]
         spread = {r.node: r for r in now.groupBy("node").agg(F.sum("size").alias("size"), *[
             (F.shiftright(F.max(k), _HASH_BITS) - F.shiftright(F.min(k), _HASH_BITS)).alias(k) for k in keys]).collect()}
         open_ = {n: c for n, c in nodes.items() if c > 1}
-        wanted = {n: (max(keys, key=lambda k: spread[n][k]), spread[n].size * (c // 2) / c)
+        share = lambda n, c: (room[n + c // 2] - room[n]) / ((room[n + c] - room[n]) or 1.0)
+        wanted = {n: (max(keys, key=lambda k: spread[n][k]), spread[n]["size"] * share(n, c))
                   for n, c in open_.items() if n in spread}
         cuts = _cut(now, wanted) if wanted else {}
         for n, c in open_.items():
@@ -128,7 +162,7 @@ def assign_shards(docs: DataFrame, dimensions: list[str], shards: int | None = N
             nodes[n], nodes[n + c // 2] = c // 2, c - c // 2
 
     blocks = shuffle_partitions(session)
-    placed = rows.withColumn("shard", shard_of(tree(0, shards))).withColumn(
+    placed = rows.withColumn("shard", F.coalesce("home", shard_of(tree(0, shards)))).withColumn(
         "block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
     # One row for each shard and block.
     counts = placed.groupBy("shard", "block").agg(F.count("*").alias("n"))

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from shelfwise.llm.cap_filters import near_duplicate_vectors
+from shelfwise.llm.cap_filters import Plan, compare_within_filters, near_duplicate_vectors
 from shelfwise.llm.main_text import extract_main_text, main_text
 from shelfwise.llm.perspectives import rotate_perspectives
 from shelfwise.llm.piece_transducer import PieceTransducer, decode_pieces, encode_pieces
@@ -32,6 +32,14 @@ def test_near_duplicate_vectors_match_brute_force(spark):
     assert rows_of(got, "vec_id", "n_links", "component_id") == sorted(expected, key=repr)
 
 
+def test_vectors_of_another_length_in_a_filter_take_no_links_away():
+    block = {"i": -1, "j": -1}
+    table = pa.table({"block": [block] * 3, "filter": [2] * 3, "part": [0] * 3, "node": [1, 2, 3], "copies": [1] * 3,
+                      "vector": [[1.0, 2.0], [1.0] * 4098, [2.0, 4.0]]})
+    found = compare_within_filters(0.9, {2: Plan(-2.0, 1, 1), 4098: Plan(-2.0, 1, 1)})(table).to_pylist()
+    assert {r["a"]: r["links"] for r in found} == {1: 1, 3: 1}
+
+
 def test_main_text_leaves_out_what_stands_beside_the_article(spark):
     page = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body>
       <div class="top-menu"><a href="/">Home</a> <a href="/b">More</a></div><div id=cookieNotice>Cookies!</div>

@@ -117,6 +117,29 @@ def test_shards_have_near_equal_bytes_and_gapless_slots(spark):
         assert own == list(range(len(own)))
 
 
+def test_equal_texts_share_a_shard_wherever_they_fit(spark):
+    # Groups of 200, 100 and 50 equal texts among single ones; the last group is larger than a shard.
+    docs = spark.range(4000).selectExpr(
+        "id as doc_id", "case when id < 200 then repeat('a', 90) when id < 300 then repeat('b', 99) "
+        "when id < 350 then 'c' when id >= 3000 then repeat('d', 95) else concat(id, repeat('z', int(id % 97))) end as text",
+        "id % 7 as a")
+    rows = assign_shards(docs, ["a"], 4).collect()
+    homes = {}
+    for r in rows:
+        homes.setdefault("abc"[(r.doc_id >= 200) + (r.doc_id >= 300)] if r.doc_id < 350 else "d" if r.doc_id >= 3000 else "", set()).add(r.shard)
+    assert [len(homes[g]) for g in "ab"] == [1, 1] and len(homes["d"]) > 1
+    sizes = [sum(r["size"] for r in rows if r.shard == k) for k in range(4)]
+    assert max(sizes) - min(sizes) <= 0.05 * sum(sizes) / 4
+    assert sorted((r.shard, r.slot) for r in rows) == [(k, i) for k in range(4) for i in range(sum(r.shard == k for r in rows))]
+
+
+def test_target_bytes_set_the_number_of_shards(spark):
+    docs = spark.range(1000).selectExpr("id as doc_id", "concat(id, repeat('z', 88)) as text", "id as a")
+    rows = assign_shards(docs, ["a"], target_bytes=20_000).collect()
+    total = sum(r["size"] for r in rows)
+    assert {r.shard for r in rows} == set(range(-(-total // 20_000)))
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
