@@ -1,4 +1,5 @@
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -101,16 +102,38 @@ def test_every_speaker_becomes_the_assistant_once(spark):
              (1, 3, "ann", "Bye"), (1, None, None, "?"), (2, 0, "system", "Alone"), (None, 1, "cy", "No id")]
     table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
     rows = {}
-    for r in sorted(rotate_perspectives(table, part_turns=2).collect(), key=lambda r: tuple(r.part)):
+    for r in sorted(rotate_perspectives(table, part_turns=2, context_turns=0).collect(), key=lambda r: tuple(r.part)):
         text, learned = rows.get((r.conv_id, r.participant), ("", []))
         rows[r.conv_id, r.participant] = text + r.text, learned + [r.text[s.start:s.stop] for s in r.learn]
     assert set(rows) == {(1, "ann"), (1, "bob"), (None, "cy")}
     assert rows[1, "ann"] == (
         "<|user unknown|>\n?<|end|>\n<|system|>\nBe kind.<|end|>\n<|assistant|>\nHi < |end|><|end|>\n"
-        "<|user bob|>\n<|end|>\n<|assistant|>\nBye<|end|>\n", ["Hi < |end|><|end|>\n", "Bye<|end|>\n"])
+        "<|system|>\nBe kind.<|end|>\n<|user bob|>\n<|end|>\n<|assistant|>\nBye<|end|>\n", ["Hi < |end|><|end|>\n", "Bye<|end|>\n"])
     assert rows[1, "bob"][1] == ["<|end|>\n"]
 
 
+def test_later_parts_start_with_the_system_turn_and_masked_context(spark):
+    # A dialogue of 150 turns and a short one, invented for the test; turn numbers have a gap.
+    turns = [("long", k + 500 * (k > 100), "system" if k == 0 else ("ann", "bob")[k % 2], f"says {k}.") for k in range(150)]
+    turns += [("short", k, ("system", "ann")[k], f"told {k}.") for k in range(2)]
+    table = spark.createDataFrame(turns, "conv_id string, turn long, role string, text string")
+    found = rotate_perspectives(table).collect()
+    for speaker in ("ann", "bob"):
+        parts = sorted((r for r in found if (r.conv_id, r.participant) == ("long", speaker)), key=lambda r: tuple(r.part))
+        assert len(parts) > 2 and sum(r.n_turns for r in parts) == 150
+        seen = 0
+        for r in parts:
+            shown = [int(x) for x in re.findall(r"says (\d+)\.", r.text)]
+            assert r.text.startswith("<|system|>\nsays 0.<|end|>\n") and r.text.count("<|system|>") == 1
+            assert shown == sorted({0, *range(max(seen - 8, 0), seen + r.n_turns)})
+            learned = [r.text[s.start:s.stop] for s in r.learn]
+            own = [k for k in range(max(seen, 1), seen + r.n_turns) if ("ann", "bob")[k % 2] == speaker]
+            assert learned == [f"says {k}.<|end|>\n" for k in own]
+            seen += r.n_turns
+    assert [(r.n_turns, r.text) for r in found if r.conv_id == "short"] == [
+        (2, "<|system|>\ntold 0.<|end|>\n<|assistant|>\ntold 1.<|end|>\n")]
+
+
 def _model():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         return f.read()
