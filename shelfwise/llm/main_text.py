@@ -7,8 +7,9 @@ the sum surges from zero a stretch of text begins, where it dives back to zero
 it ends. The stretch with the most text is the article, kept line by line.
 Parts left out from the midst of a container's text don't end a stretch.
 
-Text in <article> and <main> is a stretch of its own, whose length counts
-several times, so that a teaser in an <article> doesn't stand for the story.
+The same search runs inside <article> and <main>, where it takes lists of links
+off; the other stretches there belong together, and their length counts several
+times, so that a teaser in an <article> doesn't stand for the story.
 """
 
 from __future__ import annotations
@@ -29,9 +30,10 @@ from pyspark.sql.types import StructType
 WINDOW = 3
 #: How many times the length of an <article> or <main> counts.
 ARTICLE_WEIGHT = 3
-_RAW = "script style noscript template textarea svg iframe title head object canvas select option".split()
+_RAW = "script style noscript template textarea svg iframe title head object canvas select datalist".split()
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|\]\]>|<[!?][^>]*(?:>|\Z)"
+    r"|<svg\b[^>]*/>"
     rf"|<({'|'.join(x for x in _RAW if x != 'head')})\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>|</?[a-zA-Z][^>]*(?:>|\Z)""", re.S | re.I)
 _INLINE = frozenset(
@@ -53,13 +55,15 @@ _ASIDE = frozenset("nav footer aside menu dialog button".split())
 _NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Words in a class, id or role that mark parts beside the article, however long they are.
 _ANSWERS = frozenset(
-    "comment comments consent cookie cookies disqus login newsletter popup replies signup subscribe "
+    "comment comments consent cookie cookies disqus login newsletter popup replies responses signup subscribe "
     "subscription".split())
 #: Words that mark such parts, but also stand at wrappers of the whole page.
 _BESIDE = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs complementary contentinfo footer "
     "menu modal nav navbar navigation notice notices pagination pager promo promotion related search share sharing "
     "sidebar social sponsor sponsored toolbar widget widgets".split())
+#: Those that are as well the topic of a <section> of an article, unless it is mostly links.
+_TOPICS = frozenset("related search social".split())
 _DIGITS = re.compile(r"\d+")
 _HEADS = frozenset("header masthead topbar".split())
 #: What follows these in a name tells of the element's surroundings or topic, as in has-sidebar.
@@ -93,20 +97,28 @@ class Block(NamedTuple):
 
 
 class Line(NamedTuple):
-    """Text of ``block``, the length that counts, and the number of the outermost <article> or <main> around, or 0."""
+    """Text of ``block``, the length that counts, and the number of the outermost <article> or <main> around, or 0.
+
+    ``linked`` counts its characters in links, white space aside.
+    """
 
     text: str
     length: int
     article: int
     block: Block | None
+    linked: int
 
 
 class Part(NamedTuple):
-    """Lines of an element that seems to stand beside the article; ``sure`` if its length can't tell otherwise."""
+    """Lines of an element that seems to stand beside the article.
+
+    ``sure`` if its length can't tell otherwise; ``topic`` if it may be a section of the article by that name.
+    """
 
     start: int
     stop: int
     sure: bool
+    topic: bool
 
 
 def _read(page: str) -> tuple[list[Line], list[Part], list[int]]:
@@ -125,9 +137,10 @@ def _read(page: str) -> tuple[list[Line], list[Part], list[int]]:
         nonlocal linked
         line = " ".join("".join(text).split())
         if line:
-            only_links = linked >= len(line.replace(" ", "")) and not articles
-            lines.append(Line(line, 0 if only_links else len(line), article if articles else 0,
-                              stack[blocks[-1]][1] if stack and blocks[-1] >= 0 else None))
+            own = stack[blocks[-1]][1] if stack and blocks[-1] >= 0 else None
+            # A linked heading or paragraph of an article is text of it.
+            only_links = linked >= len(line.replace(" ", "")) and not (articles and own and own.name in _FLOW)
+            lines.append(Line(line, 0 if only_links else len(line), article if articles else 0, own, linked))
         text.clear()
         linked = 0
 
@@ -186,7 +199,8 @@ def _read(page: str) -> tuple[list[Line], list[Part], list[int]]:
             or not articles and (name == "header" or bool(names & _HEADS)))
         if beside:
             end_line()
-            parts.append(Part(len(lines), -1, sure))
+            topic = name == "section" and articles > 0 and not sure and names & _BESIDE <= _TOPICS
+            parts.append(Part(len(lines), -1, sure, topic))
         if name in ("h1", "main"):
             heads.append(len(lines))
         if name in ("article", "main"):
@@ -217,7 +231,9 @@ def _beside(lines: list[Line], parts: list[Part], heads: list[int]) -> np.ndarra
             out[part.start:part.stop] = True
             done = part.stop
         elif part.start >= done:
-            unsure.append((part, head))
+            own = lines[part.start:part.stop]
+            if not part.topic or 2 * sum(n.linked for n in own) > sum(n.length for n in own):
+                unsure.append((part, head))
     sums = np.concatenate(([0], np.cumsum(np.where(out, 0, [n.length for n in lines]))))
     done = 0
     for part, head in unsure:
@@ -246,10 +262,10 @@ def _goes_on(before: Block | None, after: Block | None) -> bool:
     return all(plain) or any(flows) and one is not None and one.name not in ("html", "body")
 
 
-def page_lines(page: str) -> tuple[list[tuple[str, int]], list[tuple[str, int]], int]:
-    """(lines outside <article> and <main>, lines inside, length of the longest of these elements).
+def page_lines(page: str) -> tuple[list[tuple[str, int]], dict[int, list[Line]]]:
+    """(lines outside <article> and <main>, lines of each outermost one of these).
 
-    A line is the text of a block and the length that counts.
+    A line outside is the text of a block and the length that counts.
 
     A gap of empty lines stands for parts beside the article, unless text of
     the same container goes on after them. Lists of links between such text
@@ -257,8 +273,7 @@ def page_lines(page: str) -> tuple[list[tuple[str, int]], list[tuple[str, int]],
     """
     lines, parts, heads = _read(page)
     found: list[tuple[str, int]] = []
-    inside: list[tuple[str, int]] = []
-    articles: defaultdict[int, int] = defaultdict(int)
+    articles: defaultdict[int, list[Line]] = defaultdict(list)
     last: Line | None = None
     links: list[Line] = []
     gap = False
@@ -266,41 +281,74 @@ def page_lines(page: str) -> tuple[list[tuple[str, int]], list[tuple[str, int]],
         if beside:
             gap = True
         elif line.article:
-            inside.append(line[:2])
-            articles[line.article] += line.length
+            articles[line.article].append(line)
         elif not line.length:
             links.append(line)
         else:
             if last and (gap or links) and _goes_on(last.block, line.block):
-                if len(links) < WINDOW or all(b and b.name in _FLOW for b in (last.block, line.block)):
+                if len(links) < WINDOW or _in_flow(last, line):
                     found += [(n.text, len(n.text)) for n in links]
             else:
                 found += [(n.text, 0) for n in links] + [("", 0)] * (WINDOW * gap)
             found.append(line[:2])
             last, links, gap = line, [], False
-    return found, inside, max(articles.values(), default=0)
+    return found, articles
 
 
-def _longest_stretch(lines: list[tuple[str, int]]) -> tuple[int, str]:
-    """(length, text) of the stretch with the most text."""
-    if not lines:
-        return 0, ""
-    lengths = np.array([n for _, n in lines])
+def _in_flow(before: Line, after: Line) -> bool:
+    """Whether what stands between these lines stands between paragraphs."""
+    return all(n.block and n.block.name in _FLOW for n in (before, after))
+
+
+def _stretches(lengths: np.ndarray) -> np.ndarray:
+    """(first line, line after the last) of each stretch of text."""
+    if not len(lengths):
+        return np.empty((0, 2), int)
     ahead = np.convolve(lengths, np.ones(WINDOW, int))[WINDOW - 1:]
     behind = np.convolve(lengths, np.ones(WINDOW, int))[:len(lengths)]
     # A line lies in a stretch if text follows and text came within the window.
-    edges = np.flatnonzero(np.diff((ahead > 0) & (behind > 0), prepend=False, append=False)).reshape(-1, 2)
+    return np.flatnonzero(np.diff((ahead > 0) & (behind > 0), prepend=False, append=False)).reshape(-1, 2)
+
+
+def _longest_stretch(lines: list[tuple[str, int]]) -> tuple[int, str]:
+    """(length, text) of the stretch with the most text."""
+    lengths = np.array([n for _, n in lines], int)
+    edges = _stretches(lengths)
     if not len(edges):
         return 0, ""
     surge, dive = max(edges, key=lambda e: lengths[e[0]:e[1]].sum())
     return int(lengths[surge:dive].sum()), " ".join(t for t, _ in lines[surge:dive] if t)
 
 
+def _article_text(lines: list[Line]) -> tuple[int, str]:
+    """(length, text) of all stretches of an <article>, with the lists of links between its paragraphs."""
+    lengths = np.array([n.length for n in lines], int)
+    edges = _stretches(lengths)
+    kept: list[Line] = []
+    for k, (surge, dive) in enumerate(edges):
+        if k and _in_flow(lines[edges[k - 1][1] - 1], lines[surge]):
+            kept += lines[edges[k - 1][1]:surge]
+        kept += lines[surge:dive]
+    return int(lengths.sum()), " ".join(n.text for n in kept)
+
+
+def _is_teaser(lines: list[Line]) -> bool:
+    """Whether an <article> has a heading that is a link, as to the story it announces."""
+    return any(n.linked and n.block and _DIGITS.sub("", n.block.name) == "h" for n in lines)
+
+
 def main_text(page: str | None) -> str:
-    """Lines of the page's main stretch of text, joined by a space; empty for null."""
-    lines, inside, longest = page_lines(page or "")
+    """Lines of the page's main stretch of text, joined by a space; empty for null.
+
+    Of several articles all are taken, but for teasers much shorter than the longest one.
+    """
+    lines, articles = page_lines(page or "")
     length, text = _longest_stretch(lines)
-    return text if length > ARTICLE_WEIGHT * longest else " ".join(t for t, _ in inside)
+    found = [(*_article_text(own), _is_teaser(own)) for own in articles.values()]
+    longest = max((n for n, _, _ in found), default=0)
+    if length > ARTICLE_WEIGHT * longest:
+        return text
+    return " ".join(t for n, t, teaser in found if t and not (teaser and ARTICLE_WEIGHT * n < longest))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -308,7 +356,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Null and empty pages, and pages without text outside menus and the like,
     give an empty text. Character references are decoded, white space within a
-    block becomes one space, blocks are joined by one space.
+    block becomes one space, blocks are joined by one space. Pages are read
+    whole, however long, and each row by itself, so repeated rows give equal texts.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 

@@ -96,6 +96,31 @@ def test_main_text_prefers_a_long_story_to_teasers_in_articles():
     assert main_text(f"<p>Our river news</p>{f'<article>{SAID}</article>' * 3}<p>All rights reserved</p>") == " ".join([SAID] * 3)
 
 
+def test_main_text_reads_past_lists_of_options_and_closed_drawings():
+    assert main_text(f"<article><datalist id=x><option>Ann<option>Bob</datalist><p>{SAID}</article>") == SAID
+    assert main_text(f"<article><svg class=i /><p>{SAID}</p><svg><text>x</text></svg><p>End.</article>") == f"{SAID} End."
+
+
+def test_main_text_searches_articles_too():
+    menu = "<ul>" + "<li><a href=x>More</a>" * 5 + "</ul>"
+    for page in (f"{menu}<p>{SAID}</p><p>End.</p>", f"<p>{SAID}</p><p>End.</p>{menu}", f"<div>{SAID}</div>{menu}<div>End.</div>"):
+        assert main_text(f"<article>{page}</article>") == f"{SAID} End.", page
+    # Sources between paragraphs, a linked heading and a linked last paragraph are text.
+    page = f"<article><h1><a href=x>Flood</a></h1><p>{SAID}</p>{menu}<p>End.</p><p><a href=y>Report</a></p></article>"
+    assert main_text(page) == f"Flood {SAID} {'More ' * 5}End. Report"
+    teaser = "<article><h3><a href=y>Storm</a></h3><p>Soon.</p></article>"
+    assert main_text(f"<article><p>{SAID}</p></article>{teaser}") == SAID
+    assert main_text(f"<article><p>{SAID}</p><div class=responses><p>{SAID}</p></div></article>") == SAID
+
+
+def test_main_text_keeps_sections_named_after_their_topic():
+    for name in ("class=social", "id=related-work"):
+        page = f"<article><p>Start.</p><section {name}><h2>Towns</h2><p>{SAID}</p></section><p>End.</p></article>"
+        assert main_text(page) == f"Start. Towns {SAID} End."
+        links = "<ul>" + "<li><a href=x>Another story</a>" * 4 + "</ul>"
+        assert main_text(f"<article><p>{SAID}</p><section {name}><h2>See</h2>{links}</section></article>") == SAID
+
+
 def test_every_speaker_becomes_the_assistant_once(spark):
     # Dialogue invented for the test.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob", None), (1, 3, "ann", "Bye"),
