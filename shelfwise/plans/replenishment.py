@@ -95,8 +95,9 @@ def score_risk(spark: SparkSession, root: str, out_dir: str | None = None) -> Da
     """Write the risk table, and beside it the number of rows and series without a forecast."""
     out = out_dir or new_run_dir(spark, "risk")
     write_stage(risk_rows(spark, root).select(RISK_COLUMNS), f"{out}/risk")
-    write_stage(unmatched_forecast_count(spark, root), f"{out}/unmatched")
-    return spark.read.parquet(f"{out}/risk")
+    risk = spark.read.parquet(f"{out}/risk")
+    write_stage(unmatched_forecast_counts(risk, supplied_forecast(spark, root)), f"{out}/unmatched")
+    return risk
 
 
 def recommend_actions(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
@@ -148,10 +149,17 @@ def daily_replenishment_run(spark: SparkSession, root: str, as_of: datetime = DE
     return spark.read.parquet(f"{out}/actions")
 
 
-def daily_replenishment(spark: SparkSession, root: str,
-                        as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The daily run's result without writing stages (same rows)."""
-    return daily_actions(cleaned_daily(spark, root), supplied_forecast(spark, root),
+def stored_cleaned_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned feed from a fresh stage table, for jobs that read it more than once."""
+    out = f"{new_run_dir(spark, 'cleaned')}/cleaned"
+    write_stage(cleaned_daily(spark, root), out)
+    return read_stage(spark, out, CLEANED_DAILY)
+
+
+def daily_replenishment(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF,
+                        cleaned: DataFrame | None = None) -> DataFrame:
+    """The daily run's result without writing stages (same rows), from ``cleaned`` if it is given."""
+    return daily_actions(cleaned_daily(spark, root) if cleaned is None else cleaned, supplied_forecast(spark, root),
                          as_of).select(DAILY_RUN_COLUMNS)
 
 
@@ -176,12 +184,12 @@ def _investigated_top(spark: SparkSession, root: str, n: int, as_of: datetime) -
     top = top_risk_pairs(latest_risk_rows(spark, root), n).select(
         "rank", *KEY, F.col("inventory_level").alias("current_inventory"),
         F.col("rolling_7_day_avg_sales").alias("mean_sales"))
+    # Stored, so that its n rows pick the forecasts without a second ranking.
+    top = _written(spark, top, "top_risks", None)
     fc = supplied_forecast(spark, root).select(
         *KEY, F.col("forecast_7_day_demand").alias("forecast"), "model_used")
-    # The top side has at most n rows: broadcasting it keeps the forecast
-    # table where it is.
-    pairs = fc.join(F.broadcast(top), KEY, "right")
-    return investigate(pairs, as_of)
+    fc = fc.join(F.broadcast(top.select(*KEY)), KEY, "left_semi")
+    return investigate(top.join(fc, KEY, "left"), as_of)
 
 
 def investigate_top_risks(spark: SparkSession, root: str, n: int = 5,

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.operators import kpi
 from shelfwise.operators.outcomes import forecast_run_accuracy as run_accuracy
 from shelfwise.plans.replenishment import (DEFAULT_AS_OF, cleaned_daily, daily_replenishment,
-                                           latest_risk_rows, risk_rows, supplied_forecast)
+                                           latest_risk_rows, risk_rows, stored_cleaned_daily,
+                                           supplied_forecast)
 from shelfwise.plans.sql_common import (CLEANED_CTE, LATEST_FORECAST_CTE, LATEST_RISK_CTE,
                                         RISK_CTE, rnd)
 from shelfwise.sources.tables import read_input
@@ -97,7 +98,8 @@ def risk_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_scorecard(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return kpi.store_scorecard(cleaned_daily(spark, root), daily_replenishment(spark, root, as_of))
+    cleaned = stored_cleaned_daily(spark, root)
+    return kpi.store_scorecard(cleaned, daily_replenishment(spark, root, as_of, cleaned))
 
 
 def category_risk_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -102,3 +102,10 @@ def test_weekly_forecast_and_backtest(spark, data_dir, out_dir):
     assert all(r["train_rows"] > 0 and r["test_rows"] > 0 and r["mae"] <= r["rmse"] for r in quarters)
     known = [r["train_rows"] for r in quarters]
     assert known == sorted(known)
+
+
+def test_score_risk_writes_the_counts_of_missing_forecasts(spark, data_dir, out_dir):
+    from shelfwise.plans.replenishment import score_risk, unmatched_forecast_count
+
+    score_risk(spark, data_dir, out_dir)
+    assert spark.read.parquet(f"{out_dir}/unmatched").collect() == unmatched_forecast_count(spark, data_dir).collect()
