@@ -15,6 +15,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.session import new_run_dir
+
 #: Turns in one rendered part; longer dialogues go on in the next part.
 PART_TURNS = 64
 #: Turns repeated from the part before.
@@ -61,7 +63,8 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS,
     Repeated rows are one turn; turns of one number are ordered by role and
     text, nulls first. A null text is empty. A turn without role is the user
     ``unknown`` and no participant. A conversation without participants has no
-    row. A null ``conv_id`` is a conversation of its own.
+    row. A null ``conv_id`` is a conversation of its own. A working table is
+    written under the shared folder.
     """
     turns = turns.select("conv_id", "turn", "role", "text").distinct()
     block = F.floor(F.coalesce("turn", F.lit(-1)) / part_turns)
@@ -71,11 +74,16 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS,
              .withColumn("more", F.floor((F.row_number().over(order) - 1) / part_turns))
              .groupBy("conv_id", "block", "more")
              .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")))
-    first_system = turns.where("role = 'system'").groupBy("conv_id").agg(
-        F.min(F.struct("turn", "role", "text")).alias("first"))
+    # Stored, so that the turns are sorted and put together once.
+    folder = new_run_dir(turns.sparkSession, "perspectives")
+    parts.write.parquet(f"{folder}/parts")
+    parts = turns.sparkSession.read.parquet(f"{folder}/parts")
+    first = F.array_min(F.filter("turns", lambda t: t["role"] == "system"))
+    first_system = parts.select("conv_id", first.alias("first")).where("first is not null").groupBy("conv_id").agg(
+        F.min("first").alias("first"))
+    people = (parts.select(F.col("conv_id").alias("of"), F.explode(F.array_distinct("turns.role")).alias("participant"))
+              .where("participant is not null and participant <> 'system'").distinct())
     parts = _with_context(parts, first_system, context_turns)
-    people = (turns.where("role is not null and role <> 'system'")
-              .select(F.col("conv_id").alias("of"), F.col("role").alias("participant")).distinct())
     both = parts.join(people, F.col("conv_id").eqNullSafe(F.col("of")))
 
     own = lambda t: t["role"].eqNullSafe(F.col("participant"))
