@@ -10,7 +10,9 @@ For a unigram model an arc weighs the negated score of its piece. A pair-merging
 (BPE) model has no additive scores; there, the weight stands between
 neighbouring arcs: nothing if merging their joined text gives just these two
 pieces, else infinity. One path of finite weight is left, the one that merging
-the whole text gives.
+the whole text gives. It costs nothing, so the search tries the longest arcs
+first and stops at the first way through the lattice, most of which is never
+built.
 """
 
 from __future__ import annotations
@@ -63,7 +65,11 @@ class PieceTransducer:
         self.alone = np.array([b < 32 and chr(b) not in inside for b in range(256)])
         if any(MARK in t.lstrip(MARK) for t in self.of_text):
             raise ValueError("pieces that run over a space aren't handled")
-        self.words = WordCache(self.shortest_path, self.split)
+        # For each piece, the longest shorter one that it starts with.
+        self.shorter = {i: next((self.of_text[t[:k]] for k in range(len(t) - 1, 0, -1) if t[:k] in self.of_text), -1)
+                        for t, i in self.of_text.items()}
+        one_way = self.merging and inside <= self.of_text.keys()
+        self.words = WordCache(self.only_path if one_way else self.shortest_path, self.split)
 
     def split(self, texts: pa.Array) -> Words:
         """Stretches that no piece crosses: spaces with the word after them, and lone control characters."""
@@ -128,6 +134,48 @@ class PieceTransducer:
             end = start
         return ids[::-1]
 
+    def only_path(self, text: str) -> list[int]:
+        """As ``shortest_path``, for merging models whose pieces consist of characters that are pieces too.
+
+        Every start of a text then has one path of finite weight, so an arc that
+        leads nowhere is taken back and the next shorter one tried.
+        """
+        text = text.replace(" ", MARK)
+        ids: list[int] = []
+        path: list[int] = []  # arcs since the last character that no piece covers
+        arcs, known, fits, shorter, texts = self.arcs, self.of_text, self.fits, self.shorter, self.texts
+        at, n, count = 0, len(text), len(texts)
+        piece = None
+        while at < n:
+            if piece is None:
+                if text[at] not in known:
+                    ids += path
+                    ids += [self.byte_ids[b] for b in text[at].encode()]
+                    path.clear()
+                    at += 1
+                    continue
+                for end in range(at + 1, n + 1):
+                    arc = arcs.get(text[at:end])
+                    if arc is None:
+                        break
+                    if arc >= 0:
+                        piece = arc
+            before = path[-1] if path else -1
+            while piece >= 0:
+                fit = fits.get(before * count + piece)
+                if fit if fit is not None else self.weight(before, piece) == 0:
+                    break
+                piece = shorter[piece]
+            if piece >= 0:
+                path.append(piece)
+                at += len(texts[piece])
+                piece = None
+            else:
+                piece = path.pop()
+                at -= len(texts[piece])
+                piece = shorter[piece]
+        return ids + path
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row, number of ids of each); null and empty texts have none."""
         texts = texts.fill_null("")

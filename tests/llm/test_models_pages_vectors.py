@@ -164,6 +164,21 @@ def _model():
         return f.read()
 
 
+def test_first_way_through_the_lattice_is_the_least_path():
+    import sentencepiece
+
+    # Made-up words that merge in many ways, with characters that no piece covers.
+    rng = np.random.default_rng(5)
+    letters = np.array(list("aaabeeinnorstt  lh=-_.0()é中\U0001f9ff\x01\n"))
+    words = ["".join(rng.choice(letters, n)) for n in rng.integers(1, 40, 3000)] + ["a" * 99, "=" * 70, " " * 33, "the" * 30]
+    model = _model()
+    transducer = PieceTransducer(model)
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    for word in words:
+        ids = transducer.only_path(" " + word)
+        assert ids == transducer.shortest_path(" " + word) == library.encode(word), word
+
+
 def test_pieces_equal_the_library_and_restore_the_text(spark):
     import sentencepiece
 
