@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import half_even, strip_ws
@@ -28,20 +28,23 @@ def approval_requests(summaries: DataFrame, as_of: datetime) -> DataFrame:
                                   "requested_at": F.lit(as_of).cast("timestamp_ntz")})
 
 
+def decided_status() -> Column:
+    """'approved' or 'rejected' for a click; NULL for one without a clear decision."""
+    verdict = F.lower(strip_ws("decision"))
+    return F.when(verdict == "approve", F.lit("approved")).when(verdict == "reject", F.lit("rejected"))
+
+
 def decisions_to_rows(decisions: DataFrame, actions: DataFrame | None = None) -> DataFrame:
     """Ledger rows for approve/reject decisions; undecided or unknown ones are skipped.
 
     Ids come from the action id (store, product, batch stamp joined by '_').
     Without an action table the recommended action and quantity are NULL.
     """
-    verdict = F.lower(strip_ws("decision"))
     parts = F.split(F.col("action_id"), "_")
-    rows = decisions.filter(verdict.isin("approve", "reject")).select(
+    rows = decisions.withColumn("approval_status", decided_status()).filter("approval_status is not null").select(
         "action_id", F.to_date("decided_at").alias("date"),
         F.try_element_at(parts, F.lit(1)).alias("store_id"),
-        F.try_element_at(parts, F.lit(2)).alias("product_id"),
-        F.when(verdict == "approve", F.lit("approved")).otherwise(F.lit("rejected"))
-        .alias("approval_status"),
+        F.try_element_at(parts, F.lit(2)).alias("product_id"), "approval_status",
         F.coalesce(F.col("approved_by"), F.lit("user")).alias("approved_by"),
         F.col("decided_at").cast("timestamp_ntz").alias("approval_timestamp"))
     if actions is not None:
@@ -94,3 +97,29 @@ def approval_rates(ledger: DataFrame) -> DataFrame:
     ).withColumn("approval_rate", half_even(F.col("approved") / F.col("decisions"), 4)) \
         .select("approved_by", "recommended_action", "decisions", "approved", "rejected",
                 "approval_rate", "actions", "units_approved")
+
+
+def reconcile(shown: DataFrame, decisions: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Where each action stands: what was shown, the last clear click, the last ledger row, and whether they agree.
+
+    ``state`` is 'conflict' if click and ledger differ, 'not recorded' if the
+    ledger lacks the decision, 'closed' if it has one, 'open' if an approval is
+    still needed, else 'none needed'. All three tables go through one grouping,
+    which keeps the greatest entry of each kind, so repeated rows change nothing.
+    """
+    status = decided_status()
+    entries = [
+        shown.select("action_id", F.lit(True).alias("shown"), "approval_required"),
+        decisions.select("action_id", F.when(status.isNotNull(), F.struct(
+            "decided_at", "decision_id", status.alias("status"))).alias("click")),
+        ledger.select("action_id", F.struct("approval_timestamp", "approval_status").alias("entry"))]
+    rows = entries[0].unionByName(entries[1], allowMissingColumns=True).unionByName(entries[2], allowMissingColumns=True)
+    last = rows.groupBy("action_id").agg(
+        F.coalesce(F.max("shown"), F.lit(False)).alias("shown"), F.max("approval_required").alias("approval_required"),
+        F.max("click").alias("click"), F.max("entry").alias("entry")).select(
+        "action_id", "shown", "approval_required", F.col("click.status").alias("decision"),
+        F.col("entry.approval_status").alias("ledger_status"), F.col("entry").isNotNull().alias("_recorded"))
+    state = (F.when(F.col("decision") != F.col("ledger_status"), "conflict")
+             .when(F.col("decision").isNotNull() & ~F.col("_recorded"), "not recorded")
+             .when(F.col("_recorded"), "closed").when(F.col("approval_required"), "open").otherwise("none needed"))
+    return last.withColumn("state", state).drop("_recorded")

@@ -7,7 +7,7 @@ shuffles evenly even if one series has very many events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import half_even, strip_ws
@@ -81,3 +81,26 @@ def forecast_run_accuracy(runs: DataFrame, cleaned: DataFrame) -> DataFrame:
         half_even(F.sum(F.abs(error)) / F.greatest(F.sum(F.abs("actual")).cast("double"), F.lit(1e-8)), 4)
         .alias("wmape")) \
         .withColumn("wmape", F.when(F.col("scored") > 0, F.col("wmape")))
+
+
+def bucket_hit_rates(risk: DataFrame) -> DataFrame:
+    """How often each risk bucket was followed by a stock-out day within a week, per category.
+
+    ``risk`` has a row per line of the feed, with ``units_sold``; the last line
+    of a day counts. Days without a line say nothing, so a rate is over the rows
+    that have any line in the seven days after them. One order of each series
+    serves both steps, which is the one its features were made in.
+    """
+    series = Window.partitionBy("store_id", "product_id").orderBy("date", "ingest_seq")
+    next_date = F.lead("date").over(series)
+    days = risk.withColumn("_next", next_date).filter(F.col("_next").isNull() | (F.col("_next") > F.col("date"))) \
+        .withColumn("_day", F.unix_date("date"))
+    week_after = Window.partitionBy("store_id", "product_id").orderBy("_day").rangeBetween(1, WEEK)
+    stockout_day = F.when(F.col("units_sold") > F.col("inventory_level"), F.col("_day"))
+    seen = days.select("category", "risk_bucket", (F.count("_day").over(week_after) > 0).alias("observed"),
+                       (F.min(stockout_day).over(week_after) - F.col("_day")).alias("ahead"))
+    return seen.groupBy("category", "risk_bucket").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("observed").alias("observed"), F.count("ahead").alias("followed"),
+        F.avg("ahead").alias("mean_days_ahead")).select(
+        "category", "risk_bucket", "rows", "observed", "followed",
+        half_even(F.try_divide(F.col("followed"), F.col("observed")), 4).alias("hit_rate"), "mean_days_ahead")

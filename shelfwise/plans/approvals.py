@@ -45,6 +45,12 @@ def approval_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return outcomes(approval_history(spark, root), cleaned_daily(spark, root))
 
 
+def reconcile_approvals(spark: SparkSession, root: str) -> DataFrame:
+    """Approval audit: actions that still wait for a decision, and where clicks and ledger disagree."""
+    return lg.reconcile(spark.read.parquet(table_path(root, "shown_actions")),
+                        read_input(spark, root, "action_decisions"), approval_history(spark, root))
+
+
 # ---------------------------------------------------------------- DuckDB SQL
 
 APPROVAL_HISTORY_SQL = (
@@ -88,3 +94,18 @@ APPROVAL_OUTCOMES_SQL = "WITH " + CLEANED_CTE + (
     "stockouts_after FROM seen GROUP BY ALL) SELECT recommended_action, approval_status, decisions, days_before, "
     "stockouts_before, " + rnd("stockouts_before / nullif(days_before, 0)", 4) + " AS rate_before, days_after, "
     "stockouts_after, " + rnd("stockouts_after / nullif(days_after, 0)", 4) + " AS rate_after FROM n")
+
+_VERDICT = "lower(regexp_replace(decision, '^\\s+|\\s+$', '', 'g'))"
+RECONCILE_APPROVALS_SQL = (
+    "WITH ids AS (SELECT action_id FROM shown_actions UNION SELECT action_id FROM action_decisions UNION "
+    "SELECT action_id FROM approval_ledger), "
+    "clicks AS (SELECT action_id, CASE " + _VERDICT + " WHEN 'approve' THEN 'approved' ELSE 'rejected' END AS decision "
+    "FROM action_decisions WHERE " + _VERDICT + " IN ('approve', 'reject') QUALIFY row_number() OVER "
+    "(PARTITION BY action_id ORDER BY decided_at DESC, decision_id DESC) = 1), "
+    "entries AS (SELECT action_id, approval_status AS ledger_status FROM approval_ledger QUALIFY row_number() OVER "
+    "(PARTITION BY action_id ORDER BY approval_timestamp DESC, approval_status DESC) = 1) "
+    "SELECT i.action_id, s.action_id IS NOT NULL AS shown, s.approval_required, c.decision, e.ledger_status, "
+    "CASE WHEN c.decision <> e.ledger_status THEN 'conflict' WHEN c.decision IS NOT NULL AND e.action_id IS NULL "
+    "THEN 'not recorded' WHEN e.action_id IS NOT NULL THEN 'closed' WHEN s.approval_required THEN 'open' "
+    "ELSE 'none needed' END AS state FROM ids i LEFT JOIN shown_actions s USING (action_id) "
+    "LEFT JOIN clicks c USING (action_id) LEFT JOIN entries e USING (action_id)")
