@@ -10,6 +10,7 @@ from shelfwise.operators.ledger import reconcile
 from shelfwise.operators.outcomes import bucket_hit_rates
 from shelfwise.operators.past_runs import weekly_actions
 from shelfwise.operators.transfers import stock_transfers
+from shelfwise.plans.planning import FIRST_RUN, backfill_weekly_actions
 from shelfwise.plans.replenishment import daily_actions
 from tests.helpers import feed, feed_row
 
@@ -102,6 +103,15 @@ def test_weekly_runs_equal_runs_over_what_had_arrived(spark):
     assert _rows(found) == sorted(expected, key=repr)
 
 
+def test_a_rerun_replaces_its_own_runs_only(spark, data_dir, out_dir):
+    path = f"{out_dir}/actions"
+    before = _rows(backfill_weekly_actions(spark, data_dir, path, runs=5))
+    again = _rows(backfill_weekly_actions(spark, data_dir, path, FIRST_RUN + timedelta(days=14), 2))
+    assert again and {r[0] for r in again} == {FIRST_RUN + timedelta(days=d) for d in (14, 21)}
+    stored = spark.read.parquet(path).drop("run_day")
+    assert _rows(stored) == before
+
+
 def test_reconcile_tells_where_each_action_stands(spark):
     day = [datetime(2024, 1, d) for d in range(1, 9)]
     shown = spark.createDataFrame([("open", True), ("quiet", False), ("done", True), ("odd", True), ("lost", False)],
