@@ -1,14 +1,16 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfwise.llm.decontamination import find_benchmark_passages
-from shelfwise.llm.jaccard_join import overlaps, similar_groups
+from shelfwise.llm.jaccard_join import _count_shared, _deal_shingles, overlaps, similar_groups
 from shelfwise.llm.kd_shards import assign_shards
 from shelfwise.llm.substring_dedup import remove_repeated_passages
+from shelfwise.llm.text_windows import unpack, unpack_steps
 from shelfwise.llm.token_files import decode_ranks, encode_ranks, read_token_files, write_token_files
-from tests.llm.helpers import DOCS, LOWER, WORD, docs_table, groups, rows_of
+from tests.llm.helpers import DOCS, LOWER, PASSAGE, WORD, docs_table, groups, rows_of
 
 
 def test_repeated_passages_match_brute_force(spark):
@@ -43,6 +45,14 @@ def test_similar_groups_match_brute_force(spark):
     assert rows_of(similar_groups(docs_table(spark)), "doc_id", "n_shingles", "component_id") == sorted(expected, key=repr)
 
 
+def test_copies_alone_are_no_candidates_for_similar_sets():
+    texts = [PASSAGE, PASSAGE.upper(), "a b c d e f", "a b c d e g"]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3, 4], "text": texts})
+    counted = _count_shared(1)(pa.Table.from_batches(_deal_shingles(5, 1)([batch]))).to_pylist()
+    assert [unpack_steps(r["ids"], np.int64).tolist() for r in counted] == [[3, 4]]
+    assert [unpack(r["counts"], np.uint32).tolist() for r in counted] == [[1, 1]]
+
+
 def test_overlaps_of_dense_and_sparse_columns():
     random = np.random.default_rng(0)
     sets = [np.unique(random.integers(0, top, 40)).astype(np.uint64) for top in [30] * 20 + [400] * 60 + [10**6] * 20]
