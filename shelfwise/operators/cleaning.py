@@ -38,20 +38,25 @@ def drop_negative_rows(df: DataFrame) -> DataFrame:
 def drop_repeated_lines(df: DataFrame) -> DataFrame:
     """Keep one copy of each line that is identical in every column.
 
-    A distinct over all columns is a hash aggregate with no buffer: the
-    partial (map-side) step collapses a hot group of copies before the
-    shuffle, and no sort is needed.
+    A distinct over all columns is a hash aggregate with no buffer, which needs
+    no sort. Each task holds the distinct rows of its partition.
     """
     return df.dropDuplicates()
 
 
-def order_cuts(df: DataFrame, order_col: str = "ingest_seq", rows_per_range: int = 2_000_000) -> list[float]:
+#: Rows of the feed that one task holds; shorter feeds are cut further, but not below the second number.
+ROWS_PER_RANGE = 500_000
+FEWEST_ROWS = 10_000
+
+
+def order_cuts(df: DataFrame, order_col: str = "ingest_seq", rows_per_range: int = ROWS_PER_RANGE) -> list[float]:
     """Ascending values of ``order_col`` that cut it into ranges of similar row counts.
 
     They are approximate quantiles, so a far-off value moves no cut. Two passes
     over a single column.
     """
-    ranges = max(shuffle_partitions(df.sparkSession), math.ceil(df.count() / rows_per_range))
+    rows = df.count()
+    ranges = max(min(shuffle_partitions(df.sparkSession), math.ceil(rows / FEWEST_ROWS)), math.ceil(rows / rows_per_range))
     at = [k / ranges for k in range(1, ranges)]
     found = df.agg(F.percentile_approx(F.col(order_col).cast("double"), at, 20 * ranges)).first()[0] if at else None
     return sorted(set(found or []))
@@ -59,9 +64,9 @@ def order_cuts(df: DataFrame, order_col: str = "ingest_seq", rows_per_range: int
 
 def forward_fill(df: DataFrame, order_col: str = "ingest_seq",
                  columns: list[str] | None = None,
-                 rows_per_range: int = 2_000_000,
+                 rows_per_range: int = ROWS_PER_RANGE,
                  cuts: list[float] | None = None,
-                 summary_source: DataFrame | None = None,
+                 drop_repeated: bool = False,
                  partition_by: list[str] | None = None) -> DataFrame:
     """Fill each NULL with the nearest earlier non-NULL value in ``order_col`` order.
 
@@ -69,12 +74,13 @@ def forward_fill(df: DataFrame, order_col: str = "ingest_seq",
     cutting ``order_col`` into contiguous ranges of similar row counts: each
     range is filled by a window of its own, and the last value of every earlier
     range reaches the next through a summary of one row per range, which is
-    broadcast. No task ever holds more than one range. ``order_col`` must be
-    unique in ``df``; NULLs before the first present value stay NULL.
+    broadcast. Each range is a partition, so no task ever holds more than one.
+    ``order_col`` must be unique in ``df`` but for copies of whole rows; NULLs
+    before the first present value stay NULL.
 
-    ``cuts`` (see ``order_cuts``) may come from a superset of ``df``. ``summary_source`` may be ``df`` before repeated
-    lines were dropped: copies share their values, so the per-range last
-    values are the same and the summary skips the de-duplication shuffle.
+    ``cuts`` (see ``order_cuts``) may come from a superset of ``df``. With
+    ``drop_repeated`` one copy of each row is kept. Copies meet in their range,
+    so they need no shuffle of their own and no task looks for them in more rows.
 
     With ``partition_by`` (e.g. store and product) values are carried only
     within each group -- one product never inherits another's price -- and
@@ -90,13 +96,13 @@ def forward_fill(df: DataFrame, order_col: str = "ingest_seq",
     ranges = Bucketizer(splits=[-math.inf, *(cuts or [0.0]), math.inf], inputCol="_order", outputCol="_range")
 
     def with_range(frame: DataFrame) -> DataFrame:
-        return ranges.transform(frame.withColumn("_order", F.col(order_col).cast("double"))).drop("_order")
+        frame = ranges.transform(frame.withColumn("_order", F.col(order_col).cast("double"))).drop("_order")
+        return frame.withColumn("_range", F.col("_range").cast("int"))
 
     # Last present value of each column in each range (partial aggregates).
-    tail = with_range(summary_source if summary_source is not None else df) \
-        .groupBy("_range").agg(*[
-            F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order_col))).alias(c)
-            for c in columns])
+    tail = with_range(df).groupBy("_range").agg(*[
+        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order_col))).alias(c)
+        for c in columns])
     # Carry: last present value over all earlier ranges, one row for each.
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carry = tail.select("_range", *[
@@ -105,7 +111,8 @@ def forward_fill(df: DataFrame, order_col: str = "ingest_seq",
 
     within = Window.partitionBy("_range").orderBy(order_col) \
         .rowsBetween(Window.unboundedPreceding, 0)
-    filled = with_range(df).select(
+    dealt = with_range(df).repartitionById(max(len(cuts), 1) + 1, "_range")
+    filled = (drop_repeated_lines(dealt) if drop_repeated else dealt).select(
         order_col, "_range",
         *[F.last(c, ignorenulls=True).over(within).alias(c) for c in columns])
     out = filled.join(F.broadcast(carry), "_range", "left")
@@ -128,9 +135,8 @@ def clean_standard(raw: DataFrame, fill_within: list[str] | None = None,
     if fill_within:
         return forward_fill(drop_repeated_lines(kept), partition_by=fill_within)
     if previous is None:
-        return forward_fill(drop_repeated_lines(kept), cuts=order_cuts(raw), summary_source=kept)
-    kept = kept.unionByName(previous)
-    filled = forward_fill(drop_repeated_lines(kept), cuts=order_cuts(raw), summary_source=kept)
+        return forward_fill(kept, cuts=order_cuts(raw), drop_repeated=True)
+    filled = forward_fill(kept.unionByName(previous), cuts=order_cuts(raw), drop_repeated=True)
     return filled.join(previous.select("ingest_seq"), "ingest_seq", "left_anti").select(raw.columns)
 
 

@@ -34,6 +34,17 @@ def test_forward_fill_matches_sequential_fill(spark, rows_per_range):
         sorted((r["seq"], r["a"], r["b"]) for r in expected)
 
 
+def test_repeated_lines_are_dropped_within_one_range_a_task(spark, capsys):
+    rows = [(s, s if s % 3 else None) for s in range(40)]
+    df = spark.createDataFrame(rows * 3, "seq long, a long")
+    filled = forward_fill(df, "seq", cuts=[9.0, 19.0, 29.0], drop_repeated=True)
+    assert sorted(filled.collect()) == [(s, a if a is not None else s - 1 if s else None) for s, a in rows]
+    # Rows are dealt by range once; neither the search for copies nor the fill moves them again.
+    filled.explain()
+    moves = [line for line in capsys.readouterr().out.split("BroadcastExchange")[0].splitlines() if "Exchange" in line]
+    assert len(moves) == 1 and "REPARTITION_BY_NUM" in moves[0]
+
+
 def test_forward_fill_keeps_leading_nulls(spark):
     df = spark.createDataFrame([(1, None), (2, None), (3, 5), (4, None)], "seq long, a long")
     got = dict(forward_fill(df, "seq", ["a"], rows_per_range=1).collect())
