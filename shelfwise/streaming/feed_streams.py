@@ -11,6 +11,8 @@ shared storage, not operator state held by executors.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ from shelfwise.operators.upsert import merge_batch, replace_partitions
 from shelfwise.sources.schema import STORE_DAILY, schema_of
 from shelfwise.sources.tables import _exists, read_stage
 
+# Lines of a batch that one task looks through for copies.
+ROWS_PER_TASK = 500_000
+
 # Sinks are always read with these schemas: a first write that was interrupted
 # leaves a folder without data, from which no schema could be inferred.
 CLEAN_LINES = schema_of(
@@ -52,8 +57,13 @@ def valid_lines(feed: DataFrame) -> DataFrame:
 
 def append_new_lines(spark: SparkSession, batch: DataFrame, sink_path: str,
                      key: str = "ingest_seq") -> None:
-    """Append the batch's lines whose ``key`` is not yet in the sink (one copy each)."""
-    rows = batch.dropDuplicates([key]).persist()
+    """Append the batch's lines whose ``key`` is not yet in the sink (one copy each).
+
+    Lines are dealt by key first, to more tasks the longer the batch is, so no
+    task sorts a whole input file in search of copies.
+    """
+    tasks = ceil(batch.count() / ROWS_PER_TASK) or 1
+    rows = batch.repartition(tasks, key).dropDuplicates([key]).persist()
     bounds = rows.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
     if bounds["lo"] is not None:
         new = rows

@@ -95,3 +95,12 @@ def test_streams_start_over_an_interrupted_first_write(spark, out_dir):
     assert read_stage(spark, f"{out_dir}/alerts", fs.ALERTS).count() == 2
     assert sorted(r["units"] for r in fs.read_revenue(spark, f"{out_dir}/rev").collect()) == [9, 9]
     assert fs.read_snapshot(spark, f"{out_dir}/snap").count() == 2
+
+
+def test_long_batches_are_dealt_to_more_tasks(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(fs, "ROWS_PER_TASK", 50)
+    lines = spark.range(300, numPartitions=1).selectExpr("id as ingest_seq", "concat('s', id) as store_id")
+    fs.append_new_lines(spark, lines.unionByName(lines), f"{out_dir}/sink")
+    sink = spark.read.parquet(f"{out_dir}/sink")
+    assert sorted(r.ingest_seq for r in sink.collect()) == list(range(300))
+    assert len(sink.inputFiles()) > 6
