@@ -10,8 +10,10 @@ NEG_INF = float("-inf")
 
 # Any Unicode white space at either end (tabs, no-break spaces, ...).
 _EDGE_WS = r"(?U)^\s+|\s+\z"
+# Plain text without white space at its ends, which most ids are; this is much quicker to tell.
+_TRIMMED = r"^[!-~]([ -~]*[!-~])?\z"
 # A business day is written exactly as four-digit year, month and day.
-_DAY_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DAY_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _c(col) -> Column:
@@ -20,7 +22,8 @@ def _c(col) -> Column:
 
 def strip_ws(col) -> Column:
     """Remove leading and trailing white space; case is kept, NULL stays NULL."""
-    return F.regexp_replace(_c(col), _EDGE_WS, "")
+    text = _c(col)
+    return F.when(text.rlike(_TRIMMED), text).otherwise(F.regexp_replace(text, _EDGE_WS, ""))
 
 
 def parse_day(col) -> Column:
@@ -29,8 +32,10 @@ def parse_day(col) -> Column:
     Anything else -- other layouts, impossible days such as 2023-02-30,
     empty text or NULL -- becomes NULL instead of failing the job.
     """
-    text = strip_ws(col)
-    return F.when(text.rlike(_DAY_SHAPE), F.try_to_date(text, "yyyy-MM-dd"))
+    text = _c(col)
+    bare = F.regexp_replace(text, _EDGE_WS, "")
+    return F.when(text.rlike(_DAY_SHAPE), text.try_cast("date")) \
+        .when(bare.rlike(_DAY_SHAPE), bare.try_cast("date"))
 
 
 def is_valid_day(col) -> Column:

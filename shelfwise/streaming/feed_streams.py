@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import parse_day, strip_ws
 from shelfwise.operators.upsert import merge_batch, replace_partitions
+from shelfwise.session import shuffle_partitions
 from shelfwise.sources.schema import STORE_DAILY, schema_of
 from shelfwise.sources.tables import _exists, read_stage
 
@@ -115,7 +116,8 @@ def _revenue_batch(spark: SparkSession, batch: DataFrame, lines_path: str, resul
     revenue = lines.groupBy("store_id", "date").agg(
         F.sum("units_sold").cast("long").alias("units"),
         F.sum(F.col("units_sold") * F.col("price")).alias("revenue"))
-    replace_partitions(revenue.hint("rebalance", F.col("date")), results_path, "date")
+    # A day's figures are few rows but a folder of their own, so the days are dealt to all tasks.
+    replace_partitions(revenue.repartition(shuffle_partitions(spark), "date"), results_path, "date")
 
 
 def daily_revenue_stream(spark: SparkSession, feed: DataFrame, lines_path: str, results_path: str,

@@ -25,3 +25,14 @@ def test_parse_day_is_strict(spark):
     df = spark.createDataFrame([(t,) for t in texts], "d string")
     got = [r[0] for r in df.select(parse_day(F.col("d"))).collect()]
     assert got == [date(2023, 5, 7), None, None, None, None, None, date(2024, 2, 29), None, None]
+
+
+def test_white_space_of_any_kind_is_stripped_around_any_text(spark):
+    # Made-up texts: each core between each pair of edges.
+    cores = ["S1", "a b", "\u00e9", "x\ny", "2024-01-01", "2023-02-30", "2024-1-1"]
+    edges = ["", " ", "\n", "\r\n", "\u00a0", "\u2003\t"]
+    df = spark.createDataFrame([(a + c + b, c) for c in cores for a in edges for b in edges], "s string, core string")
+    assert df.where(strip_ws("s") != F.col("core")).count() == 0
+    days = df.select("core", parse_day("s").alias("day")).distinct().collect()
+    assert {r["core"]: r["day"] for r in days} == dict.fromkeys(cores) | {"2024-01-01": date(2024, 1, 1)}
+    assert len(days) == len(cores)

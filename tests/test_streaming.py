@@ -104,3 +104,13 @@ def test_long_batches_are_dealt_to_more_tasks(spark, out_dir, monkeypatch):
     sink = spark.read.parquet(f"{out_dir}/sink")
     assert sorted(r.ingest_seq for r in sink.collect()) == list(range(300))
     assert len(sink.inputFiles()) > 6
+
+
+def test_days_of_revenue_are_written_by_several_tasks(spark, out_dir):
+    days = [f"2024-01-{d:02d}" for d in range(1, 21)]
+    _write_batches(spark, f"{out_dir}/src", [[feed_row(i, d, received=_t(1, 1)) for i, d in enumerate(days)]])
+    fs.daily_revenue_stream(spark, fs.read_feed_stream(spark, f"{out_dir}/src/*"), f"{out_dir}/lines",
+                            f"{out_dir}/rev", f"{out_dir}/ck").awaitTermination()
+    files = [f for _, _, names in os.walk(f"{out_dir}/rev") for f in names if f.startswith("part-")]
+    assert len(files) == len(days)
+    assert len({f.split("-")[1] for f in files}) > 1
