@@ -39,7 +39,7 @@ def drop_repeated_lines(df: DataFrame) -> DataFrame:
     """Keep one copy of each line that is identical in every column.
 
     A distinct over all columns is a hash aggregate with no buffer, which needs
-    no sort. Each task holds the distinct rows of its partition.
+    no sort. Each task holds the distinct rows of its partition (see ``deal_lines``).
     """
     return df.dropDuplicates()
 
@@ -49,14 +49,28 @@ ROWS_PER_RANGE = 500_000
 FEWEST_ROWS = 10_000
 
 
+def _tasks(df: DataFrame, rows_per_task: int) -> int:
+    """Tasks for the rows of ``df``, which are counted."""
+    rows = df.count()
+    return max(min(shuffle_partitions(df.sparkSession), math.ceil(rows / FEWEST_ROWS)), math.ceil(rows / rows_per_task))
+
+
+def deal_lines(df: DataFrame, rows_per_task: int = ROWS_PER_RANGE) -> DataFrame:
+    """Deal lines to tasks by all their columns, so that copies meet and no task gets many more than ``rows_per_task``.
+
+    Grouping by all columns then needs no other shuffle, and no task looks for
+    copies in a whole input split. ``df`` is read once more, to count it.
+    """
+    return df.repartition(_tasks(df, rows_per_task) or 1, *df.columns)
+
+
 def order_cuts(df: DataFrame, order_col: str = "ingest_seq", rows_per_range: int = ROWS_PER_RANGE) -> list[float]:
     """Ascending values of ``order_col`` that cut it into ranges of similar row counts.
 
     They are approximate quantiles, so a far-off value moves no cut. Two passes
     over a single column.
     """
-    rows = df.count()
-    ranges = max(min(shuffle_partitions(df.sparkSession), math.ceil(rows / FEWEST_ROWS)), math.ceil(rows / rows_per_range))
+    ranges = _tasks(df, rows_per_range)
     at = [k / ranges for k in range(1, ranges)]
     found = df.agg(F.percentile_approx(F.col(order_col).cast("double"), at, 20 * ranges)).first()[0] if at else None
     return sorted(set(found or []))

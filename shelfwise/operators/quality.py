@@ -6,10 +6,13 @@ partial-then-final aggregation; exact quartiles come from ``ranks``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import parse_day, strip_ws
+from shelfwise.operators.cleaning import deal_lines, drop_repeated_lines
 from shelfwise.operators.ranks import exact_quantiles
 from shelfwise.session import shared_root
 from shelfwise.sources.schema import schema_of
@@ -57,7 +60,7 @@ def outlier_check(df: DataFrame, columns: list[str], multiplier: float = 1.5) ->
 
 def surplus_rows(df: DataFrame, columns: list[str]) -> DataFrame:
     """Rows beyond the first of each group of equal ``columns`` (NULLs equal)."""
-    return df.groupBy(*columns).count().agg(
+    return deal_lines(df.select(*columns)).groupBy(*columns).count().agg(
         F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("surplus"))
 
 
@@ -142,10 +145,10 @@ def invalid_date_count(raw: DataFrame) -> DataFrame:
 def duplicate_counts(raw: DataFrame) -> DataFrame:
     """Surplus lines by whole line and by (stripped ids, date text); corrected keys.
 
-    The first grouping (by every column) collapses copies with a partial
-    aggregate; the key-level grouping then works on distinct lines only.
+    The first grouping (by every column) collapses copies; the key-level
+    grouping then works on distinct lines only.
     """
-    lines = raw.groupBy(*raw.columns).count()
+    lines = deal_lines(raw).groupBy(*raw.columns).count()
     per_key = lines.groupBy(strip_ws("store_id").alias("s"), strip_ws("product_id").alias("p"),
                             F.col("date").alias("d")).agg(
         F.sum("count").alias("n"), F.count(F.lit(1)).alias("distinct_lines"),
@@ -166,8 +169,12 @@ SUSPECT_RULES = [
 
 
 def suspect_rows(raw: DataFrame) -> DataFrame:
-    """One row per (distinct line, broken plausibility rule) in a single scan."""
-    lines = raw.dropDuplicates()  # copies of a line are identical in every column
+    """One row per (distinct line, broken plausibility rule).
+
+    Only lines that break a rule are searched for copies.
+    """
+    broken = reduce(Column.__or__, [test(F.col(col)) for _, col, test in SUSPECT_RULES])
+    lines = drop_repeated_lines(deal_lines(raw.filter(broken)))
     found = F.array(*[
         F.when(test(F.col(col)), F.struct(F.lit(rule).alias("rule"),
                                           F.col(col).cast("double").alias("value")))

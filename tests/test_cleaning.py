@@ -4,7 +4,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators.cleaning import clean_encoded, clean_standard, forward_fill
+from shelfwise.operators.cleaning import clean_encoded, clean_standard, deal_lines, forward_fill
 from tests.helpers import feed, feed_row
 
 
@@ -120,3 +120,10 @@ def test_existing_code_columns_are_kept(spark):
     coded, _ = label_encode(df, ["category", "region"])
     assert sorted(tuple(r) for r in coded.select("category", "category_encoded", "region_encoded").collect()) == [
         ("a", 8, -1), ("b", 7, 0)]
+
+
+def test_lines_are_dealt_to_bounded_tasks_where_copies_meet(spark):
+    once = spark.range(0, 4000, 1, 1).selectExpr("id AS ingest_seq", "nullif(id % 7, 3) AS units")
+    dealt = deal_lines(once.unionAll(once), rows_per_task=500).withColumn("task", F.spark_partition_id())
+    assert dealt.groupBy("task").count().agg(F.max("count")).first()[0] < 1000
+    assert dealt.groupBy("ingest_seq").agg(F.count_distinct("task").alias("n")).where("n > 1").count() == 0
