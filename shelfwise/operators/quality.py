@@ -185,21 +185,27 @@ def suspect_rows(raw: DataFrame) -> DataFrame:
 
 def outlier_rows(raw: DataFrame, columns=("price", "units_sold", "dataset_demand_forecast"),
                  multiplier: float = 1.5) -> DataFrame:
-    """Lines whose value lies strictly outside its column's IQR fences."""
-    lines = raw.dropDuplicates()  # copies of a line are identical in every column
-    qs = quartiles(lines, list(columns))
-    parts = []
+    """Lines whose value lies strictly outside its column's IQR fences.
+
+    Copies of a line count once. The result is taken from the lines beyond a fence
+    alone, so the whole table is dealt out only once, for the quartiles.
+    """
+    qs = quartiles(drop_repeated_lines(deal_lines(raw)), list(columns))
+    parts, outside = [], F.lit(False)
     for c in columns:
         lo, hi = iqr_fences(qs[c][0], qs[c][2], multiplier)
         if lo is None:
             continue
-        parts.append(F.when((F.col(c) < lo) | (F.col(c) > hi), F.struct(
+        beyond = (F.col(c) < lo) | (F.col(c) > hi)
+        outside = outside | beyond
+        parts.append(F.when(beyond, F.struct(
             F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"),
             F.lit(lo).alias("lower"), F.lit(hi).alias("upper"))))
     if not parts:
-        return lines.select("ingest_seq", F.lit(None).cast("string").alias("column_name"),
-                            *[F.lit(None).cast("double").alias(x) for x in ("value", "lower", "upper")]
-                            ).limit(0)
+        return raw.select("ingest_seq", F.lit(None).cast("string").alias("column_name"),
+                          *[F.lit(None).cast("double").alias(x) for x in ("value", "lower", "upper")]
+                          ).limit(0)
+    lines = drop_repeated_lines(deal_lines(raw.filter(outside)))
     return lines.select("ingest_seq", F.explode(F.array_compact(F.array(*parts))).alias("o")) \
         .select("ingest_seq", "o.*")
 
