@@ -2,11 +2,12 @@ import hashlib
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.llm.block_names import equal_texts
-from shelfwise.llm.collocations import collocations
+from shelfwise.llm.collocations import collocations, write_chunks
 from shelfwise.llm.infilling import infill_texts, restored_text
 from tests.llm.helpers import DOCS, LOWER, docs_table, rows_of
 
@@ -59,6 +60,16 @@ def test_collocations_match_brute_force(spark, least, top, covered):
         _expected_phrases(least, top, covered), key=repr)
 
 
+def test_chunks_of_each_language_are_full():
+    """Texts of four languages in turn: five of them fill a chunk, whatever stands between them."""
+    text = "word " * 40_000
+    batches = [pa.record_batch({"lang": ["de", "en", "es", "fr"], "text": [text] * 4})] * 12
+    chunks = [row for b in write_chunks(iter(batches)) for row in b.to_pylist()]
+    assert sorted((c["lang"], c["n"]) for c in chunks) == sorted(
+        (lang, n * 40_000) for lang in ("de", "en", "es", "fr") for n in (5, 5, 2))
+    assert all(len(c["words"]) == 5 * c["n"] for c in chunks)
+
+
 UNITS = {"line": r"[^\n]*\n|[^\n]+", "word": r"(?:^[ \t-\r]+)?[^ \t-\r]+[ \t-\r]*", "character": r"(?s)."}
 
 
