@@ -159,12 +159,18 @@ def complete_rows(df: DataFrame) -> DataFrame:
     return df.dropna()
 
 
-def latest_per_series(df: DataFrame, order=("date", "ingest_seq")) -> DataFrame:
-    """The most recent row of each series: greatest date, then greatest line.
+def mark_latest(df: DataFrame, order=("date", "ingest_seq")) -> DataFrame:
+    """Add ``is_latest``: whether a row is the most recent of its series (greatest date, then greatest line).
 
     The row with no successor in the series window is the latest. On a
     feature table that window's partitioning and order already exist, so
-    this adds neither a shuffle nor a sort.
+    this adds neither a shuffle nor a sort. A table that is stored with the
+    mark gives its latest rows without being shuffled again.
     """
-    nxt = F.lead(F.lit(1), 1).over(series_window(order))
-    return df.withColumn("_next", nxt).filter(F.col("_next").isNull()).drop("_next")
+    return df.withColumn("is_latest", F.lead(F.lit(1), 1).over(series_window(order)).isNull())
+
+
+def latest_per_series(df: DataFrame, order=("date", "ingest_seq")) -> DataFrame:
+    """The most recent row of each series; uses the marks of ``mark_latest`` if ``df`` has them."""
+    marked = df if "is_latest" in df.columns else mark_latest(df, order)
+    return marked.filter("is_latest").drop("is_latest")

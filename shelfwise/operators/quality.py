@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions import parse_day, strip_ws
 from shelfwise.operators.cleaning import deal_lines, drop_repeated_lines
 from shelfwise.operators.ranks import exact_quantiles
-from shelfwise.session import shared_root
+from shelfwise.session import new_run_dir, shared_root
 from shelfwise.sources.schema import schema_of
 
 KEY = ["store_id", "product_id"]
@@ -58,9 +58,19 @@ def outlier_check(df: DataFrame, columns: list[str], multiplier: float = 1.5) ->
         rows, "column_name string, lower double, upper double, outlier_count long, note string")
 
 
-def surplus_rows(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows beyond the first of each group of equal ``columns`` (NULLs equal)."""
-    return deal_lines(df.select(*columns)).groupBy(*columns).count().agg(
+def surplus_rows(df: DataFrame, columns: list[str], key: str = "ingest_seq") -> DataFrame:
+    """Rows beyond the first of each group of equal ``columns`` (NULLs equal), of which ``key`` is one.
+
+    Equal rows have equal keys, so only rows whose key repeats are shuffled and
+    compared whole. The repeated keys are stored first: Spark then knows their
+    size, and broadcasts them if they are few.
+    """
+    spark = df.sparkSession
+    folder = new_run_dir(spark, "repeated_keys")
+    df.groupBy(F.col(key).alias("_key")).count().filter("count > 1").select("_key").write.parquet(f"{folder}/keys")
+    repeated = spark.read.parquet(f"{folder}/keys")
+    rows = df.select(*columns).join(repeated, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+    return deal_lines(rows).groupBy(*columns).count().agg(
         F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("surplus"))
 
 
@@ -80,7 +90,7 @@ def quality_report(spark: SparkSession, cleaned: DataFrame, multiplier: float =
     The input is checkpointed once (unless it is already a stored table), and
     the report takes four aggregate passes over it: column statistics, the
     (store, product, date) key groups -- from which distinct stores and
-    products, key duplicates and date gaps all follow --, whole-row groups,
+    products, key duplicates and date gaps all follow --, repeated rows,
     and the outlier counts against the fences. Only scalars reach the driver;
     the row is assembled from them and optionally written as one JSON document.
     """
@@ -97,17 +107,19 @@ def quality_report(spark: SparkSession, cleaned: DataFrame, multiplier: float =
     ).first()
 
     keys = cleaned.groupBy(*KEY, "date").agg(F.count(F.lit(1)).alias("n"))
-    series = keys.filter(F.col("date").isNotNull()).groupBy(*KEY).agg(
-        (F.datediff(F.max("date"), F.min("date")) + 1 - F.count(F.lit(1))).alias("missing_days"))
-    key_stats = keys.agg(
-        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("key_dup"),
+    series = keys.groupBy(*KEY).agg(
+        F.sum(F.col("n") - 1).alias("surplus"), F.count("date").alias("days"),
+        (F.datediff(F.max("date"), F.min("date")) + 1 - F.count("date")).alias("missing_days")).persist()
+    key_stats = series.agg(
+        F.coalesce(F.sum("surplus"), F.lit(0)).alias("key_dup"),
         F.count_distinct("store_id").alias("stores"),
         F.count_distinct("product_id").alias("products")).first()
     gap_rows = series.filter(F.col("missing_days") > 0) \
         .select(F.concat_ws("|", *KEY).alias("k"))
-    gap_stats = series.agg(F.count(F.lit(1)).alias("checked"),
+    gap_stats = series.agg(F.count_if(F.col("days") > 0).alias("checked"),
                            F.count_if(F.col("missing_days") > 0).alias("with_gaps")).first()
     sample = [r[0] for r in gap_rows.orderBy("k").limit(5).collect()]
+    series.unpersist()
     exact_dup = surplus_rows(cleaned, cols).first()["surplus"]
 
     fences = {c: iqr_fences(q1, q3, multiplier) for c, (q1, _, q3) in quartiles(cleaned, ["units_sold", "price"]).items()}

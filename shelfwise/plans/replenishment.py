@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from shelfwise.functions import INF, half_even, strip_ws
 from shelfwise.operators.actions import (ACTION_COLUMNS, EXPLANATION_TEMPLATE, add_recommendations,
                                          buffered_action_plan, explanation, recommended_action)
-from shelfwise.operators.cleaning import clean_standard
-from shelfwise.operators.features import FEATURE_COLUMNS, add_features, latest_per_series
+from shelfwise.operators.cleaning import clean_standard, label_encode
+from shelfwise.operators.features import FEATURE_CODE_COLUMNS, FEATURE_COLUMNS, add_features, latest_per_series, mark_latest
 from shelfwise.operators.forecasts import latest_supplied_forecast, unmatched_forecast_counts
 from shelfwise.operators.investigation import NOT_AVAILABLE, comparable_trace, investigate, investigation_trace
 from shelfwise.operators.risk import RISK_COLUMNS, add_risk_columns, attach_forecast
@@ -124,8 +124,9 @@ def daily_replenishment_run(spark: SparkSession, root: str, as_of: datetime = DE
                             out_dir: str | None = None) -> DataFrame:
     """Raw feed and forecast runs to today's action per series, writing every stage.
 
-    Stages (all overwritten, never appended): cleaned, features, forecast,
-    risk (latest rows), actions, and the quality report as JSON. The returned
+    Stages (all overwritten, never appended): cleaned, features (with the
+    latest row of each series marked), forecast, risk (latest rows), actions,
+    and the quality report as JSON. The returned
     table is read back from the written action stage.
     """
     from shelfwise.operators.quality import quality_report
@@ -135,7 +136,9 @@ def daily_replenishment_run(spark: SparkSession, root: str, as_of: datetime = DE
 
     write_stage(cleaned_daily(spark, root), f"{out}/cleaned")
     cleaned = read_stage(spark, f"{out}/cleaned", CLEANED_DAILY)
-    write_stage(add_features(cleaned), f"{out}/features")
+    # Latest rows are marked while each series is together, before the codes are joined.
+    features, _ = label_encode(mark_latest(add_features(cleaned, encode=False)), FEATURE_CODE_COLUMNS)
+    write_stage(features, f"{out}/features")
     write_stage(latest_supplied_forecast(runs), f"{out}/forecast")
     forecast = read_stage(spark, f"{out}/forecast", LATEST_FORECAST)
     features = spark.read.parquet(f"{out}/features")

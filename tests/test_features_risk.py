@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.actions import (add_recommendations, buffered_action_plan, explanation,
                                          recommended_action, reorder_quantity)
-from shelfwise.operators.features import add_features, add_features_complete, latest_per_series
+from shelfwise.operators.features import add_features, add_features_complete, latest_per_series, mark_latest
 from shelfwise.operators.risk import days_of_cover, risk_bucket, threshold_columns
 from shelfwise.operators.cleaning import clean_standard
 from tests.helpers import feed, feed_row
@@ -55,6 +55,15 @@ def test_latest_per_series(spark):
         ("P000001", date(2024, 1, 10)), ("P000009", date(2024, 1, 10))}
 
 
+def test_marked_rows_are_found_without_a_shuffle(spark, out_dir):
+    features = add_features(ten_day_series(spark), encode=False)
+    mark_latest(features).write.parquet(f"{out_dir}/features")
+    latest = latest_per_series(spark.read.parquet(f"{out_dir}/features"))
+    assert sorted(latest.collect()) == sorted(latest_per_series(features).collect())
+    assert latest.columns == features.columns
+    assert "Exchange" not in latest._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("cover,category,bucket", [
     (1.99, None, "Critical"), (2.0, None, "Warning"), (5.0, None, "Normal"), (21.0, None, "Normal"),
     (21.01, None, "Overstock"), (math.inf, None, "Overstock"), (None, None, "Overstock"),

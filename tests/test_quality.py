@@ -1,6 +1,7 @@
 from datetime import date, timedelta
 
-from shelfwise.operators.quality import quality_report
+from shelfwise.operators import quality
+from shelfwise.operators.quality import quality_report, surplus_rows
 from shelfwise.sources.schema import CLEANED_DAILY
 
 BASE = date(2024, 1, 1)
@@ -47,3 +48,14 @@ def test_single_mutations(spark):
     assert (spike["units_sold_lower"], spike["units_sold_upper"]) == (8.0, 16.0)
     gaps = report(spark, five_rows(drop_third=True))
     assert gaps["series_with_gaps"] == 1 and gaps["gap_sample"] == ["S001|P001"]
+
+
+def test_only_lines_with_a_repeated_number_are_compared_whole(spark, monkeypatch):
+    dealt = []
+    deal = quality.deal_lines
+    monkeypatch.setattr(quality, "deal_lines", lambda df: dealt.append(df.count()) or deal(df))
+    # Number 1 has two equal lines and another one, and so has NULL; 2 to 4 have one line each.
+    rows = [(n, text) for n in (1, None) for text in ("a", "a", None)] + [(n, "a") for n in (2, 3, 4)]
+    df = spark.createDataFrame(rows, "ingest_seq long, text string")
+    assert surplus_rows(df, df.columns).first()["surplus"] == 2
+    assert dealt == [6]
