@@ -13,13 +13,21 @@ from shelfwise.sources.tables import read_input
 from shelfwise.streaming.feed_streams import valid_lines
 
 
+def lines_by_month(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Store lines in a folder for each ``received_month``, so that each version reads its own month only."""
+    path = f"{new_run_dir(spark, 'received_lines')}/lines"
+    lines.hint("rebalance", F.col("received_month")).write.partitionBy("received_month").parquet(path)
+    return spark.read.schema(lines.schema).parquet(path)
+
+
 def daily_table_versions(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
     """Publish the corrected daily table once for each month of deliveries, and tell what each version changed."""
     path = table_path or f"{new_run_dir(spark, 'daily_versions')}/daily"
     feed = read_input(spark, root, "store_daily")
     month = F.trunc(F.col("received_at").cast("date"), "month")
+    lines = lines_by_month(spark, correction_lines(feed).withColumn("received_month", month))
     for first, in feed.select(month).distinct().orderBy(month).collect():
-        publish_lines(spark, path, correction_lines(feed.where(month == F.lit(first))), str(first))
+        publish_lines(spark, path, lines.where(F.col("received_month") == F.lit(first)), str(first))
     return version_changes(spark, path).select(
         F.col("label").cast("date").alias("version"), "rows", "added", "changed", "units")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.published import latest
 from shelfwise.operators.quality import outlier_check
 from shelfwise.operators.ranks import exact_quantiles
-from shelfwise.plans.published import take_sales_delivery
+from shelfwise.plans.published import lines_by_month, take_sales_delivery
 from shelfwise.sources.schema import schema_of
 from shelfwise.sources.versions import VersionConflict, publish_version, read_version, versions
 from tests.helpers import feed, feed_row
@@ -59,3 +59,14 @@ def test_figures_take_back_what_a_corrected_line_had_added(spark, out_dir):
     assert figures(one) == figures(two) == after
     assert figures(one.where("false")) == after
     assert latest(spark, f"{out_dir}/daily") == 4
+
+
+def test_a_version_reads_only_the_lines_of_its_month(spark):
+    days = "date'2024-01-01', date'2024-02-01', date'2024-02-01', cast(null as date)"
+    lines = spark.sql(f"select posexplode(array({days})) as (line, received_month)")
+    stored = lines_by_month(spark, lines)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, lines.collect()))
+    february = stored.where("received_month = date'2024-02-01'")
+    assert sorted(r["line"] for r in february.collect()) == [1, 2]
+    assert {f.split("/")[-2] for f, in february.select("_metadata.file_path").collect()} == {"received_month=2024-02-01"}
+    assert "PartitionFilters: [isnotnull(received_month" in february._jdf.queryExecution().executedPlan().toString()
